@@ -189,7 +189,7 @@ def write_report_files(lines: DataFrame, path: str) -> None:
 
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     """Read report files back into (area_id, family, line_no, statistic, p_value)."""
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     lines = files.select(
         F.col("area_id").cast("long").alias("area_id"),
         F.col("family").cast("string").alias("family"),
