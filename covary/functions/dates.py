@@ -67,3 +67,18 @@ def format_day(day: Column | str) -> Column:
     """Zero-padded ``MM/dd/yyyy`` text of a date."""
     day = F.col(day) if isinstance(day, str) else day
     return F.date_format(day, "MM/dd/yyyy")
+
+
+def month_spine(start: Column | str, end: Column | str, max_months: int | None = None) -> Column:
+    """Array of the month starts in [start, end] as ``YYYY-MM`` text, at most ``max_months``.
+
+    A month is listed when its first day lies in the range, so a mid-month
+    start skips that month; an empty range gives an empty array.
+    """
+    start = F.col(start) if isinstance(start, str) else start
+    end = F.col(end) if isinstance(end, str) else end
+    first = F.trunc(start, "MM")
+    first = F.when(first < start, F.add_months(first, 1)).otherwise(first)
+    months = F.when(first <= end, F.sequence(first, end, F.expr("interval 1 month"))).otherwise(F.array().cast("array<date>"))
+    labels = F.transform(months, lambda d: F.date_format(d, "yyyy-MM"))
+    return F.slice(labels, 1, max_months) if max_months is not None else labels
