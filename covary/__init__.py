@@ -7,4 +7,13 @@ trend lines).  Every operator is a function from DataFrame to DataFrame, so
 they compose with ``DataFrame.transform`` and run on any cluster size.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# The few steps that run Python on executors (page and file parsing, YAML
+# output) are shipped with their code, so executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]

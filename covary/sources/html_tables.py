@@ -182,8 +182,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``pages`` needs page_id, area_id, month, fetched_at and html.  Status rows
     have a NULL ``table_idx``; cell rows repeat the page's metadata.
     """
-    return pages.select("page_id", "area_id", "month", "fetched_at", "html").mapInPandas(
-        _parse_partition, PARSED_SCHEMA
+    # Parsing is CPU-bound Python; spread the pages over all task slots first
+    # (a page table is a few files, and one split would parse it in one task).
+    slots = pages.sparkSession.sparkContext.defaultParallelism
+    return (
+        pages.select("page_id", "area_id", "month", "fetched_at", "html")
+        .repartition(slots, "page_id")
+        .mapInPandas(_parse_partition, PARSED_SCHEMA)
     )
 
 
