@@ -17,6 +17,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # an explicit null marker keeps NULL apart from empty text ("")
+    "nullValue": "\\N",
 }
 
 

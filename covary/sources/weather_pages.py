@@ -41,7 +41,7 @@ def _header_tokens(value: Column) -> Column:
 
 
 def _measure(table_idx: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(m) for m in PAGE_MEASURES]), table_idx + 1)
+    return F.try_element_at(F.array(*[F.lit(m) for m in PAGE_MEASURES]), table_idx + 1)
 
 
 def _column_name(measure: Column, sub: Column) -> Column:
@@ -63,7 +63,7 @@ def _named_data_cells(cells: DataFrame, page_keys: list[str]) -> DataFrame:
     named = cells.withColumn("_subs", subs).where(F.col("row_idx") >= 1)
     name = (
         F.when((F.col("table_idx") == 0) & (F.col("col_idx") == 0), F.lit("time"))
-        .when(F.col("table_idx") > 0, _column_name(_measure(F.col("table_idx")), F.element_at("_subs", F.col("col_idx") + 1)))
+        .when(F.col("table_idx") > 0, _column_name(_measure(F.col("table_idx")), F.try_element_at(F.col("_subs"), F.col("col_idx") + 1)))
     )
     return named.withColumn("name", name).drop("_subs").where(F.col("name").isNotNull())
 
