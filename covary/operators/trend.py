@@ -73,7 +73,10 @@ def trend_band(
     ranges = rows.groupBy(*keys).agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
 
     row_hash = F.xxhash64(*[F.col(c) for c in rows.columns])
-    reps = rows.join(lines.select(*keys), keys, "left_semi").select(
+    # every row is repeated once per replicate: spread the rows over all task
+    # slots first so the repetition and the partial sums run in parallel
+    slots = panel.sparkSession.sparkContext.defaultParallelism
+    reps = rows.join(lines.select(*keys), keys, "left_semi").repartition(slots).select(
         *keys,
         F.col(x).cast("double").alias("_x"),
         F.col(y).cast("double").alias("_y"),
@@ -108,7 +111,7 @@ def trend_band(
         refits.join(grid_pts, keys)
         .select(*keys, "grid_idx", "x", (F.col("_my") + F.col("_b") * (F.col("x") - F.col("_mx"))).alias("_fit"))
         .groupBy(*keys, "grid_idx", "x")
-        .agg(F.percentile("_fit", F.array(F.lit(tail), F.lit(1 - tail))).alias("_q"))
+        .agg(F.percentile_approx("_fit", [tail, 1 - tail], 100 * replicates).alias("_q"))
     )
     fit = F.col("intercept") + F.col("slope") * F.col("x")
     return band.join(lines.select(*keys, "slope", "intercept"), keys).select(
