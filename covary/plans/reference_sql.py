@@ -123,3 +123,18 @@ select area_id, "STATION" as station, {_STATION_DAY} as day,
   case when isnan("TMIN") then null else "TMIN" end as tmin
 from station_daily where {_STATION_DAY} is not null
 """
+
+# The daily panel, given the ingested scraped series as a view named series_b.
+DAILY_PANEL_SQL = f"""
+with c as ({DAILY_COUNTS_SQL}),
+a as (select area_id, {_STATION_DAY} as day, "RAIN" as flag,
+             case when isnan("TAVG") then null else "TAVG" end as reading_a
+      from station_daily),
+b as (select area_id, date as day, temp_avg as reading_b from series_b)
+select c.area_id, c.day, c.event_count, a.flag, a.reading_a, b.reading_b,
+  case when a.reading_a is null and b.reading_b is null then null
+       else (coalesce(a.reading_a, 0) + coalesce(b.reading_b, 0))
+            / ((a.reading_a is not null)::int + (b.reading_b is not null)::int) end as reading
+from c left join a on a.area_id = c.area_id and a.day = c.day
+       left join b on b.area_id = c.area_id and b.day = c.day
+"""
