@@ -138,3 +138,117 @@ select c.area_id, c.day, c.event_count, a.flag, a.reading_a, b.reading_b,
 from c left join a on a.area_id = c.area_id and a.day = c.day
        left join b on b.area_id = c.area_id and b.day = c.day
 """
+
+# Average rank of each day's count within its area (ties share the mean position).
+AVERAGE_RANK_SQL = f"""
+with c as ({DAILY_COUNTS_SQL})
+select area_id, day, event_count,
+  (rank() over (partition by area_id order by event_count)
+   + (count(*) over (partition by area_id, event_count) - 1) / 2.0)::double as rank
+from c
+"""
+
+# The recorded feed: latest status-200 attempt per offset, its length, and
+# the offsets a scan from 0 consumes.
+_FEED_RECORD_JSON = (
+    '[{"row_id":"VARCHAR","incident_id":"VARCHAR","incident_number":"VARCHAR",'
+    '"incident_datetime":"VARCHAR","incident_date":"VARCHAR","report_datetime":"VARCHAR",'
+    '"incident_code":"VARCHAR","incident_category":"VARCHAR","incident_subcategory":"VARCHAR",'
+    '"incident_description":"VARCHAR","resolution":"VARCHAR","police_district":"VARCHAR",'
+    '"latitude":"VARCHAR","longitude":"VARCHAR","data_as_of":"VARCHAR"}]'
+)
+
+_FEED_SCAN = f"""
+recursive pg as (
+  select area_id, request_offset, request_limit, body,
+    case when regexp_matches(body, '^\\s*\\[') and json_valid(body) then json_array_length(body)::bigint end as n
+  from feed_pages where status_code = 200
+  qualify row_number() over (partition by area_id, request_offset order by fetched_at desc, fetch_id desc) = 1
+),
+scan as (
+  select area_id, request_offset as off from pg where request_offset = 0
+  union all
+  select s.area_id, s.off + p.n from scan s
+  join pg p on p.area_id = s.area_id and p.request_offset = s.off
+  join pg q on q.area_id = s.area_id and q.request_offset = s.off + p.n
+  where p.n > 0
+),
+path as (select p.* from pg p join scan s on s.area_id = p.area_id and s.off = p.request_offset),
+recs as (
+  select area_id, request_offset,
+    unnest(from_json(body, '{_FEED_RECORD_JSON}')) as rec,
+    unnest(generate_series(0, n - 1))::bigint as position
+  from path where n > 0
+)"""
+
+_FEED_TS = "try_strptime({}, '%Y-%m-%dT%H:%M:%S.%g')::timestamp"
+
+LAND_INCIDENT_FEED_SQL = f"""
+with {_FEED_SCAN},
+typed as (
+  select area_id, try_cast(rec.row_id as bigint) as row_id, try_cast(rec.incident_id as bigint) as incident_id,
+    rec.incident_number, {_FEED_TS.format('rec.incident_datetime')} as incident_datetime,
+    ({_FEED_TS.format('rec.incident_date')})::date as incident_date,
+    {_FEED_TS.format('rec.report_datetime')} as report_datetime,
+    rec.incident_code, rec.incident_category, rec.incident_subcategory, rec.incident_description,
+    rec.resolution, rec.police_district, try_cast(rec.latitude as double) as latitude,
+    try_cast(rec.longitude as double) as longitude, {_FEED_TS.format('rec.data_as_of')} as data_as_of
+  from recs
+)
+select * from typed
+qualify row_number() over (partition by area_id, row_id order by data_as_of desc) = 1
+"""
+
+RESUME_FEED_SCAN_SQL = f"""
+with {_FEED_SCAN},
+last as (select * from path qualify row_number() over (partition by area_id order by request_offset desc) = 1),
+summary as (select area_id, count(*)::bigint as pages_done, coalesce(sum(n), 0)::bigint as records from path group by all)
+select a.area_id,
+  (case when l.area_id is null then 0 when l.n > 0 then l.request_offset + l.n when l.n is null then l.request_offset end)::bigint
+    as next_offset,
+  coalesce(l.n = 0, false) as complete,
+  coalesce(s.pages_done, 0)::bigint as pages_done, coalesce(s.records, 0)::bigint as records
+from (select distinct area_id from feed_pages) a
+left join last l on l.area_id = a.area_id left join summary s on s.area_id = a.area_id
+"""
+
+READ_PAGED_API_SQL = f"""
+with {_FEED_SCAN}
+select area_id, request_offset, position, rec.row_id, rec.incident_datetime, rec.resolution, rec.data_as_of
+from recs
+where {_FEED_TS.format('rec.incident_datetime')} >= timestamp '2021-01-26 00:00:00'
+  and {_FEED_TS.format('rec.incident_datetime')} < timestamp '2021-01-29 00:00:00'
+qualify row_number() over (partition by area_id order by request_offset, position) <= 150
+"""
+
+FEED_SCAN_AUDIT_SQL = f"""
+with {_FEED_SCAN},
+att as (
+  select area_id, count(*)::bigint as attempts, count(*) filter (where status_code <> 200)::bigint as failed,
+    count(*) filter (where status_code = 200 and fetched_at > first_ok)::bigint as refetched
+  from (select *, min(fetched_at) filter (where status_code = 200) over (partition by area_id, request_offset) as first_ok
+        from feed_pages) group by all),
+nonempty as (select *, max(request_offset) over (partition by area_id) as last_off from path where n > 0),
+short as (select area_id, count(*) filter (where n < request_limit and request_offset <> last_off)::bigint as short_pages
+          from nonempty group by all),
+lack as (select area_id, count(*) filter (where rec.incident_category is null)::bigint as no_category,
+           count(*) filter (where rec.latitude is null)::bigint as no_location from recs group by all)
+select a.area_id, a.attempts, a.failed, a.refetched, coalesce(s.short_pages, 0)::bigint as short_pages,
+  coalesce(l.no_category, 0)::bigint as no_category, coalesce(l.no_location, 0)::bigint as no_location
+from att a left join short s on s.area_id = a.area_id left join lack l on l.area_id = a.area_id
+"""
+
+UPSERT_INCIDENTS_SQL = f"""
+with landed as ({LAND_INCIDENT_FEED_SQL}),
+incoming as (
+  select row_id, incident_id, area_id, incident_datetime, incident_code, incident_category, resolution, data_as_of, 0 as pri
+  from landed qualify row_number() over (partition by row_id order by data_as_of desc) = 1),
+existing as (select *, 1 as pri from ({CURRENT_INCIDENTS_SQL}))
+select row_id, incident_id, area_id, incident_datetime, incident_code, incident_category, resolution, data_as_of
+from (select * from existing union all select * from incoming)
+qualify row_number() over (partition by row_id order by data_as_of desc, pri desc) = 1
+"""
+
+STREAM_LAND_FEED_SQL = f"""
+select area_id, row_id, incident_id, resolution, data_as_of from ({LAND_INCIDENT_FEED_SQL})
+"""
