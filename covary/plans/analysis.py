@@ -331,13 +331,38 @@ def _category(c):
     return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
 
 
-def run_category_pearson(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pearson r of reading and daily count per area and incident category (trimmed, lower-cased)."""
+def category_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily panel with one row per area, day and incident category (trimmed, lower-cased).
+
+    Rows without a category are left out; a category's days without an
+    incident have no row, as in the plain panel.
+    """
     S.tune(spark)
     incidents = load(spark, base_dir, "incident_reports")
     incidents = incidents.withColumn("category", _category("incident_category")).where(F.col("category").isNotNull())
-    panel = P.daily_panel(incidents, load(spark, base_dir, "station_daily"), series_b_rows(spark, base_dir), by=("category",))
-    return TT.pearson(panel, "reading", "event_count", by=("area_id", "category"))
+    return P.daily_panel(incidents, load(spark, base_dir, "station_daily"), series_b_rows(spark, base_dir), by=("category",))
+
+
+def run_category_pearson(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson r of reading and daily count per area and incident category (trimmed, lower-cased)."""
+    return TT.pearson(category_panel(spark, base_dir), "reading", "event_count", by=("area_id", "category"))
+
+
+def run_category_spearman(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spearman rho of daily count and reading per area and incident category: the rank-based
+    companion of the category Pearson r, robust to a few extreme days."""
+    return R.spearman(category_panel(spark, base_dir), "event_count", "reading", by=("area_id", "category"))
+
+
+def kendall_by_year(panel: DataFrame) -> DataFrame:
+    """Kendall tau-b of daily count and reading per area and calendar year of the day."""
+    with_year = panel.withColumn("year", F.year("day"))
+    return K.kendall_tau_b(with_year, "event_count", "reading", by=("area_id", "year"))
+
+
+def run_kendall_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kendall tau-b per area and year, to see whether the association holds from year to year."""
+    return kendall_by_year(materialised_panel(spark, base_dir))
 
 
 def run_district_rain_welch(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -179,3 +179,53 @@ def test_trend_band_brackets_fit(spark):
     assert all(r.lower <= r.fit <= r.upper for r in band)
     again = {(r.grid_idx, r.lower) for r in TR.trend_band(panel, seed=7, replicates=300).collect()}
     assert again == {(r.grid_idx, r.lower) for r in band}
+
+
+def test_kendall_by_year_matches_brute_force(spark):
+    rnd = random.Random(11)
+    rows = []
+    for area in (1, 2):
+        for i in range(90):
+            day = dt.date(2019, 11, 15) + dt.timedelta(days=i)
+            reading = None if i % 17 == 0 else float(rnd.choice([40, 45, 45, 50, 60, 60, 70]))
+            rows.append((area, day, rnd.randint(0, 6), "NO", reading))
+    # one lone day in a third year: n < 3 gives a NULL statistic
+    rows.append((1, dt.date(2021, 1, 2), 3, "NO", 50.0))
+    panel = spark.createDataFrame(rows, "area_id long, day date, event_count long, flag string, reading double")
+    got = {(r.area_id, r.year): r for r in A.kendall_by_year(panel).collect()}
+    assert set(got) == {(1, 2019), (1, 2020), (1, 2021), (2, 2019), (2, 2020)}
+    assert got[(1, 2021)].n == 1 and got[(1, 2021)].statistic is None
+    for (area, year), r in got.items():
+        pts = [(c, v) for a, d, c, _, v in rows if a == area and d.year == year and v is not None]
+        if len(pts) < 3:
+            continue
+        xs, ys = [p[0] for p in pts], [p[1] for p in pts]
+        n = len(xs)
+        n0 = n * (n - 1) / 2
+        tx = sum(c * (c - 1) / 2 for c in (xs.count(v) for v in set(xs)))
+        ty = sum(c * (c - 1) / 2 for c in (ys.count(v) for v in set(ys)))
+        assert r.n == n
+        assert r.statistic == pytest.approx(brute_kendall_s(xs, ys) / ((n0 - tx) * (n0 - ty)) ** 0.5, abs=1e-12)
+
+
+def test_category_spearman_matches_brute_force(spark, data_dir):
+    import os
+
+    base = os.path.join(data_dir, "sf0.001")
+    panel = A.category_panel(spark, base).collect()
+    got = {(r.area_id, r.category): r for r in A.run_category_spearman(spark, base).collect()}
+    groups = {}
+    for r in panel:
+        if r.reading is not None:
+            groups.setdefault((r.area_id, r.category), []).append((r.event_count, r.reading))
+    assert set(got) == set(groups)
+    checked = 0
+    for key, pts in groups.items():
+        xs, ys = [p[0] for p in pts], [p[1] for p in pts]
+        assert got[key].n == len(xs)
+        if len(xs) < 3 or len(set(xs)) < 2 or len(set(ys)) < 2:
+            continue
+        rho = brute_pearson(brute_avg_ranks(xs), brute_avg_ranks(ys))
+        assert got[key].statistic == pytest.approx(rho, abs=1e-9)
+        checked += 1
+    assert checked > 0
