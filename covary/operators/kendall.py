@@ -14,7 +14,8 @@ is the number of distinct values of y:
 Every pair is counted exactly once, at the highest bit where its ranks
 differ; pairs tied in x or y count as neither.  The running sums use the
 bucketed scheme of :mod:`covary.operators.ranks`, so no partition grows with
-the number of rows.
+the number of rows.  Groups that are provably small skip all this and are
+summed one group per task.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from covary.functions.distributions import normal_two_sided_p
 from covary.operators.ranks import DEFAULT_BUCKETS, rows_below, value_bounds
+from covary.operators.small_groups import SMALL_GROUP_PAIRS, kendall_terms, largest_group
 from covary.operators.tests import _drop_all, _groups
 
 
@@ -43,21 +45,8 @@ def _tie_terms(pairs: DataFrame, keys: list[str], col: str, tag: str) -> DataFra
     )
 
 
-def kendall_tau_b(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",),
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Kendall's tau-b of x and y per group with a normal-approximation p-value.
-
-    Rows where either value is NULL are dropped.  y may be any orderable type
-    (text orders by code point).  Result: by..., n, statistic, dof (NULL),
-    p_value; statistic and p_value are NULL when n < 3 or a column is constant.
-    """
-    df, keys = _groups(df, by)
-    pairs = (
-        df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-        .groupBy(*keys, F.col(x).alias("_x"), F.col(y).alias("_y"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-
+def _distributed_terms(pairs: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """n, S and the tie terms per group, with no partition growing with the rows."""
     # zero-based dense rank of y: distinct y values below
     ydistinct = pairs.select(*keys, "_y").distinct().withColumn("_one", F.lit(1))
     yrank = rows_below(ydistinct, keys, "_y", ["_one"], value_bounds(ydistinct, keys, "_y", buckets), keys)
@@ -85,7 +74,33 @@ def kendall_tau_b(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",
     )
 
     n = pairs.groupBy(*keys).agg(F.sum("_c").alias("n"))
-    stats = n.join(s, keys, "left").join(_tie_terms(pairs, keys, "_x", "x"), keys).join(_tie_terms(pairs, keys, "_y", "y"), keys)
+    return n.join(s, keys, "left").join(_tie_terms(pairs, keys, "_x", "x"), keys).join(_tie_terms(pairs, keys, "_y", "y"), keys)
+
+
+def kendall_tau_b(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",),
+                  buckets: int = DEFAULT_BUCKETS, small_group_pairs: int = SMALL_GROUP_PAIRS) -> DataFrame:
+    """Kendall's tau-b of x and y per group with a normal-approximation p-value.
+
+    Rows where either value is NULL are dropped.  y may be any orderable type
+    (text orders by code point).  Result: by..., n, statistic, dof (NULL),
+    p_value; statistic and p_value are NULL when n < 3 or a column is constant.
+
+    When ``by`` names groups and none holds more than ``small_group_pairs``
+    distinct (x, y) pairs, each group is summed in one task
+    (:mod:`covary.operators.small_groups`); otherwise, and always for the
+    pooled test, the distributed path runs.
+    """
+    pooled = not by
+    df, keys = _groups(df, by)
+    pairs = (
+        df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+        .groupBy(*keys, F.col(x).alias("_x"), F.col(y).alias("_y"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    if not pooled and largest_group(pairs, keys) <= small_group_pairs:
+        stats = kendall_terms(pairs, keys)
+    else:
+        stats = _distributed_terms(pairs, keys, buckets)
     nd = F.col("n").cast("double")
     n0 = nd * (nd - 1) / 2
     m = nd * (nd - 1)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from covary.operators.small_groups import SMALL_GROUP_PAIRS, largest_group, spearman_moments
 from covary.operators.tests import GROUP_ALL, _drop_all, _groups, correlation_from_moments
 
 DEFAULT_BUCKETS = 64
@@ -94,31 +95,41 @@ def average_rank(df: DataFrame, value: str, by: Sequence[str] = ("area_id",), ou
     return _drop_all(df.join(ranks, keys + [value], "left"))
 
 
-def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",), buckets: int = DEFAULT_BUCKETS,
+             small_group_pairs: int = SMALL_GROUP_PAIRS) -> DataFrame:
     """Spearman's rho of x and y per group, over rows where both are non-null.
 
     Identical (x, y) pairs are counted once with a weight, both columns are
     ranked with :func:`distinct_value_ranks`, and Pearson's r of the ranks is
     taken from weighted sums centred at the known mean rank (n + 1) / 2.
+
+    When ``by`` names groups and none holds more than ``small_group_pairs``
+    distinct (x, y) pairs, each group is ranked in one task
+    (:mod:`covary.operators.small_groups`); otherwise, and always for the
+    pooled test, the distributed ranking runs.
     """
+    pooled = not by
     df, keys = _groups(df, by)
     pairs = (
         df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
         .groupBy(*keys, F.col(x).alias("_x"), F.col(y).alias("_y"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    rx = distinct_value_ranks(pairs, keys, "_x", "_c", buckets).select(*keys, "_x", F.col("rank").alias("_rx"))
-    ry = distinct_value_ranks(pairs, keys, "_y", "_c", buckets).select(*keys, "_y", F.col("rank").alias("_ry"))
-    n = pairs.groupBy(*keys).agg(F.sum("_c").alias("n"))
-    ranked = pairs.join(rx, keys + ["_x"]).join(ry, keys + ["_y"]).join(n, keys)
-    mid = (F.col("n") + 1) / 2.0
-    dx, dy, c = F.col("_rx") - mid, F.col("_ry") - mid, F.col("_c")
-    m = ranked.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        F.sum(c * dx * dy).alias("sxy"),
-        F.sum(c * dx * dx).alias("sxx"),
-        F.sum(c * dy * dy).alias("syy"),
-    )
+    if not pooled and largest_group(pairs, keys) <= small_group_pairs:
+        m = spearman_moments(pairs, keys)
+    else:
+        rx = distinct_value_ranks(pairs, keys, "_x", "_c", buckets).select(*keys, "_x", F.col("rank").alias("_rx"))
+        ry = distinct_value_ranks(pairs, keys, "_y", "_c", buckets).select(*keys, "_y", F.col("rank").alias("_ry"))
+        n = pairs.groupBy(*keys).agg(F.sum("_c").alias("n"))
+        ranked = pairs.join(rx, keys + ["_x"]).join(ry, keys + ["_y"]).join(n, keys)
+        mid = (F.col("n") + 1) / 2.0
+        dx, dy, c = F.col("_rx") - mid, F.col("_ry") - mid, F.col("_c")
+        m = ranked.groupBy(*keys).agg(
+            F.first("n").alias("n"),
+            F.sum(c * dx * dy).alias("sxy"),
+            F.sum(c * dx * dx).alias("sxx"),
+            F.sum(c * dy * dy).alias("syy"),
+        )
     r, dof, p = correlation_from_moments(F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy"))
     return _drop_all(m.select(*keys, "n", r.alias("statistic"), dof.alias("dof"), p.alias("p_value")))
 

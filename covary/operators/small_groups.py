@@ -1,0 +1,115 @@
+"""Rank statistics of small groups, one group per task.
+
+The distributed rank statistics of :mod:`covary.operators.kendall` and
+:mod:`covary.operators.ranks` never let a partition grow with the data, at
+the cost of a few dozen small shuffles.  When every group is provably small
+(the per-area panel has at most one row per day), one shuffle that brings each
+group to one task is cheaper.  The bound is checked first: ``largest_group``
+counts the distinct (x, y) pairs of the largest group, and callers take this
+path only when that count is at most ``SMALL_GROUP_PAIRS``; otherwise they
+fall back to the distributed path.
+
+Only the sums are computed here (Kendall's S and tie terms, the centred rank
+moments of Spearman's rho); the statistic and p-value are formed by the same
+Spark expressions as on the distributed path.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Largest number of distinct (x, y) pairs a group may hold to be handled in
+# one task: the pairwise sign products are formed in blocks of CHUNK rows, so
+# a group costs at most SMALL_GROUP_PAIRS^2 operations and CHUNK x
+# SMALL_GROUP_PAIRS cells of memory.
+SMALL_GROUP_PAIRS = 4096
+CHUNK = 256
+
+
+def largest_group(pairs: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the largest group of ``pairs`` (one row per distinct pair); 0 when empty."""
+    top = pairs.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def _key_fields(pairs: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
+    return [T.StructField(k, pairs.schema[k].dataType, True) for k in keys]
+
+
+def _dense_codes(values: pd.Series) -> np.ndarray:
+    """Zero-based dense rank of every value (text orders by code point)."""
+    return np.unique(values.to_numpy(), return_inverse=True)[1].reshape(-1)
+
+
+def _tie_sums(codes: np.ndarray, counts: np.ndarray) -> tuple[float, float, float]:
+    k = np.bincount(codes, weights=counts).astype(float)
+    return (
+        float(np.sum(k * (k - 1) / 2)),
+        float(np.sum(k * (k - 1) * (k - 2))),
+        float(np.sum(k * (k - 1) * (2 * k + 5))),
+    )
+
+
+def kendall_terms(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of ``pairs`` (keys..., _x, _y, _c): n, s, and the tie terms ax, bx, cx, ay, by, cy."""
+    keys = list(keys)
+    schema = T.StructType(
+        _key_fields(pairs, keys)
+        + [T.StructField("n", T.LongType()), T.StructField("s", T.LongType())]
+        + [T.StructField(f"{t}{c}", T.DoubleType()) for c in "xy" for t in "abc"]
+    )
+
+    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        c = pdf["_c"].to_numpy(dtype=np.int64)
+        rx, ry = _dense_codes(pdf["_x"]), _dense_codes(pdf["_y"])
+        twice_s = 0
+        for lo in range(0, len(c), CHUNK):
+            hi = min(lo + CHUNK, len(c))
+            sx = np.sign(rx[lo:hi, None] - rx[None, :])
+            sy = np.sign(ry[lo:hi, None] - ry[None, :])
+            twice_s += int(np.sum(c[lo:hi, None] * c[None, :] * sx * sy))
+        row = {k: pdf[k].iloc[0] for k in keys}
+        row.update(n=int(c.sum()), s=twice_s // 2)
+        row.update(zip(("ax", "bx", "cx"), _tie_sums(rx, c)))
+        row.update(zip(("ay", "by", "cy"), _tie_sums(ry, c)))
+        return pd.DataFrame([row], columns=schema.fieldNames())
+
+    return pairs.groupBy(*keys).applyInPandas(per_group, schema)
+
+
+def _average_ranks(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Average rank of every row's value from its dense code and the row weights."""
+    k = np.bincount(codes, weights=counts)
+    below = np.cumsum(k) - k
+    return (below + (k + 1) / 2.0)[codes]
+
+
+def spearman_moments(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of ``pairs`` (keys..., _x, _y, _c): n and the weighted rank co-moments sxy, sxx, syy.
+
+    Ranks are centred at the mean rank (n + 1) / 2, as on the distributed path.
+    """
+    keys = list(keys)
+    schema = T.StructType(
+        _key_fields(pairs, keys)
+        + [T.StructField("n", T.LongType())]
+        + [T.StructField(m, T.DoubleType()) for m in ("sxy", "sxx", "syy")]
+    )
+
+    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        c = pdf["_c"].to_numpy(dtype=np.int64)
+        n = int(c.sum())
+        mid = (n + 1) / 2.0
+        dx = _average_ranks(_dense_codes(pdf["_x"]), c) - mid
+        dy = _average_ranks(_dense_codes(pdf["_y"]), c) - mid
+        row = {k: pdf[k].iloc[0] for k in keys}
+        row.update(n=n, sxy=float(np.sum(c * dx * dy)), sxx=float(np.sum(c * dx * dx)), syy=float(np.sum(c * dy * dy)))
+        return pd.DataFrame([row], columns=schema.fieldNames())
+
+    return pairs.groupBy(*keys).applyInPandas(per_group, schema)

@@ -126,8 +126,9 @@ def brute_pearson(x, y):
     return sxy / (sxx * syy) ** 0.5
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_rank_statistics_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,small_group_pairs", [(1, 0), (2, 0), (1, 4096), (2, 4096)])
+def test_rank_statistics_match_brute_force(spark, seed, small_group_pairs):
+    """Both paths: 0 forces the distributed one, 4096 sums each group in one task."""
     rnd = random.Random(seed)
     rows = []
     for g in (1, 2, 3):
@@ -136,8 +137,8 @@ def test_rank_statistics_match_brute_force(spark, seed):
             rows.append((g, rnd.randint(0, 8), float(rnd.choice([1, 2, 2, 3, 5, 8, 8, 8, 13]))))
     df = spark.createDataFrame(rows, "area_id long, x long, y double")
     # few buckets so that values spread over several of them
-    k = {r.area_id: r for r in K.kendall_tau_b(df, "x", "y", buckets=4).collect()}
-    sp = {r.area_id: r for r in R.spearman(df, "x", "y", buckets=4).collect()}
+    k = {r.area_id: r for r in K.kendall_tau_b(df, "x", "y", buckets=4, small_group_pairs=small_group_pairs).collect()}
+    sp = {r.area_id: r for r in R.spearman(df, "x", "y", buckets=4, small_group_pairs=small_group_pairs).collect()}
     for g in (1, 2, 3):
         xs = [r[1] for r in rows if r[0] == g]
         ys = [r[2] for r in rows if r[0] == g]
@@ -147,6 +148,7 @@ def test_rank_statistics_match_brute_force(spark, seed):
         ty = sum(c * (c - 1) / 2 for c in (ys.count(v) for v in set(ys)))
         tau = brute_kendall_s(xs, ys) / ((n0 - tx) * (n0 - ty)) ** 0.5
         assert k[g].statistic == pytest.approx(tau, abs=1e-12)
+        assert k[g].n == n
         rho = brute_pearson(brute_avg_ranks(xs), brute_avg_ranks(ys))
         assert sp[g].statistic == pytest.approx(rho, abs=1e-12)
     pooled = one(K.kendall_tau_b(df, "x", "y", by=(), buckets=3))
@@ -229,3 +231,20 @@ def test_category_spearman_matches_brute_force(spark, data_dir):
         assert got[key].statistic == pytest.approx(rho, abs=1e-9)
         checked += 1
     assert checked > 0
+
+
+def test_small_group_path_equals_distributed_path(spark):
+    """Text y, repeated pairs, a constant group, a two-row group and NULLs agree on both paths."""
+    rnd = random.Random(5)
+    rows = [(1, rnd.randint(0, 9), rnd.choice(["NO", "YES", "yes", " NO", None])) for _ in range(200)]
+    rows += [(2, 4, "YES")] * 5 + [(3, 1, "NO"), (3, 2, "YES")] + [(4, None, "NO")]
+    df = spark.createDataFrame(rows, "area_id long, x long, y string")
+    for fn in (K.kendall_tau_b, R.spearman):
+        small = sorted(fn(df, "x", "y", small_group_pairs=4096).collect())
+        spread = sorted(fn(df, "x", "y", buckets=3, small_group_pairs=0).collect())
+        assert [(r.area_id, r.n) for r in small] == [(r.area_id, r.n) for r in spread] == [(1, sum(1 for r in rows if r[0] == 1 and r[2] is not None)), (2, 5), (3, 2)]
+        for a, b in zip(small, spread):
+            assert (a.statistic is None) == (b.statistic is None)
+            if a.statistic is not None:
+                assert a.statistic == pytest.approx(b.statistic, abs=1e-12)
+                assert a.p_value == pytest.approx(b.p_value, abs=1e-12)
