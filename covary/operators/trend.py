@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 GRID_POINTS = 100
 REPLICATES = 1000
@@ -65,7 +68,8 @@ def trend_band(
     Poisson(1) weight drawn from a hash of (seed, b, row), so the band is
     repeatable and needs no shuffle of raw rows.  Weighted moments per
     replicate give the refitted lines; the band is their percentile at each
-    of ``grid`` points spread evenly over the group's x range.
+    of ``grid`` points spread evenly over the group's x range, taken from
+    each group's at most ``replicates`` lines in one task.
     """
     keys = [*by, "year"]
     rows = panel.where(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumn("year", F.year("day"))
@@ -84,7 +88,10 @@ def trend_band(
         F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_rep"),
     )
     u = (F.xxhash64(F.lit(seed), F.col("_rep"), F.col("_h")).bitwiseAND(F.lit((1 << 53) - 1)).cast("double")) / float(1 << 53)
-    weighted = reps.withColumn("_w", _poisson1(u)).where(F.col("_w") > 0)
+    # the draw is positive exactly when u >= P(0) = e^-1: filtering on u drops
+    # the zero-weight rows without evaluating the draw twice
+    drawn = reps.select(*keys, "_rep", "_x", "_y", u.alias("_u")).where(F.col("_u") >= F.lit(math.exp(-1.0)))
+    weighted = drawn.withColumn("_w", _poisson1(F.col("_u")))
     w, wx, wy = F.col("_w").cast("double"), F.col("_x"), F.col("_y")
     fits = weighted.groupBy(*keys, "_rep").agg(
         F.sum(w).alias("sw"),
@@ -97,28 +104,54 @@ def trend_band(
     sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("sw")
     refits = fits.select(
         *keys,
-        "_rep",
         F.when(sxx_c > 1e-12 * F.greatest(F.lit(1.0), F.col("sxx")), sxy_c / sxx_c).alias("_b"),
         (F.col("sx") / F.col("sw")).alias("_mx"),
         (F.col("sy") / F.col("sw")).alias("_my"),
     ).where(F.col("_b").isNotNull())
 
+    band = band_percentiles(refits.join(ranges, keys), keys, grid, level)
     grid_pts = ranges.select(
         *keys, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_idx")
     ).select(*keys, "grid_idx", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("grid_idx") / (grid - 1)).alias("x"))
-    tail = (1 - level) / 2
-    band = (
-        refits.join(grid_pts, keys)
-        .select(*keys, "grid_idx", "x", (F.col("_my") + F.col("_b") * (F.col("x") - F.col("_mx"))).alias("_fit"))
-        .groupBy(*keys, "grid_idx", "x")
-        .agg(F.percentile_approx("_fit", [tail, 1 - tail], 100 * replicates).alias("_q"))
-    )
     fit = F.col("intercept") + F.col("slope") * F.col("x")
-    return band.join(lines.select(*keys, "slope", "intercept"), keys).select(
-        *keys,
-        F.col("grid_idx").cast("int").alias("grid_idx"),
-        "x",
-        fit.alias("fit"),
-        F.least(F.col("_q")[0], fit).alias("lower"),
-        F.greatest(F.col("_q")[1], fit).alias("upper"),
+    return (
+        grid_pts.join(band, [*keys, "grid_idx"])
+        .join(lines.select(*keys, "slope", "intercept"), keys)
+        .select(
+            *keys,
+            F.col("grid_idx").cast("int").alias("grid_idx"),
+            "x",
+            fit.alias("fit"),
+            F.least(F.col("_qlo"), fit).alias("lower"),
+            F.greatest(F.col("_qhi"), fit).alias("upper"),
+        )
+    )
+
+
+def band_percentiles(refits: DataFrame, keys: Sequence[str], grid: int, level: float) -> DataFrame:
+    """Lower and upper percentiles of the refitted lines at each grid point, one group per task.
+
+    ``refits`` holds one row per group and replicate (keys..., _b, _mx, _my,
+    _lo, _hi), so a group has at most as many rows as there are replicates:
+    a bound set by the caller, not by the data.  Each group's lines are
+    evaluated on the grid as one replicates x grid matrix and the
+    percentiles are taken along the replicates.
+    """
+    keys = list(keys)
+    schema = T.StructType(
+        [T.StructField(k, refits.schema[k].dataType) for k in keys]
+        + [T.StructField("grid_idx", T.IntegerType()), T.StructField("_qlo", T.DoubleType()), T.StructField("_qhi", T.DoubleType())]
     )
+    tail = 100 * (1 - level) / 2
+
+    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        lo, hi = float(pdf["_lo"].iloc[0]), float(pdf["_hi"].iloc[0])
+        idx = np.arange(grid)
+        xs = lo + (hi - lo) * idx / (grid - 1)
+        b, mx, my = (pdf[c].to_numpy(dtype=float)[:, None] for c in ("_b", "_mx", "_my"))
+        qlo, qhi = np.percentile(my + b * (xs[None, :] - mx), [tail, 100 - tail], axis=0)
+        out = pd.DataFrame({k: [pdf[k].iloc[0]] * grid for k in keys})
+        out["grid_idx"], out["_qlo"], out["_qhi"] = idx.astype("int32"), qlo, qhi
+        return out
+
+    return refits.select(*keys, "_b", "_mx", "_my", "_lo", "_hi").groupBy(*keys).applyInPandas(per_group, schema)

@@ -78,3 +78,29 @@ def test_feed_scan_matches_walk(spark, data_dir):
         hits = [(a, off, i) for off, i, r in v[3] if "2021-01-26" <= r.get("incident_datetime", "") < "2021-01-29"]
         want += hits[:150]
     assert sorted((r.area_id, r.request_offset, r.position) for r in capped) == sorted(want)
+
+
+def test_trend_band_width_matches_standard_error(spark, data_dir):
+    """Half the band is within 30% of 1.96 standard errors of the fitted mean at every grid point."""
+    import math
+
+    from covary.operators import trend as TR
+    from covary.plans import analysis as A
+
+    panel = A.materialised_panel(spark, os.path.join(data_dir, "sf0.01"))
+    rows = panel.where("reading is not null").selectExpr("area_id", "year(day) as year", "reading", "event_count").toPandas()
+    band = TR.trend_band(panel, seed=20190101).toPandas()
+    assert len(band) > 0 and (band.groupby(["area_id", "year"]).size() == 100).all()
+    for (area, year), g in band.groupby(["area_id", "year"]):
+        pts = rows[(rows.area_id == area) & (rows.year == year)]
+        x, y = pts.reading.to_numpy(dtype=float), pts.event_count.to_numpy(dtype=float)
+        n = len(x)
+        sxx = ((x - x.mean()) ** 2).sum()
+        slope = ((x - x.mean()) * (y - y.mean())).sum() / sxx
+        resid = y - (y.mean() + slope * (x - x.mean()))
+        s = math.sqrt((resid ** 2).sum() / (n - 2))
+        assert g.x.min() == pytest.approx(x.min()) and g.x.max() == pytest.approx(x.max())
+        assert (g.lower <= g.fit).all() and (g.fit <= g.upper).all()
+        se = s * ((1 / n + (g.x - x.mean()) ** 2 / sxx) ** 0.5)
+        half = (g.upper - g.lower) / 2
+        assert ((half - 1.96 * se).abs() <= 0.3 * 1.96 * se).all(), (area, year)
