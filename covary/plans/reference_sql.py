@@ -252,3 +252,27 @@ qualify row_number() over (partition by row_id order by data_as_of desc, pri des
 STREAM_LAND_FEED_SQL = f"""
 select area_id, row_id, incident_id, resolution, data_as_of from ({LAND_INCIDENT_FEED_SQL})
 """
+
+# Per area: months from the month of the first incident day to the last one,
+# the page address of each and the stored fetches of that month.
+MONTH_SPINE_SQL = r"""
+with span as (
+  select area_id, date_trunc('month', min(incident_date)) as first_month, max(incident_date) as last_day
+  from incident_reports where incident_date is not null group by area_id),
+base as (
+  select area_id, min(regexp_replace(url, '\d{4}-\d{2}$', '')) as base from weather_pages group by area_id),
+months as (
+  select area_id, base,
+         strftime(unnest(generate_series(first_month::timestamp, last_day::timestamp, interval 1 month)), '%Y-%m') as month
+  from span join base using (area_id)),
+stored as (select area_id, month, count(*) as fetches from weather_pages group by all)
+select m.area_id, m.month, m.base || m.month as url, coalesce(s.fetches, 0)::bigint as fetches
+from months m left join stored s on s.area_id = m.area_id and s.month = m.month
+"""
+
+# The display preview of the incident log: the wanted columns it has, in title case.
+PREVIEW_COLUMNS_SQL = """
+select incident_datetime as "Incident Datetime", incident_category as "Incident Category",
+       resolution as "Resolution", police_district as "Police District", area_id as "Area Id"
+from incident_reports
+"""

@@ -23,6 +23,9 @@ PAGE_OFFSET = 20
 PAGE_LIMIT = 10
 SAMPLE_SIZE = 100
 SAMPLE_SEED = 42
+# Columns of the incident log shown in a display preview, in display order;
+# one name that the log does not have is skipped.
+PREVIEW_WANTED = ["incident_datetime", "incident_category", "resolution", "police_district", "location", "area_id"]
 
 
 def run_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,3 +121,8 @@ def run_land_station_export(spark: SparkSession, base_dir: str) -> DataFrame:
     landed = spark.read.parquet(root + "/station")
     return landed.select(F.col("area_id").cast("long").alias("area_id"), *ST.LANDED_COLUMNS[1:])
 
+
+
+def run_preview_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The incident log as displayed: the preview columns it has, labelled in title case."""
+    return PV.preview_columns(load(spark, base_dir, "incident_reports"), PREVIEW_WANTED)

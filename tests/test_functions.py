@@ -65,3 +65,36 @@ def test_month_spine(spark):
     )
     got = [r[0] for r in df.select(month_spine("s", "e", 3)).collect()]
     assert got == [["2019-01", "2019-02", "2019-03"], ["2019-02", "2019-03"], [], []]
+
+
+def test_preview_columns_relabels_and_falls_back(spark):
+    from covary.operators.preview import preview_columns
+
+    df = spark.createDataFrame([(1, "a", 2.0)], "area_id long, incident_category string, temp_avg double")
+    assert preview_columns(df, ["temp_avg", "missing", "area_id"]).columns == ["Temp Avg", "Area Id"]
+    assert preview_columns(df, ["missing"]).columns == ["Area Id", "Incident Category", "Temp Avg"]
+    assert preview_columns(df).columns == ["Area Id", "Incident Category", "Temp Avg"]
+
+
+def test_scrape_months_spans_incident_months(spark):
+    import datetime as dt
+
+    from covary.plans.pages import scrape_months
+
+    incidents = spark.createDataFrame(
+        [(1, dt.date(2020, 11, 20)), (1, dt.date(2021, 2, 1)), (1, None), (2, dt.date(2020, 5, 5)), (3, dt.date(2020, 1, 1))],
+        "area_id long, incident_date date",
+    )
+    pages = spark.createDataFrame(
+        [(1, "2020-12", "https://pages.invalid/a/2020-12"), (1, "2020-12", "https://pages.invalid/a/2020-12"),
+         (2, "2020-05", "https://pages.invalid/b/2020-05")],
+        "area_id long, month string, url string",
+    )
+    got = sorted(tuple(r) for r in scrape_months(incidents, pages).collect())
+    assert got == [
+        (1, "2020-11", "https://pages.invalid/a/2020-11", 0),
+        (1, "2020-12", "https://pages.invalid/a/2020-12", 2),
+        (1, "2021-01", "https://pages.invalid/a/2021-01", 0),
+        (1, "2021-02", "https://pages.invalid/a/2021-02", 0),
+        (2, "2020-05", "https://pages.invalid/b/2020-05", 1),
+    ]
