@@ -351,7 +351,9 @@ def run_category_pearson(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_category_spearman(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spearman rho of daily count and reading per area and incident category: the rank-based
     companion of the category Pearson r, robust to a few extreme days."""
-    return R.spearman(category_panel(spark, base_dir), "event_count", "reading", by=("area_id", "category"))
+    # the rank test sizes its groups before it runs: materialise the panel once
+    panel = S.cut_lineage(category_panel(spark, base_dir))
+    return R.spearman(panel, "event_count", "reading", by=("area_id", "category"))
 
 
 def kendall_by_year(panel: DataFrame) -> DataFrame:
