@@ -87,24 +87,28 @@ def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
     return versions.groupBy("area_id", "day").agg(F.max_by("event_count", "batch_id").cast("long").alias("event_count"))
 
 
+def _latest_per_batch(table: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest = V.latest_version(batch, ["row_id"], "data_as_of", V.CURRENT_COLUMNS)
+        latest.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    return write
+
+
 def stream_current_incidents(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     """The latest version of every report row, from versions arriving in any order.
 
-    The streaming state keeps the newest version per row_id, so an older
-    version arriving later never replaces it.
+    Stateless: each micro-batch writes the newest version of each row it
+    carries, and readers take the greatest data_as_of over all batches, so an
+    older version arriving later never wins.  Unlike a streaming aggregate,
+    nothing is kept per row_id between batches, so no state grows with the
+    number of rows ever seen.
     """
     S.tune(spark)
-    _use_rocksdb(spark)
-    src = table_stream(spark, base_dir, "incident_reports", INCIDENT_REPORTS)
-    cols = V.CURRENT_COLUMNS
-    others = [c for c in cols if c != "row_id"]
-    latest = src.groupBy("row_id").agg(F.max_by(F.struct(*others), "data_as_of").alias("_v")).select(
-        "row_id", *[F.col("_v")[c].alias(c) for c in others]
-    )
+    src = table_stream(spark, base_dir, "incident_reports", INCIDENT_REPORTS).select(*V.CURRENT_COLUMNS)
     table = root + "/current_incidents"
     q = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(table))
+        src.writeStream.foreachBatch(_latest_per_batch(table))
         .option("checkpointLocation", root + "/checkpoints/current_incidents")
         .trigger(availableNow=True)
         .start()

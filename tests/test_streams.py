@@ -43,3 +43,23 @@ def test_upsert_is_idempotent(spark, data_dir):
     assert rows(once) == rows(twice)
     ids = [r.row_id for r in once.select("row_id").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_older_version_in_a_later_batch_never_wins(spark):
+    import datetime as dt
+
+    cols = "row_id long, incident_id long, area_id long, incident_datetime timestamp_ntz, incident_code string, " \
+           "incident_category string, resolution string, data_as_of timestamp_ntz"
+    t = dt.datetime(2020, 1, 1)
+    newer = [(1, 10, 1, t, "06244", "Theft", "Closed", dt.datetime(2021, 3, 1)),
+             (1, 10, 1, t, "06244", "Theft", "Open", dt.datetime(2021, 2, 1)),
+             (2, 20, 1, t, "06244", "Theft", "Open", dt.datetime(2021, 2, 1))]
+    older = [(1, 10, 1, t, "06244", "Theft", "Open", dt.datetime(2021, 1, 1)),
+             (3, 30, 2, t, "06244", None, "Open", dt.datetime(2021, 1, 1))]
+    table = tempfile.mkdtemp(prefix="current-") + "/current_incidents"
+    write = INC._latest_per_batch(table)
+    write(spark.createDataFrame(newer, cols), 0)
+    write(spark.createDataFrame(older, cols), 1)
+    write(spark.createDataFrame(older, cols), 1)  # a replayed batch replaces its own folder
+    got = {r.row_id: r.resolution for r in INC.read_current_incidents(spark, table).collect()}
+    assert got == {1: "Closed", 2: "Open", 3: "Open"}
