@@ -81,6 +81,7 @@ def test_scrape_months_spans_incident_months(spark):
 
     from covary.plans.pages import scrape_months
 
+    # incident days and page addresses made up for the test
     incidents = spark.createDataFrame(
         [(1, dt.date(2020, 11, 20)), (1, dt.date(2021, 2, 1)), (1, None), (2, dt.date(2020, 5, 5)), (3, dt.date(2020, 1, 1))],
         "area_id long, incident_date date",

@@ -50,6 +50,7 @@ def test_older_version_in_a_later_batch_never_wins(spark):
 
     cols = "row_id long, incident_id long, area_id long, incident_datetime timestamp_ntz, incident_code string, " \
            "incident_category string, resolution string, data_as_of timestamp_ntz"
+    # report versions made up for the test
     t = dt.datetime(2020, 1, 1)
     newer = [(1, 10, 1, t, "06244", "Theft", "Closed", dt.datetime(2021, 3, 1)),
              (1, 10, 1, t, "06244", "Theft", "Open", dt.datetime(2021, 2, 1)),
