@@ -125,21 +125,25 @@ def read_current_incidents(spark: SparkSession, table: str) -> DataFrame:
 LANDED_STREAM_COLUMNS = ["area_id", "row_id", "incident_id", "resolution", "data_as_of"]
 
 
-def _land_touched_areas(root: str):
-    attempts_table = root + "/attempts"
-    landed_table = root + "/landed"
-    areas_table = root + "/landed_areas"
+def _land_batch_pages(root: str):
+    """Per micro-batch: its best attempt per (area, offset) and that page's typed records.
+
+    Only the batch is parsed, so the work of a batch does not grow with the
+    history of the areas it touches.  Batch ``b`` writes its own folders,
+    replaced on a replay.
+    """
+    pages_table = root + "/pages"
+    records_table = root + "/records"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{attempts_table}/batch_id={batch_id}")
-        touched = S.cut_lineage(batch.select("area_id").distinct())
-        history = spark.read.schema(FEED_PAGES).parquet(attempts_table).join(touched, "area_id", "left_semi")
-        parsed = S.cut_lineage(FD.parse_bodies(FD.chosen_attempts(history)))
-        path = FD.scan_path(FD.scan_nodes(parsed))
-        landed = FD.keep_latest_per_row(FD.typed_records(FD.path_records(parsed, path))).select(*LANDED_STREAM_COLUMNS)
-        landed.write.mode("overwrite").parquet(f"{landed_table}/batch_id={batch_id}")
-        touched.write.mode("overwrite").parquet(f"{areas_table}/batch_id={batch_id}")
+        parsed = S.cut_lineage(FD.parse_bodies(FD.chosen_attempts(batch)))
+        parsed.select("area_id", "request_offset", "fetched_at", "fetch_id", "n").write.mode("overwrite").parquet(
+            f"{pages_table}/batch_id={batch_id}"
+        )
+        recs = parsed.select("area_id", "request_offset", "fetch_id", F.explode("records").alias("rec"))
+        FD.typed_records(recs, keep=("request_offset", "fetch_id")).write.mode("overwrite").parquet(
+            f"{records_table}/batch_id={batch_id}"
+        )
 
     return land
 
@@ -147,15 +151,18 @@ def _land_touched_areas(root: str):
 def stream_land_feed(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     """Land feed fetch attempts as they arrive.
 
-    Every batch stores its attempts, then re-lands the areas it touched from
-    all their attempts so far, so a late retry or re-fetch replaces earlier
-    choices by the latest-fetched rule.  The landed table holds, per area,
-    the rows of the latest batch that landed it.
+    Each micro-batch stores, for the offsets it fetched, its latest good
+    attempt and that page's parsed records.  Reading the landed feed
+    resolves the rest: per (area, offset) the latest-fetched attempt of all
+    batches, the scan from offset 0 over those small page rows, and one
+    version per report row from the records of the pages on the scan.  A
+    late retry or re-fetch thus replaces an earlier choice, even when it
+    changes where the scan goes next.
     """
     S.tune(spark)
     src = table_stream(spark, base_dir, "feed_pages", FEED_PAGES)
     q = (
-        src.writeStream.foreachBatch(_land_touched_areas(root))
+        src.writeStream.foreachBatch(_land_batch_pages(root))
         .option("checkpointLocation", root + "/checkpoints/land_feed")
         .trigger(availableNow=True)
         .start()
@@ -165,6 +172,15 @@ def stream_land_feed(spark: SparkSession, base_dir: str, root: str) -> DataFrame
 
 
 def read_landed_feed(spark: SparkSession, root: str) -> DataFrame:
-    areas = spark.read.parquet(root + "/landed_areas").groupBy("area_id").agg(F.max("batch_id").alias("batch_id"))
-    landed = spark.read.parquet(root + "/landed")
-    return landed.join(areas, ["area_id", "batch_id"], "left_semi").select(*LANDED_STREAM_COLUMNS)
+    """The landed feed from the pages and records of all micro-batches so far."""
+    pages = spark.read.parquet(root + "/pages")
+    best = F.max_by(F.struct("fetch_id", "n"), F.struct("fetched_at", "fetch_id"))
+    chosen = pages.groupBy("area_id", "request_offset").agg(best.alias("_a")).select(
+        "area_id", "request_offset", "_a.fetch_id", "_a.n"
+    )
+    path = S.cut_lineage(FD.scan_path(FD.scan_nodes(chosen)))
+    on_path = chosen.join(path.withColumnRenamed("off", "request_offset"), ["area_id", "request_offset"], "left_semi")
+    records = spark.read.parquet(root + "/records").join(
+        on_path.select("area_id", "request_offset", "fetch_id"), ["area_id", "request_offset", "fetch_id"], "left_semi"
+    )
+    return FD.keep_latest_per_row(records).select(*LANDED_STREAM_COLUMNS)
