@@ -375,3 +375,21 @@ def run_district_rain_welch(spark: SparkSession, base_dir: str) -> DataFrame:
     yes = F.when(F.col("flag") == "YES", F.col("event_count"))
     no = F.when(F.col("flag") == "NO", F.col("event_count"))
     return TT.welch_ttest(panel, yes, no, by=("area_id", "police_district"))
+
+
+def lag_pearson(panel: DataFrame, lag_days: int = 1) -> DataFrame:
+    """Pearson r of each panel row's daily count and the reading ``lag_days`` days earlier, per area.
+
+    The earlier reading is the mean of that day's non-null panel readings, so
+    a day with several series rows counts once; a row whose earlier day has
+    no panel row or no reading is left out.  An equi-join on (area, day), so
+    no area is ever ordered in one task.
+    """
+    earlier = panel.groupBy("area_id", F.date_add("day", lag_days).alias("day")).agg(F.avg("reading").alias("reading_before"))
+    pairs = panel.select("area_id", "day", "event_count").join(earlier, ["area_id", "day"])
+    return TT.pearson(pairs, "reading_before", "event_count")
+
+
+def run_lag_pearson(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Does the weather act with a delay? Pearson r of the daily count and the previous day's reading, per area."""
+    return lag_pearson(materialised_panel(spark, base_dir))

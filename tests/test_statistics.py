@@ -248,3 +248,32 @@ def test_small_group_path_equals_distributed_path(spark):
             if a.statistic is not None:
                 assert a.statistic == pytest.approx(b.statistic, abs=1e-12)
                 assert a.p_value == pytest.approx(b.p_value, abs=1e-12)
+
+
+def test_lag_pearson_matches_brute_force(spark):
+    rnd = random.Random(17)
+    rows = []
+    for area in (1, 2):
+        for i in range(60):
+            if i % 11 == 5:
+                continue  # a day without incidents: the next day has no earlier reading
+            day = dt.date(2020, 2, 20) + dt.timedelta(days=i)
+            reading = None if i % 13 == 0 else float(rnd.randint(30, 80))
+            rows.append((area, day, rnd.randint(0, 9), "NO", reading))
+            if i % 7 == 0:  # a repeated series day gives a second panel row
+                rows.append((area, day, rows[-1][2], "YES", float(rnd.randint(30, 80))))
+    panel = spark.createDataFrame(rows, "area_id long, day date, event_count long, flag string, reading double")
+    got = {r.area_id: r for r in A.lag_pearson(panel).collect()}
+    for area in (1, 2):
+        by_day = {}
+        for a, d, _, _, v in rows:
+            if a == area and v is not None:
+                by_day.setdefault(d, []).append(v)
+        xs, ys = [], []
+        for a, d, c, _, _ in rows:
+            before = by_day.get(d - dt.timedelta(days=1))
+            if a == area and before:
+                xs.append(sum(before) / len(before))
+                ys.append(c)
+        assert got[area].n == len(xs)
+        assert got[area].statistic == pytest.approx(brute_pearson(xs, ys), abs=1e-9)
