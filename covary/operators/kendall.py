@@ -78,7 +78,8 @@ def _distributed_terms(pairs: DataFrame, keys: list[str], buckets: int) -> DataF
 
 
 def kendall_tau_b(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",),
-                  buckets: int = DEFAULT_BUCKETS, small_group_pairs: int = SMALL_GROUP_PAIRS) -> DataFrame:
+                  buckets: int = DEFAULT_BUCKETS, small_group_pairs: int = SMALL_GROUP_PAIRS,
+                  groups_are_small: bool | None = None) -> DataFrame:
     """Kendall's tau-b of x and y per group with a normal-approximation p-value.
 
     Rows where either value is NULL are dropped.  y may be any orderable type
@@ -88,7 +89,9 @@ def kendall_tau_b(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",
     When ``by`` names groups and none holds more than ``small_group_pairs``
     distinct (x, y) pairs, each group is summed in one task
     (:mod:`covary.operators.small_groups`); otherwise, and always for the
-    pooled test, the distributed path runs.
+    pooled test, the distributed path runs.  A caller that has already
+    bounded the groups (by at most ``small_group_pairs`` rows each) passes
+    ``groups_are_small`` to skip the check.
     """
     pooled = not by
     df, keys = _groups(df, by)
@@ -97,7 +100,9 @@ def kendall_tau_b(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",
         .groupBy(*keys, F.col(x).alias("_x"), F.col(y).alias("_y"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    if not pooled and largest_group(pairs, keys) <= small_group_pairs:
+    if groups_are_small is None:
+        groups_are_small = not pooled and largest_group(pairs, keys) <= small_group_pairs
+    if groups_are_small and not pooled:
         stats = kendall_terms(pairs, keys)
     else:
         stats = _distributed_terms(pairs, keys, buckets)

@@ -96,7 +96,7 @@ def average_rank(df: DataFrame, value: str, by: Sequence[str] = ("area_id",), ou
 
 
 def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",), buckets: int = DEFAULT_BUCKETS,
-             small_group_pairs: int = SMALL_GROUP_PAIRS) -> DataFrame:
+             small_group_pairs: int = SMALL_GROUP_PAIRS, groups_are_small: bool | None = None) -> DataFrame:
     """Spearman's rho of x and y per group, over rows where both are non-null.
 
     Identical (x, y) pairs are counted once with a weight, both columns are
@@ -106,7 +106,9 @@ def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",), bu
     When ``by`` names groups and none holds more than ``small_group_pairs``
     distinct (x, y) pairs, each group is ranked in one task
     (:mod:`covary.operators.small_groups`); otherwise, and always for the
-    pooled test, the distributed ranking runs.
+    pooled test, the distributed ranking runs.  A caller that has already
+    bounded the groups (by at most ``small_group_pairs`` rows each) passes
+    ``groups_are_small`` to skip the check.
     """
     pooled = not by
     df, keys = _groups(df, by)
@@ -115,7 +117,9 @@ def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",), bu
         .groupBy(*keys, F.col(x).alias("_x"), F.col(y).alias("_y"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    if not pooled and largest_group(pairs, keys) <= small_group_pairs:
+    if groups_are_small is None:
+        groups_are_small = not pooled and largest_group(pairs, keys) <= small_group_pairs
+    if groups_are_small and not pooled:
         m = spearman_moments(pairs, keys)
     else:
         rx = distinct_value_ranks(pairs, keys, "_x", "_c", buckets).select(*keys, "_x", F.col("rank").alias("_rx"))

@@ -18,6 +18,7 @@ from covary.operators import ranks as R
 from covary.operators import summaries as SM
 from covary.operators import tests as TT
 from covary.operators import trend as TR
+from covary.operators.small_groups import SMALL_GROUP_PAIRS, largest_group
 from covary.sources.html_tables import parse_pages
 from covary.sources.tables import load
 from covary.sources.weather_pages import ingest_monthly_pages
@@ -97,20 +98,32 @@ def point_biserial(panel: DataFrame) -> DataFrame:
     return TT.pearson(panel.withColumn("_flag01", encode_flag("flag")), "_flag01", "event_count")
 
 
-def kendall(panel: DataFrame) -> DataFrame:
-    return K.kendall_tau_b(panel, "event_count", "reading")
+def kendall(panel: DataFrame, small: bool | None = None) -> DataFrame:
+    return K.kendall_tau_b(panel, "event_count", "reading", groups_are_small=small)
 
 
-def kendall_flag(panel: DataFrame) -> DataFrame:
-    return K.kendall_tau_b(panel, "event_count", "flag")
+def kendall_flag(panel: DataFrame, small: bool | None = None) -> DataFrame:
+    return K.kendall_tau_b(panel, "event_count", "flag", groups_are_small=small)
 
 
-def spearman(panel: DataFrame) -> DataFrame:
-    return R.spearman(panel, "event_count", "reading")
+def spearman(panel: DataFrame, small: bool | None = None) -> DataFrame:
+    return R.spearman(panel, "event_count", "reading", groups_are_small=small)
 
 
-def spearman_flag(panel: DataFrame) -> DataFrame:
-    return R.spearman(panel, "flag", "event_count")
+def spearman_flag(panel: DataFrame, small: bool | None = None) -> DataFrame:
+    return R.spearman(panel, "flag", "event_count", groups_are_small=small)
+
+
+RANK_TESTS = {"kendall", "kendall_flag", "spearman", "spearman_flag"}
+
+
+def areas_are_small(panel: DataFrame) -> bool:
+    """Whether every area has few enough panel rows for the one-task rank path.
+
+    Rows bound the distinct pairs of any two columns, so one count settles
+    the choice for all rank tests of the battery.
+    """
+    return largest_group(panel, ["area_id"]) <= SMALL_GROUP_PAIRS
 
 
 TESTS = {
@@ -129,9 +142,11 @@ TESTS = {
 def analysis_report(panel: DataFrame) -> DataFrame:
     """All nine tests on one panel: one row per area and test."""
     parts = []
+    # rows bound pairs: small areas settle every rank test; otherwise each test checks its own pairs
+    small = True if areas_are_small(panel) else None
     for family, tests in FAMILIES:
         for test in tests:
-            res = TESTS[test](panel)
+            res = TESTS[test](panel, small) if test in RANK_TESTS else TESTS[test](panel)
             n = (F.col("n1") + F.col("n2")) if test in T_TESTS else F.col("n")
             parts.append(
                 res.select(

@@ -277,3 +277,12 @@ def test_lag_pearson_matches_brute_force(spark):
                 ys.append(c)
         assert got[area].n == len(xs)
         assert got[area].statistic == pytest.approx(brute_pearson(xs, ys), abs=1e-9)
+
+
+def test_battery_rows_equal_single_tests(panel):
+    report = {r.test: r for r in A.analysis_report(panel).collect()}
+    assert set(report) == set(A.TESTS)
+    for name, test in A.TESTS.items():
+        single = one(test(panel))
+        assert report[name].statistic == pytest.approx(single.statistic, abs=1e-12), name
+        assert report[name].p_value == pytest.approx(single.p_value, abs=1e-12), name
