@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covary.functions.distributions import normal_two_sided_p
-from covary.operators.ranks import DEFAULT_BUCKETS, rows_below, value_bounds
+from covary.operators.ranks import DEFAULT_BUCKETS, WINDOW_VALUES, most_distinct, rows_below, value_bounds
 from covary.operators.small_groups import SMALL_GROUP_PAIRS, kendall_terms, largest_group
 from covary.operators.tests import _drop_all, _groups
 
@@ -45,11 +45,17 @@ def _tie_terms(pairs: DataFrame, keys: list[str], col: str, tag: str) -> DataFra
     )
 
 
-def _distributed_terms(pairs: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    """n, S and the tie terms per group, with no partition growing with the rows."""
+def _distributed_terms(pairs: DataFrame, keys: list[str], buckets: int, window_values: int) -> DataFrame:
+    """n, S and the tie terms per group, with no partition growing with the rows.
+
+    Running sums over a column with at most ``window_values`` distinct
+    values per group (checked with one aggregate) skip the buckets.
+    """
+    most = most_distinct(pairs, keys, ["_x", "_y"])
     # zero-based dense rank of y: distinct y values below
     ydistinct = pairs.select(*keys, "_y").distinct().withColumn("_one", F.lit(1))
-    yrank = rows_below(ydistinct, keys, "_y", ["_one"], value_bounds(ydistinct, keys, "_y", buckets), keys)
+    ybounds = value_bounds(ydistinct, keys, "_y", buckets) if most["_y"] > window_values else None
+    yrank = rows_below(ydistinct, keys, "_y", ["_one"], ybounds, keys)
     nbits = yrank.groupBy(*keys).agg(F.max("_one_below").alias("_maxr")).select(
         *keys, F.greatest(F.lit(1), F.ceil(F.log2(F.col("_maxr") + 1))).cast("int").alias("_bits")
     )
@@ -67,8 +73,9 @@ def _distributed_terms(pairs: DataFrame, keys: list[str], buckets: int) -> DataF
     )
     cells = bits.groupBy(*keys, "_b", "_prefix", "_x").agg(F.sum("_c0").alias("_c0"), F.sum("_c1").alias("_c1"))
     xdistinct = pairs.select(*keys, "_x").distinct()
-    below = rows_below(cells, keys + ["_b", "_prefix"], "_x", ["_c0", "_c1"],
-                       value_bounds(xdistinct, keys, "_x", buckets), keys)
+    xbounds = value_bounds(xdistinct, keys, "_x", buckets) if most["_x"] > window_values else None
+    # a (group, bit, prefix) partition holds at most the group's distinct x values
+    below = rows_below(cells, keys + ["_b", "_prefix"], "_x", ["_c0", "_c1"], xbounds, keys)
     s = below.groupBy(*keys).agg(
         F.sum(F.col("_c1") * F.col("_c0_below") - F.col("_c0") * F.col("_c1_below")).cast("long").alias("s")
     )
@@ -79,7 +86,7 @@ def _distributed_terms(pairs: DataFrame, keys: list[str], buckets: int) -> DataF
 
 def kendall_tau_b(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",),
                   buckets: int = DEFAULT_BUCKETS, small_group_pairs: int = SMALL_GROUP_PAIRS,
-                  groups_are_small: bool | None = None) -> DataFrame:
+                  groups_are_small: bool | None = None, window_values: int = WINDOW_VALUES) -> DataFrame:
     """Kendall's tau-b of x and y per group with a normal-approximation p-value.
 
     Rows where either value is NULL are dropped.  y may be any orderable type
@@ -105,7 +112,7 @@ def kendall_tau_b(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",
     if groups_are_small and not pooled:
         stats = kendall_terms(pairs, keys)
     else:
-        stats = _distributed_terms(pairs, keys, buckets)
+        stats = _distributed_terms(pairs, keys, buckets, window_values)
     nd = F.col("n").cast("double")
     n0 = nd * (nd - 1) / 2
     m = nd * (nd - 1)

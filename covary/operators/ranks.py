@@ -25,6 +25,17 @@ from covary.operators.small_groups import SMALL_GROUP_PAIRS, largest_group, spea
 from covary.operators.tests import GROUP_ALL, _drop_all, _groups, correlation_from_moments
 
 DEFAULT_BUCKETS = 64
+# A group with at most this many distinct values is ranked with one running
+# sum per group: its window partition is bounded by the check, so the
+# buckets, which only keep partitions small, are not needed.
+WINDOW_VALUES = 1_000_000
+
+
+def most_distinct(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> dict[str, int]:
+    """The largest number of distinct values of each column within any group (one aggregate)."""
+    per_group = df.groupBy(*keys).agg(*[F.count_distinct(c).alias(c) for c in cols])
+    row = per_group.agg(*[F.max(c).alias(c) for c in cols]).first()
+    return {c: int(row[c] or 0) for c in cols}
 
 
 def value_bounds(distinct: DataFrame, keys: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -44,16 +55,23 @@ def rows_below(
     keys: Sequence[str],
     value: str,
     weights: Sequence[str],
-    bounds: DataFrame,
+    bounds: DataFrame | None,
     bound_keys: Sequence[str],
 ) -> DataFrame:
     """For each row of ``counts`` (distinct on keys + value), the sums of ``weights`` over strictly smaller values.
 
     Adds ``<weight>_below`` columns.  ``bounds`` (bound_keys..., _bounds)
     holds each group's bucket bounds, computed once so that every branch of a
-    plan sees the same buckets.
+    plan sees the same buckets.  ``None`` means the caller has checked that
+    no partition of ``keys`` holds more than :data:`WINDOW_VALUES` rows, and
+    one running sum per partition is taken.
     """
     keys = list(keys)
+    if bounds is None:
+        before = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        for w in weights:
+            counts = counts.withColumn(f"{w}_below", F.coalesce(F.sum(w).over(before), F.lit(0)))
+        return counts
     b = counts.join(bounds, list(bound_keys), "left").withColumn(
         "_bkt", F.size(F.filter(F.coalesce(F.col("_bounds"), F.array()), lambda t: t < F.col(value)))
     ).drop("_bounds")
@@ -72,31 +90,34 @@ def rows_below(
 
 
 def distinct_value_ranks(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None,
-                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                         buckets: int = DEFAULT_BUCKETS, bucketed: bool = True) -> DataFrame:
     """Average rank of every distinct value per group: (keys..., value, cnt, rank).
 
     ``rank = rows below + (ties + 1) / 2``, 1-based, ties sharing the mean of
     their positions.  ``weight`` names a count column when rows are already
-    pre-aggregated.
+    pre-aggregated.  ``bucketed=False`` is for groups checked to hold at most
+    :data:`WINDOW_VALUES` distinct values.
     """
     keys = list(keys)
     w = F.col(weight) if weight else F.lit(1)
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum(w).cast("long").alias("cnt"))
-    bounds = value_bounds(counts, keys, value, buckets)
+    bounds = value_bounds(counts, keys, value, buckets) if bucketed else None
     below = rows_below(counts, keys, value, ["cnt"], bounds, keys)
     return below.select(*keys, value, "cnt", (F.col("cnt_below") + (F.col("cnt") + 1) / 2.0).alias("rank"))
 
 
 def average_rank(df: DataFrame, value: str, by: Sequence[str] = ("area_id",), out: str = "rank",
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 buckets: int = DEFAULT_BUCKETS, window_values: int = WINDOW_VALUES) -> DataFrame:
     """``df`` with the average rank of ``value`` within its group (NULL values get NULL)."""
     df, keys = _groups(df, by)
-    ranks = distinct_value_ranks(df, keys, value, buckets=buckets).select(*keys, value, F.col("rank").alias(out))
+    bucketed = most_distinct(df, keys, [value])[value] > window_values
+    ranks = distinct_value_ranks(df, keys, value, buckets=buckets, bucketed=bucketed).select(*keys, value, F.col("rank").alias(out))
     return _drop_all(df.join(ranks, keys + [value], "left"))
 
 
 def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",), buckets: int = DEFAULT_BUCKETS,
-             small_group_pairs: int = SMALL_GROUP_PAIRS, groups_are_small: bool | None = None) -> DataFrame:
+             small_group_pairs: int = SMALL_GROUP_PAIRS, groups_are_small: bool | None = None,
+             window_values: int = WINDOW_VALUES) -> DataFrame:
     """Spearman's rho of x and y per group, over rows where both are non-null.
 
     Identical (x, y) pairs are counted once with a weight, both columns are
@@ -122,8 +143,11 @@ def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",), bu
     if groups_are_small and not pooled:
         m = spearman_moments(pairs, keys)
     else:
-        rx = distinct_value_ranks(pairs, keys, "_x", "_c", buckets).select(*keys, "_x", F.col("rank").alias("_rx"))
-        ry = distinct_value_ranks(pairs, keys, "_y", "_c", buckets).select(*keys, "_y", F.col("rank").alias("_ry"))
+        most = most_distinct(pairs, keys, ["_x", "_y"])
+        rx = distinct_value_ranks(pairs, keys, "_x", "_c", buckets, most["_x"] > window_values).select(
+            *keys, "_x", F.col("rank").alias("_rx"))
+        ry = distinct_value_ranks(pairs, keys, "_y", "_c", buckets, most["_y"] > window_values).select(
+            *keys, "_y", F.col("rank").alias("_ry"))
         n = pairs.groupBy(*keys).agg(F.sum("_c").alias("n"))
         ranked = pairs.join(rx, keys + ["_x"]).join(ry, keys + ["_y"]).join(n, keys)
         mid = (F.col("n") + 1) / 2.0
@@ -188,6 +212,8 @@ def approx_spearman(df: DataFrame, x: str, y: str, resolution: int = 2000) -> Da
 
 __all__ = [
     "GROUP_ALL",
+    "WINDOW_VALUES",
+    "most_distinct",
     "approx_spearman",
     "average_rank",
     "distinct_value_ranks",

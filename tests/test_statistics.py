@@ -126,9 +126,12 @@ def brute_pearson(x, y):
     return sxy / (sxx * syy) ** 0.5
 
 
-@pytest.mark.parametrize("seed,small_group_pairs", [(1, 0), (2, 0), (1, 4096), (2, 4096)])
-def test_rank_statistics_match_brute_force(spark, seed, small_group_pairs):
-    """Both paths: 0 forces the distributed one, 4096 sums each group in one task."""
+@pytest.mark.parametrize("seed,small_group_pairs,window_values", [
+    (1, 0, 0), (2, 0, 0), (1, 0, 10**6), (2, 0, 10**6), (1, 4096, 0), (2, 4096, 0),
+])
+def test_rank_statistics_match_brute_force(spark, seed, small_group_pairs, window_values):
+    """Every path: small_group_pairs 0 forces the distributed one (4096 sums each group in one
+    task), and on it window_values 0 forces the bucketed running sums."""
     rnd = random.Random(seed)
     rows = []
     for g in (1, 2, 3):
@@ -137,8 +140,14 @@ def test_rank_statistics_match_brute_force(spark, seed, small_group_pairs):
             rows.append((g, rnd.randint(0, 8), float(rnd.choice([1, 2, 2, 3, 5, 8, 8, 8, 13]))))
     df = spark.createDataFrame(rows, "area_id long, x long, y double")
     # few buckets so that values spread over several of them
-    k = {r.area_id: r for r in K.kendall_tau_b(df, "x", "y", buckets=4, small_group_pairs=small_group_pairs).collect()}
-    sp = {r.area_id: r for r in R.spearman(df, "x", "y", buckets=4, small_group_pairs=small_group_pairs).collect()}
+    opts = dict(buckets=4, small_group_pairs=small_group_pairs, window_values=window_values)
+    k = {r.area_id: r for r in K.kendall_tau_b(df, "x", "y", **opts).collect()}
+    sp = {r.area_id: r for r in R.spearman(df, "x", "y", **opts).collect()}
+    ranks = {(r.area_id, r.x, r.y, r.rank) for r in R.average_rank(df, "y", buckets=4, window_values=window_values).collect()}
+    for g in (1, 2, 3):
+        ys = [r[2] for r in rows if r[0] == g]
+        want = dict(zip(ys, brute_avg_ranks(ys)))
+        assert {(a, y, rk) for a, _, y, rk in ranks if a == g} == {(g, y, want[y]) for y in ys}
     for g in (1, 2, 3):
         xs = [r[1] for r in rows if r[0] == g]
         ys = [r[2] for r in rows if r[0] == g]
@@ -151,7 +160,7 @@ def test_rank_statistics_match_brute_force(spark, seed, small_group_pairs):
         assert k[g].n == n
         rho = brute_pearson(brute_avg_ranks(xs), brute_avg_ranks(ys))
         assert sp[g].statistic == pytest.approx(rho, abs=1e-12)
-    pooled = one(K.kendall_tau_b(df, "x", "y", by=(), buckets=3))
+    pooled = one(K.kendall_tau_b(df, "x", "y", by=(), buckets=3, window_values=window_values))
     xs = [r[1] for r in rows]
     ys = [r[2] for r in rows]
     n = len(xs)
@@ -239,9 +248,9 @@ def test_small_group_path_equals_distributed_path(spark):
     rows = [(1, rnd.randint(0, 9), rnd.choice(["NO", "YES", "yes", " NO", None])) for _ in range(200)]
     rows += [(2, 4, "YES")] * 5 + [(3, 1, "NO"), (3, 2, "YES")] + [(4, None, "NO")]
     df = spark.createDataFrame(rows, "area_id long, x long, y string")
-    for fn in (K.kendall_tau_b, R.spearman):
+    for fn, window_values in ((K.kendall_tau_b, 0), (K.kendall_tau_b, 10**6), (R.spearman, 0), (R.spearman, 10**6)):
         small = sorted(fn(df, "x", "y", small_group_pairs=4096).collect())
-        spread = sorted(fn(df, "x", "y", buckets=3, small_group_pairs=0).collect())
+        spread = sorted(fn(df, "x", "y", buckets=3, small_group_pairs=0, window_values=window_values).collect())
         assert [(r.area_id, r.n) for r in small] == [(r.area_id, r.n) for r in spread] == [(1, sum(1 for r in rows if r[0] == 1 and r[2] is not None)), (2, 5), (3, 2)]
         for a, b in zip(small, spread):
             assert (a.statistic is None) == (b.statistic is None)
