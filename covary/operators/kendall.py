@@ -13,7 +13,8 @@ is the number of distinct values of y:
 
 Every pair is counted exactly once, at the highest bit where its ranks
 differ; pairs tied in x or y count as neither.  The running sums use the
-bucketed scheme of :mod:`covary.operators.ranks`, so no partition grows with
+bucketed scheme of :mod:`covary.operators.ranks` (one plain running sum when
+a group is checked to hold few distinct values), so no partition grows with
 the number of rows.  Groups that are provably small skip all this and are
 summed one group per task.
 """

@@ -10,7 +10,9 @@ are built from bounded pieces instead:
 3. the totals of earlier buckets, a table of at most ``buckets`` rows per
    group, are added back.
 
-The result is exact; the quantiles only balance the buckets.
+The result is exact; the quantiles only balance the buckets.  A group checked
+(one aggregate) to hold at most ``WINDOW_VALUES`` distinct values skips steps
+2 and 3: its partition is already bounded, so one running sum per group does.
 """
 
 from __future__ import annotations
