@@ -371,6 +371,15 @@ def run_category_spearman(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.spearman(panel, "event_count", "reading", by=("area_id", "category"))
 
 
+def run_category_rain_welch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Does rain shift some kinds of incident and not others? Welch t-test of the daily count on
+    YES days against NO days per area and incident category (trimmed, lower-cased)."""
+    panel = category_panel(spark, base_dir)
+    yes = F.when(F.col("flag") == "YES", F.col("event_count"))
+    no = F.when(F.col("flag") == "NO", F.col("event_count"))
+    return TT.welch_ttest(panel, yes, no, by=("area_id", "category"))
+
+
 def kendall_by_year(panel: DataFrame) -> DataFrame:
     """Kendall tau-b of daily count and reading per area and calendar year of the day."""
     with_year = panel.withColumn("year", F.year("day"))

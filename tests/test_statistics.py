@@ -295,3 +295,30 @@ def test_battery_rows_equal_single_tests(panel):
         single = one(test(panel))
         assert report[name].statistic == pytest.approx(single.statistic, abs=1e-12), name
         assert report[name].p_value == pytest.approx(single.p_value, abs=1e-12), name
+
+
+def test_category_rain_welch_matches_numpy(spark, data_dir):
+    import os
+
+    import numpy as np
+
+    base = os.path.join(data_dir, "sf0.001")
+    panel = A.category_panel(spark, base).collect()
+    got = {(r.area_id, r.category): r for r in A.run_category_rain_welch(spark, base).collect()}
+    assert set(got) == {(r.area_id, r.category) for r in panel}
+    checked = 0
+    for key, res in got.items():
+        yes = np.array([r.event_count for r in panel if (r.area_id, r.category) == key and r.flag == "YES"], float)
+        no = np.array([r.event_count for r in panel if (r.area_id, r.category) == key and r.flag == "NO"], float)
+        assert (res.n1, res.n2) == (len(yes), len(no))
+        if len(yes) < 2 or len(no) < 2:
+            assert res.statistic is None
+            continue
+        a, b = yes.var(ddof=1) / len(yes), no.var(ddof=1) / len(no)
+        if a + b == 0:
+            assert res.statistic is None
+            continue
+        assert res.statistic == pytest.approx((yes.mean() - no.mean()) / np.sqrt(a + b), abs=1e-9)
+        assert res.dof == pytest.approx((a + b) ** 2 / (a * a / (len(yes) - 1) + b * b / (len(no) - 1)), abs=1e-9)
+        checked += 1
+    assert checked > 0
