@@ -104,3 +104,27 @@ def test_trend_band_width_matches_standard_error(spark, data_dir):
         se = s * ((1 / n + (g.x - x.mean()) ** 2 / sxx) ** 0.5)
         half = (g.upper - g.lower) / 2
         assert ((half - 1.96 * se).abs() <= 0.3 * 1.96 * se).all(), (area, year)
+
+
+def test_rank_test_paths_agree_on_odd_panel(spark, data_dir):
+    """One task per group, bucketed and unbucketed running sums give the same statistics."""
+    from covary.operators import kendall as K
+
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd folder")
+    panel = A.materialised_panel(spark, odd)
+    for fn, x, y in ((K.kendall_tau_b, "event_count", "reading"), (K.kendall_tau_b, "event_count", "flag"),
+                     (R.spearman, "event_count", "reading"), (R.spearman, "flag", "event_count")):
+        runs = [
+            sorted(fn(panel, x, y, small_group_pairs=4096).collect()),
+            sorted(fn(panel, x, y, small_group_pairs=0, buckets=8, window_values=0).collect()),
+            sorted(fn(panel, x, y, small_group_pairs=0).collect()),
+        ]
+        for other in runs[1:]:
+            assert [(r.area_id, r.n) for r in other] == [(r.area_id, r.n) for r in runs[0]]
+            for a, b in zip(runs[0], other):
+                assert (a.statistic is None) == (b.statistic is None)
+                if a.statistic is not None:
+                    assert a.statistic == pytest.approx(b.statistic, abs=1e-12)
+                    assert a.p_value == pytest.approx(b.p_value, abs=1e-12)
