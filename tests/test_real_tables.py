@@ -128,3 +128,12 @@ def test_rank_test_paths_agree_on_odd_panel(spark, data_dir):
                 if a.statistic is not None:
                     assert a.statistic == pytest.approx(b.statistic, abs=1e-12)
                     assert a.p_value == pytest.approx(b.p_value, abs=1e-12)
+
+
+def test_feed_walk_equals_pointer_jumping(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.1")
+    parsed = FD.parse_bodies(FD.chosen_attempts(load(spark, base, "feed_pages")))
+    nodes = FD.scan_nodes(parsed)
+    walked = sorted(tuple(r) for r in FD.scan_path(nodes).collect())
+    jumped = sorted(tuple(r) for r in FD.scan_path(nodes, small_scan_pages=0).collect())
+    assert walked == jumped and len(walked) > 0
