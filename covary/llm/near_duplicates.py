@@ -1,11 +1,11 @@
 """Near-duplicate documents by odd sketches of MinHash samples.
 
-1. Every text becomes its set of distinct word shingles.  200 MinHash samples of the set give 40
-   band keys (5 samples each) and an odd sketch: 512 parity bits, each sample flipping one bit.
+1. Every text becomes its set of distinct word shingles.  192 MinHash samples of the set give an odd
+   sketch (512 parity bits, each sample flipping one) and, in part, 24 band keys of 4 samples each.
 2. Texts with equal sets are one text from here on.
-3. Texts that share a band key are candidates.  Each is first compared with the least document of
-   its bucket only; the population count of the XOR of two odd sketches estimates their similarity
-   and drops the clearly different ones, then the full sets decide.
+3. Texts that share a band key are candidates.  Each is first compared only with the least and the
+   greatest document of all its buckets; the population count of the XOR of two odd sketches estimates
+   their similarity and drops the clearly different ones, then the full sets decide.
 4. Buckets that still hold several groups compare the members of different groups with each other,
    in blocks, so that no link between different texts is lost while a large group of copies, joined
    in step 3, never turns into all of its pairs.
@@ -20,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covary.llm import bloom
 from covary.llm import flat_text as T
 from covary.llm.storage import groups_of, stored
 
 WIDTH = 5
 PERCENT = 75
-BANDS, ROWS = 40, 5
-SAMPLES = BANDS * ROWS
+#: A pair at the limit shares one of the bands in all but one of 9,000 cases, a closer one more surely.
+BANDS, ROWS = 24, 4
+SAMPLES = 192
 BITS = 512
 #: Sketches that estimate less than this are not compared further: over four standard errors below the limit.
 LEAST_ESTIMATE = PERCENT / 100 - 0.19
@@ -83,7 +85,7 @@ def _sketch(batches):
                     np.array([own.sum(dtype=np.uint64), T.mix(own).sum(dtype=np.uint64), len(own)]).tobytes()
                     if len(own) else None
                 )
-            bands = T.mix((samples.reshape(-1, BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=2))
+            bands = T.mix((samples[:, : BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=2))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(first, last - first), pa.array(counts),
                  pa.array(keys, pa.binary()), _lists(odd_sketches(samples)), _lists(bands.view(np.int64))],
@@ -91,15 +93,23 @@ def _sketch(batches):
             )
 
 
-def _sets(batches):
-    for batch in batches:
-        for first, last, data, offsets in T.pieces(batch.column("text")):
-            hashes, bounds = T.shingles(data, offsets, T.SPACED, WIDTH)
-            own = [T.distinct(hashes[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(first, last - first), pa.array(own, pa.list_(pa.int64()))],
-                ["doc_id", "shingles"],
-            )
+def _shingle_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Full shingle sets of the documents in ``ids``.  A Bloom filter spares the other texts the way through the shuffle."""
+    words = bloom.build(ids.select(F.xxhash64("doc_id")))
+
+    def read(batches):
+        for batch in batches:
+            batch = batch.filter(pa.array(bloom.may_hold(words, batch.column("key").to_numpy())))
+            for first, last, data, offsets in T.pieces(batch.column("text")):
+                hashes, bounds = T.shingles(data, offsets, T.SPACED, WIDTH)
+                own = [T.distinct(hashes[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, last - first), pa.array(own, pa.list_(pa.int64()))],
+                    ["doc_id", "shingles"],
+                )
+
+    keyed = texts.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+    return keyed.mapInArrow(read, "doc_id long, shingles array<long>").join(ids, "doc_id", "left_semi")
 
 
 def _alike(x: str, y: str) -> Column:
@@ -172,12 +182,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
     texts = placed.where("bands is not null").dropDuplicates(["doc_id", "sketch"])
     bands = texts.select("doc_id", F.explode("bands").alias("band"))
-    leaders = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    tried = stored(
-        bands.join(leaders, "band").where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct(), "pairs"
+    ends = bands.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    near = stored(
+        bands.join(ends.hint("merge"), "band").groupBy("doc_id").agg(F.min("least").alias("least"), F.max("most").alias("most")), "near"
     )
-    involved = tried.select(F.col("a").alias("doc_id")).unionByName(tried.select(F.col("b").alias("doc_id"))).distinct()
-    sets = stored(narrow.join(involved, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
+    involved = near.select("doc_id")
+    tried = near.select(F.col("least").alias("a"), F.col("doc_id").alias("b")).unionByName(
+        near.select(F.col("doc_id").alias("a"), F.col("most").alias("b"))
+    ).where("a < b").distinct()
+    sets = stored(_shingle_sets(narrow, involved), "sets")
 
     likely = (
         tried.join(texts.alias("x"), F.col("a") == F.col("x.doc_id"))
@@ -186,7 +199,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
     links = stored(_confirmed(likely, sets), "links")
     groups = groups_of(links)
-    open_bands = bands.join(involved, "doc_id", "left_semi")
+    open_bands = texts.join(involved, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
     more = stored(_confirmed(_across_groups(open_bands, texts, groups), sets), "links")
     if not more.isEmpty():
         groups = groups_of(links.unionByName(more))

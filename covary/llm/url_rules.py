@@ -9,11 +9,11 @@ longest rule left decides.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covary.llm import bloom
+
 #: Allowed and blocked sites of the page crawl.
 SITE_RULES = [
     ("org", "/", "allow"),
@@ -24,10 +24,6 @@ SITE_RULES = [
 ]
 #: Verdict for an address that no rule fits.
 UNLISTED = "allow"
-#: Blocks of the filter: one for each listed address up to this bound (2 MB). A fuller filter lets more through to the join.
-MOST_BLOCKS = 1 << 18
-BITS_SET = 4
-
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -41,30 +37,6 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _block(key: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
-
-
-def _bits(key: Column) -> Column:
-    """The bits of a key in its block."""
-    spread = F.xxhash64(key, F.lit("bits"))
-    one = F.lit(1).cast("long")
-    return reduce(
-        Column.bitwiseOR,
-        [F.call_function("shiftleft", one, F.shiftrightunsigned(spread, 6 * k).bitwiseAND(63).cast("int")) for k in range(BITS_SET)],
-    )
-
-
-def bloom_filter(keys: DataFrame) -> list[int]:
-    """Blocked Bloom filter of the column ``key``; its size is bounded by ``MOST_BLOCKS``."""
-    blocks = max(1, min(keys.count(), MOST_BLOCKS))
-    filled = keys.groupBy(_block(F.col("key"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("key"))).alias("bits"))
-    words = [0] * blocks
-    for row in filled.toLocalIterator():
-        words[row.block] = row.bits
-    return words
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) -> DataFrame:
     """One row per row of ``pages`` (page_id, url): page_id, host, path, rule, verdict.
 
@@ -77,7 +49,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) ->
         F.concat("host", "path").alias("key"), F.length("host").alias("host_length"), "host", "path",
         F.col("verdict").alias("rule_verdict"),
     )
-    words = bloom_filter(listed.select("key").distinct())
+    words = bloom.build(listed.select(F.xxhash64("key")).distinct())
     shapes = listed.select(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length")).distinct().collect()
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     keys = [
@@ -92,9 +64,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) ->
     full = F.split(F.lit(",".join(map(str, words))), ",").cast("array<long>")  # folded to one literal when planned
 
     def may_be_listed(candidate: Column) -> Column:
-        key = F.concat(candidate["host"], candidate["path"])
-        bits = _bits(key)
-        return candidate.isNotNull() & (F.get(full, _block(key, len(words))).bitwiseAND(bits) == bits)
+        key_hash = F.xxhash64(F.concat(candidate["host"], candidate["path"]))
+        bits = bloom.bits_of(key_hash)
+        return candidate.isNotNull() & (F.get(full, bloom.block_of(key_hash, len(words))).bitwiseAND(bits) == bits)
 
     possible = F.filter(F.array_distinct(F.array(*keys)), may_be_listed) if keys else F.array()
     if keys:
