@@ -121,15 +121,23 @@ def _alike(x: str, y: str) -> Column:
     return (100 * F.least(a, b) >= PERCENT * F.greatest(a, b)) & (differing <= most_differing_bits(LEAST_ESTIMATE))
 
 
+def _linked(x: str, y: str) -> Column:
+    """Whether two full shingle sets reach the limit."""
+    common = F.size(F.array_intersect(x, y))
+    return (100 + PERCENT) * common >= PERCENT * (F.size(x) + F.size(y))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the limit."""
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * common >= PERCENT * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+    return both.where(_linked("set_a", "set_b")).select("a", "b")
 
 
-def _across_groups(bands: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Candidate pairs of different groups in buckets of three or more texts, compared block by block."""
+def _across_groups(bands: DataFrame, texts: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links between different groups in buckets of three or more texts, compared block by block.
+
+    The join condition compares sketches and then full sets, so that only links leave the join.
+    """
     placed = bands.join(groups, bands.doc_id == groups.node, "left").select(
         "band", "doc_id", F.coalesce("group", "doc_id").alias("group")
     )
@@ -140,6 +148,7 @@ def _across_groups(bands: DataFrame, texts: DataFrame, groups: DataFrame) -> Dat
     members = (
         placed.join(mixed.select("band", blocks.alias("blocks")), "band")
         .join(texts.select("doc_id", "n_shingles", "sketch"), "doc_id")
+        .join(sets, "doc_id")
         .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     )
     left = members.withColumn("other", F.explode(F.expr("sequence(own, blocks - 1)")))
@@ -151,7 +160,7 @@ def _across_groups(bands: DataFrame, texts: DataFrame, groups: DataFrame) -> Dat
             right.alias("y"),
             (F.col("x.band") == F.col("y.band")) & (F.col("x.own") == F.col("y.own"))
             & (F.col("x.other") == F.col("y.other")) & same_block
-            & (F.col("x.group") != F.col("y.group")) & _alike("x", "y"),
+            & (F.col("x.group") != F.col("y.group")) & _alike("x", "y") & _linked("x.shingles", "y.shingles"),
         )
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         .distinct()
@@ -200,7 +209,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     links = stored(_confirmed(likely, sets), "links")
     groups = groups_of(links)
     open_bands = texts.join(involved, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
-    more = stored(_confirmed(_across_groups(open_bands, texts, groups), sets), "links")
+    more = stored(_across_groups(open_bands, texts, sets, groups), "links")
     if not more.isEmpty():
         groups = groups_of(links.unionByName(more))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "text_id"))
