@@ -140,7 +140,7 @@ def label_words(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np
     marked = np.zeros(features.shape[1], bool)
     groups = toxic.sum(), (~toxic).sum()
     for row in features:
-        pairs = np.unique(row * len(toxic) + text)
+        pairs = np.unique(row.astype(np.int64) * len(toxic) + text)
         bucket, of = pairs // len(toxic), pairs % len(toxic)
         bad = np.bincount(bucket[toxic[of]], minlength=1 << BUCKET_BITS)
         good = np.bincount(bucket[~toxic[of]], minlength=1 << BUCKET_BITS)
@@ -188,36 +188,55 @@ def fit_field(features: np.ndarray, labels: np.ndarray, first: np.ndarray) -> tu
     return weights, np.exp(w[-4:]).reshape(2, 2)
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel | None:
-    """Model of ``labels.toxic``, from whole texts of about ``most`` documents with each label; None if one label is missing.
-
-    A document that is labelled more than once counts as toxic if any label says so.
-    """
-    rows = labels.where(may_learn(F.col("doc_id")) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen, share = bounded_sample(rows, "toxic", most)
-    texts = documents.where(may_learn(F.col("doc_id")) & F.col("text").isNotNull()).select("doc_id", F.col("text").cast("string").alias("text"))
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct().toArrow()
-    toxic = np.array(sample.column("toxic").to_pylist(), bool)
+def _fit(batches, share: dict[int, float]):
+    """One row with the model of a sample (text, toxic) that a single task can hold; none if a label is missing."""
+    sample = list(batches)
+    toxic = np.array([x for batch in sample for x in batch.column("toxic").to_pylist()], bool)
     if toxic.all() or not toxic.any():
-        return None
+        return
     features, first = [], [np.zeros(1, np.int64)]
-    for _, _, data, offsets in T.pieces(sample.column("text").combine_chunks()):
-        starts, ends = T.word_spans(data, offsets, T.LETTERS)
-        features.append(word_features(data, starts, ends).astype(np.int32))
-        first.append(np.searchsorted(starts, offsets[1:]) + first[-1][-1])
+    for batch in sample:
+        for _, _, data, offsets in T.pieces(batch.column("text")):
+            starts, ends = T.word_spans(data, offsets, T.LETTERS)
+            features.append(word_features(data, starts, ends).astype(np.int32))
+            first.append(np.searchsorted(starts, offsets[1:]) + first[-1][-1])
     features, first = np.concatenate(features, axis=1), np.concatenate(first)
     text = np.repeat(np.arange(len(toxic)), np.diff(first))
     marked = label_words(features, text, toxic)
 
     near = np.convolve(marked, np.ones(2 * CONTEXT + 1), "same") > 0.5
     spread = np.arange(len(marked)) // (2 * CONTEXT) % 12 == 0  # ordinary stretches of all texts
-    used = np.flatnonzero(near | spread)
+    used = np.flatnonzero((near | spread)[: len(marked)])
+    if not len(used):
+        return
     cut = np.flatnonzero(np.concatenate([[True], (np.diff(used) > 1) | (np.diff(text[used]) > 0)]))
     weights, moves = fit_field(features[:, used], marked[used].astype(np.int64), np.concatenate([cut, [len(used)]]))
 
     odds = np.exp(np.clip(sum(weights[row] for row in features), -30, 30))
     x = document_features(marginals(odds, first, moves)[0], first)
-    return ToxicityModel(weights.astype(np.float32), moves, fit_logistic(x, toxic, np.where(toxic, 1 / share[1], 1 / share[0])))
+    document = fit_logistic(x, toxic, np.where(toxic, 1 / share[1], 1 / share[0]))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([weights.astype(np.float32).tobytes()]), pa.array([moves.ravel().tolist()]), pa.array([document.tolist()])],
+        ["weights", "moves", "document"],
+    )
+
+
+def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel | None:
+    """Model of ``labels.toxic``, from whole texts of about ``most`` documents with each label; None if one label is missing.
+
+    A document that is labelled more than once counts as toxic if any label says so.
+    """
+    rows = labels.where(may_learn(F.col("doc_id")) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    chosen, share = bounded_sample(rows, "toxic", most)
+    texts = documents.where(may_learn(F.col("doc_id")) & F.col("text").isNotNull()).select("doc_id", F.col("text").cast("string").alias("text"))
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct()
+    fitted = sample.repartition(1).sortWithinPartitions("text").mapInArrow(
+        lambda batches: _fit(batches, share), "weights binary, moves array<double>, document array<double>"
+    ).collect()
+    if not fitted:
+        return None
+    row = fitted[0]
+    return ToxicityModel(np.frombuffer(row.weights, np.float32), np.array(row.moves).reshape(2, 2), np.array(row.document))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
