@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from covary.functions.distributions import normal_two_sided_p
 from covary.operators.ranks import DEFAULT_BUCKETS, WINDOW_VALUES, most_distinct, rows_below, value_bounds
 from covary.operators.small_groups import SMALL_GROUP_PAIRS, kendall_terms, largest_group
-from covary.operators.tests import _drop_all, _groups
+from covary.operators.tests import _drop_all, _every_group, _groups
 
 
 def _tie_terms(pairs: DataFrame, keys: list[str], col: str, tag: str) -> DataFrame:
@@ -132,4 +132,4 @@ def kendall_tau_b(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",
         F.lit(None).cast("double").alias("dof"),
         F.when(ok & (var > 0), sval / F.sqrt(var)).alias("_z"),
     )
-    return _drop_all(out.withColumn("p_value", normal_two_sided_p(F.col("_z"))).drop("_z"))
+    return _drop_all(_every_group(df, keys, out.withColumn("p_value", normal_two_sided_p(F.col("_z"))).drop("_z")))

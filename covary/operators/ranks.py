@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from covary.operators.small_groups import SMALL_GROUP_PAIRS, largest_group, spearman_moments
-from covary.operators.tests import GROUP_ALL, _drop_all, _groups, correlation_from_moments
+from covary.operators.tests import GROUP_ALL, _drop_all, _every_group, _groups, correlation_from_moments
 
 DEFAULT_BUCKETS = 64
 # A group with at most this many distinct values is ranked with one running
@@ -161,7 +161,7 @@ def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",), bu
             F.sum(c * dy * dy).alias("syy"),
         )
     r, dof, p = correlation_from_moments(F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy"))
-    return _drop_all(m.select(*keys, "n", r.alias("statistic"), dof.alias("dof"), p.alias("p_value")))
+    return _drop_all(_every_group(df, keys, m.select(*keys, "n", r.alias("statistic"), dof.alias("dof"), p.alias("p_value"))))
 
 
 def approx_spearman(df: DataFrame, x: str, y: str, resolution: int = 2000) -> DataFrame:

@@ -30,6 +30,17 @@ def _drop_all(df: DataFrame) -> DataFrame:
     return df.drop(GROUP_ALL) if GROUP_ALL in df.columns else df
 
 
+def _every_group(df: DataFrame, keys: list[str], tested: DataFrame) -> DataFrame:
+    """``tested`` with a row of n = 0 for every group of ``df`` without a complete pair; a pooled test always has its row."""
+    if GROUP_ALL in keys:
+        groups = df.agg(F.coalesce(F.max(GROUP_ALL), F.lit(0)).cast(df.schema[GROUP_ALL].dataType).alias(GROUP_ALL))
+    else:
+        groups = df.select(*keys).distinct()
+    renamed = tested.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return groups.join(renamed, same, "left").drop(*[f"_of_{k}" for k in keys]).withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
+
+
 def _sample_moments(value: Column, tag: str) -> list[Column]:
     return [
         F.count(value).alias(f"n{tag}"),

@@ -14,13 +14,13 @@ CURRENT_COLUMNS = [
 
 
 def latest_version(df: DataFrame, key: Sequence[str], version: str, columns: Sequence[str]) -> DataFrame:
-    """One row per key: the row with the greatest ``version`` (ties: any).
+    """One row per key: the row with the greatest ``version`` (ties: any; NULL is least).
 
     A ``max_by`` aggregate, combined map-side, so a key with many versions
     never gathers its rows in one place.
     """
     others = [c for c in columns if c not in key]
-    best = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version))
+    best = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(version))
     return df.groupBy(*key).agg(best.alias("_v")).select(*key, *[F.col("_v")[c].alias(c) for c in others]).select(*columns)
 
 

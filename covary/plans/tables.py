@@ -17,7 +17,7 @@ from covary.operators import summaries as SM
 from covary.operators import versions as V
 from covary.operators.splits import filter_date_range
 from covary.sources import station as ST
-from covary.sources.tables import load
+from covary.sources.tables import load, table_path
 
 PAGE_OFFSET = 20
 PAGE_LIMIT = 10
@@ -105,7 +105,7 @@ def run_event_count_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     names = ["incident_reports", "feed_pages", "station_daily", "weather_pages", "export_files"]
-    return SM.table_shape({n: load(spark, base_dir, n) for n in names})
+    return SM.table_shape({n: spark.read.parquet(table_path(base_dir, n)) for n in names})
 
 
 def run_station_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,15 +24,19 @@ from covary.sources.tables import table_path
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet table of a folder read as a stream of its files."""
-    file_name = table_path(base_dir, name).rsplit("/", 1)[1]
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_name)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(base_dir)
-    )
+def table_stream(spark: SparkSession, base_dir: str, name: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet table, one file or a folder of part files, read as a stream of its files.
+
+    ``files_per_batch`` limits a micro-batch; by default it takes all files that are new.
+    """
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(base_dir)
 
 
 def _use_rocksdb(spark: SparkSession) -> None:

@@ -92,3 +92,11 @@ def test_json_round_trip(spark, tmp_path):
     assert '"ts":"2020-01-01T23:59:59.9995"' in text and '"ts":"2020-01-02T00:00:00"' in text and '"d":null' in text
     back = sorted(tuple(r) for r in SK.read_json(spark, str(tmp_path / "json"), schema).collect())
     assert back == sorted(rows)
+
+
+def test_long_csv_field_and_nested_json_numbers():
+    """Made-up files: a field beyond the reader's usual limit, numbers and accents inside a nested value."""
+    records, _ = FL.parse_content("csv", "a,b\n" + "x" * 200_000 + ",1\n")
+    assert records == [[("a", "x" * 200_000), ("b", "1")]]
+    records, _ = FL.parse_content("json", '[{"c": [1.50, 2, "é"], "d": 3.10}]')
+    assert records == [[("c", '[1.50,2,"é"]'), ("d", "3.10")]]

@@ -251,7 +251,7 @@ def test_small_group_path_equals_distributed_path(spark):
     for fn, window_values in ((K.kendall_tau_b, 0), (K.kendall_tau_b, 10**6), (R.spearman, 0), (R.spearman, 10**6)):
         small = sorted(fn(df, "x", "y", small_group_pairs=4096).collect())
         spread = sorted(fn(df, "x", "y", buckets=3, small_group_pairs=0, window_values=window_values).collect())
-        assert [(r.area_id, r.n) for r in small] == [(r.area_id, r.n) for r in spread] == [(1, sum(1 for r in rows if r[0] == 1 and r[2] is not None)), (2, 5), (3, 2)]
+        assert [(r.area_id, r.n) for r in small] == [(r.area_id, r.n) for r in spread] == [(1, sum(1 for r in rows if r[0] == 1 and r[2] is not None)), (2, 5), (3, 2), (4, 0)]
         for a, b in zip(small, spread):
             assert (a.statistic is None) == (b.statistic is None)
             if a.statistic is not None:
@@ -322,3 +322,13 @@ def test_category_rain_welch_matches_numpy(spark, data_dir):
         assert res.dof == pytest.approx((a + b) ** 2 / (a * a / (len(yes) - 1) + b * b / (len(no) - 1)), abs=1e-9)
         checked += 1
     assert checked > 0
+
+
+def test_rank_tests_keep_groups_without_a_pair(spark):
+    df = spark.createDataFrame([(1, 1, None), (None, 2, None)], "area_id long, x long, y double")
+    for test in (K.kendall_tau_b, R.spearman):
+        found = {r.area_id: (r.n, r.statistic, r.p_value) for r in test(df, "x", "y").collect()}
+        assert found == {1: (0, None, None), None: (0, None, None)}
+        for rows in (df, df.limit(0)):
+            pooled = test(rows, "x", "y", by=()).collect()
+            assert [(r.n, r.statistic) for r in pooled] == [(0, None)]

@@ -64,3 +64,13 @@ def test_older_version_in_a_later_batch_never_wins(spark):
     write(spark.createDataFrame(older, cols), 1)  # a replayed batch replaces its own folder
     got = {r.row_id: r.resolution for r in INC.read_current_incidents(spark, table).collect()}
     assert got == {1: "Closed", 2: "Open", 3: "Open"}
+
+
+def test_stream_of_part_files_over_a_restart(spark, data_dir):
+    """A table of several part files is read whole, and a restart takes in files that came later."""
+    incidents = load(spark, os.path.join(data_dir, "sf0.001"), "incident_reports")
+    base, root = tempfile.mkdtemp(prefix="parts-"), tempfile.mkdtemp(prefix="streams-")
+    for mode in ("overwrite", "append"):
+        incidents.repartition(3).write.mode(mode).parquet(f"{base}/incident_reports.parquet")
+        whole = load(spark, base, "incident_reports")
+        assert rows(INC.stream_daily_counts(spark, base, root)) == rows(P.daily_counts(whole))
