@@ -4,7 +4,7 @@
    sketch (512 parity bits, each sample flipping one) and, in part, 24 band keys of 4 samples each.
 2. Texts with equal sets are one text from here on.
 3. Texts that share a band key are candidates.  Each is first compared only with the least and the
-   greatest document of all its buckets; the population count of the XOR of two odd sketches estimates
+   greatest document of all its buckets and with its partner in buckets of two; the population count of the XOR of two odd sketches estimates
    their similarity and drops the clearly different ones, then the full sets decide.
 4. Buckets that still hold several groups compare the members of different groups with each other,
    in blocks, so that no link between different texts is lost while a large group of copies, joined
@@ -191,13 +191,18 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
     texts = placed.where("bands is not null").dropDuplicates(["doc_id", "sketch"])
     bands = texts.select("doc_id", F.explode("bands").alias("band"))
-    ends = bands.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    ends = bands.groupBy("band").agg(
+        F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("size")
+    ).where("least < most")
     near = stored(
-        bands.join(ends.hint("merge"), "band").groupBy("doc_id").agg(F.min("least").alias("least"), F.max("most").alias("most")), "near"
+        bands.join(ends.hint("merge"), "band").groupBy("doc_id").agg(
+            F.min("least").alias("least"), F.max("most").alias("most"),
+            F.collect_set(F.when((F.col("size") == 2) & (F.col("doc_id") < F.col("most")), F.col("most"))).alias("partners"),
+        ), "near",
     )
     involved = near.select("doc_id")
     tried = near.select(F.col("least").alias("a"), F.col("doc_id").alias("b")).unionByName(
-        near.select(F.col("doc_id").alias("a"), F.col("most").alias("b"))
+        near.select(F.col("doc_id").alias("a"), F.explode(F.array_append("partners", F.col("most"))).alias("b"))
     ).where("a < b").distinct()
     sets = stored(_shingle_sets(narrow, involved), "sets")
 
