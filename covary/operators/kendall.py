@@ -12,11 +12,8 @@ is the number of distinct values of y:
    S = sum(c1 * c0_below - c0 * c1_below).
 
 Every pair is counted exactly once, at the highest bit where its ranks
-differ; pairs tied in x or y count as neither.  The running sums use the
-bucketed scheme of :mod:`covary.operators.ranks` (one plain running sum when
-a group is checked to hold few distinct values), so no partition grows with
-the number of rows.  Groups that are provably small skip all this and are
-summed one group per task.
+differ; pairs tied in x or y count as neither.  The running sums are those of
+:mod:`covary.operators.ranks`, so no partition grows with the number of rows.
 """
 
 from __future__ import annotations
@@ -27,17 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covary.functions.distributions import normal_two_sided_p
-from covary.operators.ranks import DEFAULT_BUCKETS, WINDOW_VALUES, most_distinct, rows_below, value_bounds
-from covary.operators.small_groups import SMALL_GROUP_PAIRS, kendall_terms, largest_group
+from covary.operators.ranks import distinct_pairs, rows_below
 from covary.operators.tests import _drop_all, _every_group, _groups
 
 
-def _tie_terms(pairs: DataFrame, keys: list[str], col: str, tag: str) -> DataFrame:
+def _tie_terms(pairs: DataFrame, col: str, tag: str) -> DataFrame:
     k = F.col("_k").cast("double")
     return (
-        pairs.groupBy(*keys, col)
+        pairs.groupBy("_g", col)
         .agg(F.sum("_c").alias("_k"))
-        .groupBy(*keys)
+        .groupBy("_g")
         .agg(
             F.sum(k * (k - 1) / 2).alias(f"a{tag}"),
             F.sum(k * (k - 1) * (k - 2)).alias(f"b{tag}"),
@@ -46,74 +42,36 @@ def _tie_terms(pairs: DataFrame, keys: list[str], col: str, tag: str) -> DataFra
     )
 
 
-def _distributed_terms(pairs: DataFrame, keys: list[str], buckets: int, window_values: int) -> DataFrame:
-    """n, S and the tie terms per group, with no partition growing with the rows.
-
-    Running sums over a column with at most ``window_values`` distinct
-    values per group (checked with one aggregate) skip the buckets.
-    """
-    most = most_distinct(pairs, keys, ["_x", "_y"])
+def _terms(pairs: DataFrame) -> DataFrame:
+    """n, S and the tie terms of each group ``_g``."""
     # zero-based dense rank of y: distinct y values below
-    ydistinct = pairs.select(*keys, "_y").distinct().withColumn("_one", F.lit(1))
-    ybounds = value_bounds(ydistinct, keys, "_y", buckets) if most["_y"] > window_values else None
-    yrank = rows_below(ydistinct, keys, "_y", ["_one"], ybounds, keys)
-    nbits = yrank.groupBy(*keys).agg(F.max("_one_below").alias("_maxr")).select(
-        *keys, F.greatest(F.lit(1), F.ceil(F.log2(F.col("_maxr") + 1))).cast("int").alias("_bits")
+    yrank = rows_below(pairs.select("_g", "_y").distinct().withColumn("_one", F.lit(1)), ["_g"], "_y", ["_one"])
+    nbits = yrank.groupBy("_g").agg(
+        F.greatest(F.lit(1), F.ceil(F.log2(F.max("_one_below") + 1))).cast("int").alias("_bits")
     )
-    ranked = pairs.join(yrank.select(*keys, "_y", F.col("_one_below").alias("_r")), keys + ["_y"]).join(nbits, keys)
-
-    bits = ranked.select(
-        *keys, "_x", "_c", "_r", F.explode(F.sequence(F.lit(0), F.col("_bits") - 1)).alias("_b")
-    ).select(
-        *keys,
-        "_b",
-        F.expr("shiftright(_r, _b + 1)").alias("_prefix"),
-        "_x",
-        F.when(F.expr("shiftright(_r, _b) & 1") == 0, F.col("_c")).otherwise(0).alias("_c0"),
-        F.when(F.expr("shiftright(_r, _b) & 1") == 1, F.col("_c")).otherwise(0).alias("_c1"),
+    ranked = pairs.join(yrank.select("_g", "_y", F.col("_one_below").alias("_r")), ["_g", "_y"]).join(nbits, "_g")
+    bit = F.expr("shiftright(_r, _b) & 1")
+    cells = (
+        ranked.withColumn("_b", F.explode(F.sequence(F.lit(0), F.col("_bits") - 1)))
+        .groupBy("_g", "_b", F.expr("shiftright(_r, _b + 1)").alias("_prefix"), "_x")
+        .agg(F.sum(F.when(bit == 0, F.col("_c")).otherwise(0)).alias("_c0"), F.sum(F.when(bit == 1, F.col("_c")).otherwise(0)).alias("_c1"))
     )
-    cells = bits.groupBy(*keys, "_b", "_prefix", "_x").agg(F.sum("_c0").alias("_c0"), F.sum("_c1").alias("_c1"))
-    xdistinct = pairs.select(*keys, "_x").distinct()
-    xbounds = value_bounds(xdistinct, keys, "_x", buckets) if most["_x"] > window_values else None
-    # a (group, bit, prefix) partition holds at most the group's distinct x values
-    below = rows_below(cells, keys + ["_b", "_prefix"], "_x", ["_c0", "_c1"], xbounds, keys)
-    s = below.groupBy(*keys).agg(
+    s = rows_below(cells, ["_g", "_b", "_prefix"], "_x", ["_c0", "_c1"]).groupBy("_g").agg(
         F.sum(F.col("_c1") * F.col("_c0_below") - F.col("_c0") * F.col("_c1_below")).cast("long").alias("s")
     )
+    n = pairs.groupBy("_g").agg(F.sum("_c").alias("n"))
+    return n.join(s, "_g", "left").join(_tie_terms(pairs, "_x", "x"), "_g").join(_tie_terms(pairs, "_y", "y"), "_g")
 
-    n = pairs.groupBy(*keys).agg(F.sum("_c").alias("n"))
-    return n.join(s, keys, "left").join(_tie_terms(pairs, keys, "_x", "x"), keys).join(_tie_terms(pairs, keys, "_y", "y"), keys)
 
-
-def kendall_tau_b(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",),
-                  buckets: int = DEFAULT_BUCKETS, small_group_pairs: int = SMALL_GROUP_PAIRS,
-                  groups_are_small: bool | None = None, window_values: int = WINDOW_VALUES) -> DataFrame:
+def kendall_tau_b(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",)) -> DataFrame:
     """Kendall's tau-b of x and y per group with a normal-approximation p-value.
 
-    Rows where either value is NULL are dropped.  y may be any orderable type
-    (text orders by code point).  Result: by..., n, statistic, dof (NULL),
+    Rows where either value is NULL are dropped.  x and y may be of any orderable
+    type (text orders by code point).  Result: by..., n, statistic, dof (NULL),
     p_value; statistic and p_value are NULL when n < 3 or a column is constant.
-
-    When ``by`` names groups and none holds more than ``small_group_pairs``
-    distinct (x, y) pairs, each group is summed in one task
-    (:mod:`covary.operators.small_groups`); otherwise, and always for the
-    pooled test, the distributed path runs.  A caller that has already
-    bounded the groups (by at most ``small_group_pairs`` rows each) passes
-    ``groups_are_small`` to skip the check.
     """
-    pooled = not by
     df, keys = _groups(df, by)
-    pairs = (
-        df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-        .groupBy(*keys, F.col(x).alias("_x"), F.col(y).alias("_y"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    if groups_are_small is None:
-        groups_are_small = not pooled and largest_group(pairs, keys) <= small_group_pairs
-    if groups_are_small and not pooled:
-        stats = kendall_terms(pairs, keys)
-    else:
-        stats = _distributed_terms(pairs, keys, buckets, window_values)
+    stats = _terms(distinct_pairs(df, keys, x, y))
     nd = F.col("n").cast("double")
     n0 = nd * (nd - 1) / 2
     m = nd * (nd - 1)
@@ -126,7 +84,7 @@ def kendall_tau_b(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",
         + F.col("bx") * F.col("by") / (9 * m * (nd - 2))
     )
     out = stats.select(
-        *keys,
+        "_g.*",
         "n",
         tau.alias("statistic"),
         F.lit(None).cast("double").alias("dof"),

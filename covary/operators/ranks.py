@@ -5,14 +5,10 @@ are built from bounded pieces instead:
 
 1. rows are pre-aggregated to one row per distinct value (a hot value that
    holds a third of the data becomes one row with a large count);
-2. distinct values are cut into ordered buckets at approximate quantiles, so
-   running sums run inside (group, bucket) partitions of bounded size;
-3. the totals of earlier buckets, a table of at most ``buckets`` rows per
-   group, are added back.
-
-The result is exact; the quantiles only balance the buckets.  A group checked
-(one aggregate) to hold at most ``WINDOW_VALUES`` distinct values skips steps
-2 and 3: its partition is already bounded, so one running sum per group does.
+2. distinct values are range-partitioned by group and value, which works for
+   every type that can be ordered; running sums run inside one group's share
+   of one partition, and the number of partitions follows the data;
+3. the totals of a group's earlier partitions are added back.
 """
 
 from __future__ import annotations
@@ -21,147 +17,86 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from covary.operators.small_groups import SMALL_GROUP_PAIRS, largest_group, spearman_moments
-from covary.operators.tests import GROUP_ALL, _drop_all, _every_group, _groups, correlation_from_moments
+from covary import session as S
+from covary.operators.tests import _drop_all, _every_group, _groups, correlation_from_moments
 
-DEFAULT_BUCKETS = 64
-# A group with at most this many distinct values is ranked with one running
-# sum per group: its window partition is bounded by the check, so the
-# buckets, which only keep partitions small, are not needed.
-WINDOW_VALUES = 1_000_000
 
-
-def most_distinct(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> dict[str, int]:
-    """The largest number of distinct values of each column within any group (one aggregate)."""
-    per_group = df.groupBy(*keys).agg(*[F.count_distinct(c).alias(c) for c in cols])
-    row = per_group.agg(*[F.max(c).alias(c) for c in cols]).first()
-    return {c: int(row[c] or 0) for c in cols}
-
-
-def value_bounds(distinct: DataFrame, keys: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Bucket bounds of ``value`` per group: approximate quantiles of its distinct values.
-
-    Text and other non-numeric values get no bounds (one bucket per group).
-    """
-    numeric = isinstance(distinct.schema[value].dataType, T.NumericType)
-    if not numeric or buckets <= 1:
-        return distinct.select(*keys).distinct().withColumn("_bounds", F.array().cast(T.ArrayType(distinct.schema[value].dataType)))
-    fractions = [i / buckets for i in range(1, buckets)]
-    return distinct.groupBy(*keys).agg(F.percentile_approx(F.col(value), fractions, 10000).alias("_bounds"))
-
-
-def rows_below(
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    weights: Sequence[str],
-    bounds: DataFrame | None,
-    bound_keys: Sequence[str],
-) -> DataFrame:
+def rows_below(counts: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
     """For each row of ``counts`` (distinct on keys + value), the sums of ``weights`` over strictly smaller values.
 
-    Adds ``<weight>_below`` columns.  ``bounds`` (bound_keys..., _bounds)
-    holds each group's bucket bounds, computed once so that every branch of a
-    plan sees the same buckets.  ``None`` means the caller has checked that
-    no partition of ``keys`` holds more than :data:`WINDOW_VALUES` rows, and
-    one running sum per partition is taken.
+    Adds ``<weight>_below`` columns.  Keys must not be NULL.
     """
     keys = list(keys)
-    if bounds is None:
-        before = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        for w in weights:
-            counts = counts.withColumn(f"{w}_below", F.coalesce(F.sum(w).over(before), F.lit(0)))
-        return counts
-    b = counts.join(bounds, list(bound_keys), "left").withColumn(
-        "_bkt", F.size(F.filter(F.coalesce(F.col("_bounds"), F.array()), lambda t: t < F.col(value)))
-    ).drop("_bounds")
-    inside = Window.partitionBy(*keys, "_bkt").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    for w in weights:
-        b = b.withColumn(f"_in_{w}", F.coalesce(F.sum(w).over(inside), F.lit(0)))
-    totals = b.groupBy(*keys, "_bkt").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
-    earlier = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    # written once, so that every later step sees the same partition numbers
+    parts = S.cut_lineage(counts.repartitionByRange(*keys, value).withColumn("_part", F.spark_partition_id()))
+    inside = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = parts.groupBy(*keys, "_part").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
     offsets = totals.select(
-        *keys, "_bkt", *[F.coalesce(F.sum(f"_t_{w}").over(earlier), F.lit(0)).alias(f"_off_{w}") for w in weights]
+        *keys, "_part", *[F.coalesce(F.sum(f"_t_{w}").over(earlier), F.lit(0)).alias(f"_off_{w}") for w in weights]
     )
-    out = b.join(offsets, keys + ["_bkt"])
+    out = parts.join(offsets, keys + ["_part"])
     for w in weights:
-        out = out.withColumn(f"{w}_below", F.col(f"_off_{w}") + F.col(f"_in_{w}"))
-    return out.drop("_bkt", *[f"_in_{w}" for w in weights], *[f"_off_{w}" for w in weights])
+        out = out.withColumn(f"{w}_below", F.col(f"_off_{w}") + F.coalesce(F.sum(w).over(inside), F.lit(0)))
+    return out.drop("_part", *[f"_off_{w}" for w in weights])
 
 
-def distinct_value_ranks(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None,
-                         buckets: int = DEFAULT_BUCKETS, bucketed: bool = True) -> DataFrame:
-    """Average rank of every distinct value per group: (keys..., value, cnt, rank).
+def distinct_value_ranks(df: DataFrame, value: str, weight: str) -> DataFrame:
+    """Average rank of every distinct value per group ``_g``: (_g, value, rank).
 
     ``rank = rows below + (ties + 1) / 2``, 1-based, ties sharing the mean of
-    their positions.  ``weight`` names a count column when rows are already
-    pre-aggregated.  ``bucketed=False`` is for groups checked to hold at most
-    :data:`WINDOW_VALUES` distinct values.
+    their positions.  ``weight`` is the count column of pre-aggregated rows.
     """
-    keys = list(keys)
-    w = F.col(weight) if weight else F.lit(1)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum(w).cast("long").alias("cnt"))
-    bounds = value_bounds(counts, keys, value, buckets) if bucketed else None
-    below = rows_below(counts, keys, value, ["cnt"], bounds, keys)
-    return below.select(*keys, value, "cnt", (F.col("cnt_below") + (F.col("cnt") + 1) / 2.0).alias("rank"))
+    counts = df.groupBy("_g", value).agg(F.sum(weight).cast("long").alias("cnt"))
+    below = rows_below(counts, ["_g"], value, ["cnt"])
+    return below.select("_g", value, (F.col("cnt_below") + (F.col("cnt") + 1) / 2.0).alias("rank"))
+
 
+def distinct_pairs(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
+    """Complete pairs merged to one row each with their count: (_g, _x, _y, _c), written once.
 
-def average_rank(df: DataFrame, value: str, by: Sequence[str] = ("area_id",), out: str = "rank",
-                 buckets: int = DEFAULT_BUCKETS, window_values: int = WINDOW_VALUES) -> DataFrame:
+    ``_g`` holds the keys in a struct, which unlike them is never NULL and so can be joined on.
+    """
+    return S.cut_lineage(
+        df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+        .groupBy(F.struct(*keys).alias("_g"), F.col(x).alias("_x"), F.col(y).alias("_y"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+
+
+def average_rank(df: DataFrame, value: str, by: Sequence[str] = ("area_id",), out: str = "rank") -> DataFrame:
     """``df`` with the average rank of ``value`` within its group (NULL values get NULL)."""
     df, keys = _groups(df, by)
-    bucketed = most_distinct(df, keys, [value])[value] > window_values
-    ranks = distinct_value_ranks(df, keys, value, buckets=buckets, bucketed=bucketed).select(*keys, value, F.col("rank").alias(out))
-    return _drop_all(df.join(ranks, keys + [value], "left"))
+    df = S.cut_lineage(df.withColumn("_g", F.struct(*keys)))
+    counts = df.where(F.col(value).isNotNull()).groupBy("_g", value).agg(F.count(F.lit(1)).alias("_c"))
+    ranks = distinct_value_ranks(counts, value, "_c").withColumnRenamed("rank", out)
+    return _drop_all(df.join(ranks, ["_g", value], "left").drop("_g"))
 
 
-def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",), buckets: int = DEFAULT_BUCKETS,
-             small_group_pairs: int = SMALL_GROUP_PAIRS, groups_are_small: bool | None = None,
-             window_values: int = WINDOW_VALUES) -> DataFrame:
+def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",)) -> DataFrame:
     """Spearman's rho of x and y per group, over rows where both are non-null.
 
     Identical (x, y) pairs are counted once with a weight, both columns are
     ranked with :func:`distinct_value_ranks`, and Pearson's r of the ranks is
     taken from weighted sums centred at the known mean rank (n + 1) / 2.
-
-    When ``by`` names groups and none holds more than ``small_group_pairs``
-    distinct (x, y) pairs, each group is ranked in one task
-    (:mod:`covary.operators.small_groups`); otherwise, and always for the
-    pooled test, the distributed ranking runs.  A caller that has already
-    bounded the groups (by at most ``small_group_pairs`` rows each) passes
-    ``groups_are_small`` to skip the check.
     """
-    pooled = not by
     df, keys = _groups(df, by)
-    pairs = (
-        df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-        .groupBy(*keys, F.col(x).alias("_x"), F.col(y).alias("_y"))
-        .agg(F.count(F.lit(1)).alias("_c"))
+    pairs = distinct_pairs(df, keys, x, y)
+    rx = distinct_value_ranks(pairs, "_x", "_c").withColumnRenamed("rank", "_rx")
+    ry = distinct_value_ranks(pairs, "_y", "_c").withColumnRenamed("rank", "_ry")
+    n = pairs.groupBy("_g").agg(F.sum("_c").alias("n"))
+    ranked = pairs.join(rx, ["_g", "_x"]).join(ry, ["_g", "_y"]).join(n, "_g")
+    mid = (F.col("n") + 1) / 2.0
+    dx, dy, c = F.col("_rx") - mid, F.col("_ry") - mid, F.col("_c")
+    m = ranked.groupBy("_g").agg(
+        F.first("n").alias("n"),
+        F.sum(c * dx * dy).alias("sxy"),
+        F.sum(c * dx * dx).alias("sxx"),
+        F.sum(c * dy * dy).alias("syy"),
     )
-    if groups_are_small is None:
-        groups_are_small = not pooled and largest_group(pairs, keys) <= small_group_pairs
-    if groups_are_small and not pooled:
-        m = spearman_moments(pairs, keys)
-    else:
-        most = most_distinct(pairs, keys, ["_x", "_y"])
-        rx = distinct_value_ranks(pairs, keys, "_x", "_c", buckets, most["_x"] > window_values).select(
-            *keys, "_x", F.col("rank").alias("_rx"))
-        ry = distinct_value_ranks(pairs, keys, "_y", "_c", buckets, most["_y"] > window_values).select(
-            *keys, "_y", F.col("rank").alias("_ry"))
-        n = pairs.groupBy(*keys).agg(F.sum("_c").alias("n"))
-        ranked = pairs.join(rx, keys + ["_x"]).join(ry, keys + ["_y"]).join(n, keys)
-        mid = (F.col("n") + 1) / 2.0
-        dx, dy, c = F.col("_rx") - mid, F.col("_ry") - mid, F.col("_c")
-        m = ranked.groupBy(*keys).agg(
-            F.first("n").alias("n"),
-            F.sum(c * dx * dy).alias("sxy"),
-            F.sum(c * dx * dx).alias("sxx"),
-            F.sum(c * dy * dy).alias("syy"),
-        )
     r, dof, p = correlation_from_moments(F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy"))
-    return _drop_all(_every_group(df, keys, m.select(*keys, "n", r.alias("statistic"), dof.alias("dof"), p.alias("p_value"))))
+    return _drop_all(_every_group(df, keys, m.select("_g.*", "n", r.alias("statistic"), dof.alias("dof"), p.alias("p_value"))))
 
 
 def approx_spearman(df: DataFrame, x: str, y: str, resolution: int = 2000) -> DataFrame:
@@ -210,16 +145,3 @@ def approx_spearman(df: DataFrame, x: str, y: str, resolution: int = 2000) -> Da
     syy = F.col("syy_raw") - F.col("sy") * F.col("sy") / n
     r, dof, p = correlation_from_moments(n, sxy, sxx, syy)
     return m.select(F.coalesce(n, F.lit(0)).cast("long").alias("n"), r.alias("statistic"), dof.alias("dof"), p.alias("p_value"))
-
-
-__all__ = [
-    "GROUP_ALL",
-    "WINDOW_VALUES",
-    "most_distinct",
-    "approx_spearman",
-    "average_rank",
-    "distinct_value_ranks",
-    "rows_below",
-    "spearman",
-    "value_bounds",
-]

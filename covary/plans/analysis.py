@@ -7,6 +7,8 @@ and every test reads that copy.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from covary.operators import ranks as R
 from covary.operators import summaries as SM
 from covary.operators import tests as TT
 from covary.operators import trend as TR
-from covary.operators.small_groups import SMALL_GROUP_PAIRS, largest_group
 from covary.sources.html_tables import parse_pages
 from covary.sources.tables import load
 from covary.sources.weather_pages import ingest_monthly_pages
@@ -98,32 +99,20 @@ def point_biserial(panel: DataFrame) -> DataFrame:
     return TT.pearson(panel.withColumn("_flag01", encode_flag("flag")), "_flag01", "event_count")
 
 
-def kendall(panel: DataFrame, small: bool | None = None) -> DataFrame:
-    return K.kendall_tau_b(panel, "event_count", "reading", groups_are_small=small)
-
-
-def kendall_flag(panel: DataFrame, small: bool | None = None) -> DataFrame:
-    return K.kendall_tau_b(panel, "event_count", "flag", groups_are_small=small)
-
+def kendall(panel: DataFrame) -> DataFrame:
+    return K.kendall_tau_b(panel, "event_count", "reading")
 
-def spearman(panel: DataFrame, small: bool | None = None) -> DataFrame:
-    return R.spearman(panel, "event_count", "reading", groups_are_small=small)
 
+def kendall_flag(panel: DataFrame) -> DataFrame:
+    return K.kendall_tau_b(panel, "event_count", "flag")
 
-def spearman_flag(panel: DataFrame, small: bool | None = None) -> DataFrame:
-    return R.spearman(panel, "flag", "event_count", groups_are_small=small)
 
+def spearman(panel: DataFrame) -> DataFrame:
+    return R.spearman(panel, "event_count", "reading")
 
-RANK_TESTS = {"kendall", "kendall_flag", "spearman", "spearman_flag"}
 
-
-def areas_are_small(panel: DataFrame) -> bool:
-    """Whether every area has few enough panel rows for the one-task rank path.
-
-    Rows bound the distinct pairs of any two columns, so one count settles
-    the choice for all rank tests of the battery.
-    """
-    return largest_group(panel, ["area_id"]) <= SMALL_GROUP_PAIRS
+def spearman_flag(panel: DataFrame) -> DataFrame:
+    return R.spearman(panel, "flag", "event_count")
 
 
 TESTS = {
@@ -139,30 +128,37 @@ TESTS = {
 }
 
 
+def rank_tests(panel: DataFrame) -> DataFrame:
+    """Both Kendall and both Spearman tests, each kind in one pass: area_id, test, n, statistic, dof, p_value.
+
+    Reading and flag share one column of (number, text) pairs, which order like their only value.
+    """
+    number = F.when(F.col("reading").isNotNull(), F.struct(F.col("reading").alias("number"), F.lit(None).cast("string").alias("text")))
+    text = F.when(F.col("flag").isNotNull(), F.struct(F.lit(None).cast("double").alias("number"), F.col("flag").alias("text")))
+
+    def against(reading_test: str, flag_test: str) -> DataFrame:
+        both = F.array(F.struct(F.lit(reading_test).alias("test"), number.alias("other")), F.struct(F.lit(flag_test).alias("test"), text.alias("other")))
+        return panel.select("area_id", "event_count", F.inline(both))
+
+    by = ("area_id", "test")
+    return K.kendall_tau_b(against("kendall", "kendall_flag"), "event_count", "other", by).unionByName(
+        R.spearman(against("spearman", "spearman_flag"), "event_count", "other", by)
+    )
+
+
 def analysis_report(panel: DataFrame) -> DataFrame:
     """All nine tests on one panel: one row per area and test."""
-    parts = []
-    # rows bound pairs: small areas settle every rank test; otherwise each test checks its own pairs
-    small = True if areas_are_small(panel) else None
-    for family, tests in FAMILIES:
-        for test in tests:
-            res = TESTS[test](panel, small) if test in RANK_TESTS else TESTS[test](panel)
-            n = (F.col("n1") + F.col("n2")) if test in T_TESTS else F.col("n")
-            parts.append(
-                res.select(
-                    "area_id",
-                    F.lit(family).alias("family"),
-                    F.lit(test).alias("test"),
-                    n.cast("long").alias("n"),
-                    F.col("statistic").cast("double").alias("statistic"),
-                    F.col("dof").cast("double").alias("dof"),
-                    F.col("p_value").cast("double").alias("p_value"),
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ranked = rank_tests(panel)
+    rank_names = {"kendall", "kendall_flag", "spearman", "spearman_flag"}
+    parts = [ranked.select("area_id", "test", "n", "statistic", F.col("dof").cast("double").alias("dof"), "p_value")]
+    for test in TESTS.keys() - rank_names:
+        n = (F.col("n1") + F.col("n2")) if test in T_TESTS else F.col("n")
+        parts.append(TESTS[test](panel).select(
+            "area_id", F.lit(test).alias("test"), n.cast("long").alias("n"), F.col("statistic").cast("double").alias("statistic"),
+            F.col("dof").cast("double").alias("dof"), F.col("p_value").cast("double").alias("p_value"),
+        ))
+    family = F.create_map(*[F.lit(x) for name, tests in FAMILIES for test in tests for x in (test, name)])
+    return reduce(DataFrame.unionByName, parts).withColumn("family", family[F.col("test")]).select(*BATTERY_COLUMNS)
 
 
 def report_lines(report: DataFrame) -> DataFrame:
@@ -366,7 +362,6 @@ def run_category_pearson(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_category_spearman(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spearman rho of daily count and reading per area and incident category: the rank-based
     companion of the category Pearson r, robust to a few extreme days."""
-    # the rank test sizes its groups before it runs: materialise the panel once
     panel = S.cut_lineage(category_panel(spark, base_dir))
     return R.spearman(panel, "event_count", "reading", by=("area_id", "category"))
 

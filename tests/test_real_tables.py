@@ -3,6 +3,7 @@
 import json
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -106,34 +107,30 @@ def test_trend_band_width_matches_standard_error(spark, data_dir):
         assert ((half - 1.96 * se).abs() <= 0.3 * 1.96 * se).all(), (area, year)
 
 
-def test_rank_test_paths_agree_on_odd_panel(spark, data_dir):
-    """One task per group, bucketed and unbucketed running sums give the same statistics."""
-    from covary.operators import kendall as K
-
-    odd = os.path.join(data_dir, "odd")
-    if not os.path.isdir(odd):
-        pytest.skip("no odd folder")
-    panel = A.materialised_panel(spark, odd)
-    for fn, x, y in ((K.kendall_tau_b, "event_count", "reading"), (K.kendall_tau_b, "event_count", "flag"),
-                     (R.spearman, "event_count", "reading"), (R.spearman, "flag", "event_count")):
-        runs = [
-            sorted(fn(panel, x, y, small_group_pairs=4096).collect()),
-            sorted(fn(panel, x, y, small_group_pairs=0, buckets=8, window_values=0).collect()),
-            sorted(fn(panel, x, y, small_group_pairs=0).collect()),
-        ]
-        for other in runs[1:]:
-            assert [(r.area_id, r.n) for r in other] == [(r.area_id, r.n) for r in runs[0]]
-            for a, b in zip(runs[0], other):
-                assert (a.statistic is None) == (b.statistic is None)
-                if a.statistic is not None:
-                    assert a.statistic == pytest.approx(b.statistic, abs=1e-12)
-                    assert a.p_value == pytest.approx(b.p_value, abs=1e-12)
-
-
-def test_feed_walk_equals_pointer_jumping(spark, data_dir):
-    base = os.path.join(data_dir, "sf0.1")
-    parsed = FD.parse_bodies(FD.chosen_attempts(load(spark, base, "feed_pages")))
+def test_rank_tests_of_the_report_match_numpy(spark, data_dir):
+    panel = A.materialised_panel(spark, os.path.join(data_dir, "sf0.01"))
+    report = {(r.area_id, r.test): r for r in A.analysis_report(panel).collect()}
+    for area, rows in panel.toPandas().groupby("area_id"):
+        for other in ("reading", "flag"):
+            pairs = rows[["event_count", other]].dropna()
+            x, y = pairs["event_count"].rank(), pairs[other].rank()
+            dx, dy = (np.sign(v.to_numpy()[:, None] - v.to_numpy()[None, :]) for v in (x, y))
+            tau = (dx * dy).sum() / np.sqrt((dx**2).sum() * (dy**2).sum())
+            for test, value in (("kendall", tau), ("spearman", x.corr(y))):
+                found = report[area, test + ("_flag" if other == "flag" else "")]
+                assert found.n == len(pairs) and found.statistic == pytest.approx(value, abs=1e-9)
+
+
+def test_feed_scan_equals_plain_walk(spark, data_dir):
+    parsed = FD.parse_bodies(FD.chosen_attempts(load(spark, os.path.join(data_dir, "sf0.01"), "feed_pages")))
     nodes = FD.scan_nodes(parsed)
-    walked = sorted(tuple(r) for r in FD.scan_path(nodes).collect())
-    jumped = sorted(tuple(r) for r in FD.scan_path(nodes, small_scan_pages=0).collect())
-    assert walked == jumped and len(walked) > 0
+    following = {(r.area_id, r.off): r.nxt for r in nodes.collect()}
+    walked = []
+    for area in {a for a, _ in following}:
+        at = 0
+        while (area, at) in following:
+            walked.append((area, at))
+            at = following[area, at]
+    assert walked
+    for size in (20_000, FD.BLOCK_OFFSETS):
+        assert sorted(tuple(r) for r in FD.scan_path(nodes, size).collect()) == sorted(walked)

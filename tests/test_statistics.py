@@ -126,12 +126,18 @@ def brute_pearson(x, y):
     return sxy / (sxx * syy) ** 0.5
 
 
-@pytest.mark.parametrize("seed,small_group_pairs,window_values", [
-    (1, 0, 0), (2, 0, 0), (1, 0, 10**6), (2, 0, 10**6), (1, 4096, 0), (2, 4096, 0),
-])
-def test_rank_statistics_match_brute_force(spark, seed, small_group_pairs, window_values):
-    """Every path: small_group_pairs 0 forces the distributed one (4096 sums each group in one
-    task), and on it window_values 0 forces the bucketed running sums."""
+@pytest.fixture
+def many_parts(spark):
+    """Keep small ranges apart, so that running sums cross partitions."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, before)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_rank_statistics_match_brute_force(spark, many_parts, seed):
     rnd = random.Random(seed)
     rows = []
     for g in (1, 2, 3):
@@ -139,11 +145,9 @@ def test_rank_statistics_match_brute_force(spark, seed, small_group_pairs, windo
         for _ in range(n):
             rows.append((g, rnd.randint(0, 8), float(rnd.choice([1, 2, 2, 3, 5, 8, 8, 8, 13]))))
     df = spark.createDataFrame(rows, "area_id long, x long, y double")
-    # few buckets so that values spread over several of them
-    opts = dict(buckets=4, small_group_pairs=small_group_pairs, window_values=window_values)
-    k = {r.area_id: r for r in K.kendall_tau_b(df, "x", "y", **opts).collect()}
-    sp = {r.area_id: r for r in R.spearman(df, "x", "y", **opts).collect()}
-    ranks = {(r.area_id, r.x, r.y, r.rank) for r in R.average_rank(df, "y", buckets=4, window_values=window_values).collect()}
+    k = {r.area_id: r for r in K.kendall_tau_b(df, "x", "y").collect()}
+    sp = {r.area_id: r for r in R.spearman(df, "x", "y").collect()}
+    ranks = {(r.area_id, r.x, r.y, r.rank) for r in R.average_rank(df, "y").collect()}
     for g in (1, 2, 3):
         ys = [r[2] for r in rows if r[0] == g]
         want = dict(zip(ys, brute_avg_ranks(ys)))
@@ -160,7 +164,7 @@ def test_rank_statistics_match_brute_force(spark, seed, small_group_pairs, windo
         assert k[g].n == n
         rho = brute_pearson(brute_avg_ranks(xs), brute_avg_ranks(ys))
         assert sp[g].statistic == pytest.approx(rho, abs=1e-12)
-    pooled = one(K.kendall_tau_b(df, "x", "y", by=(), buckets=3, window_values=window_values))
+    pooled = one(K.kendall_tau_b(df, "x", "y", by=()))
     xs = [r[1] for r in rows]
     ys = [r[2] for r in rows]
     n = len(xs)
@@ -242,21 +246,25 @@ def test_category_spearman_matches_brute_force(spark, data_dir):
     assert checked > 0
 
 
-def test_small_group_path_equals_distributed_path(spark):
-    """Text y, repeated pairs, a constant group, a two-row group and NULLs agree on both paths."""
+def test_rank_tests_of_text_over_several_parts(spark, many_parts):
+    """Text values, an area without a name, a constant group, a two-row group and one without a pair."""
     rnd = random.Random(5)
-    rows = [(1, rnd.randint(0, 9), rnd.choice(["NO", "YES", "yes", " NO", None])) for _ in range(200)]
+    rows = [(area, rnd.randint(0, 9), rnd.choice(["NO", "YES", "yes", " NO", "é", None])) for area in (1, None) for _ in range(100)]
     rows += [(2, 4, "YES")] * 5 + [(3, 1, "NO"), (3, 2, "YES")] + [(4, None, "NO")]
     df = spark.createDataFrame(rows, "area_id long, x long, y string")
-    for fn, window_values in ((K.kendall_tau_b, 0), (K.kendall_tau_b, 10**6), (R.spearman, 0), (R.spearman, 10**6)):
-        small = sorted(fn(df, "x", "y", small_group_pairs=4096).collect())
-        spread = sorted(fn(df, "x", "y", buckets=3, small_group_pairs=0, window_values=window_values).collect())
-        assert [(r.area_id, r.n) for r in small] == [(r.area_id, r.n) for r in spread] == [(1, sum(1 for r in rows if r[0] == 1 and r[2] is not None)), (2, 5), (3, 2), (4, 0)]
-        for a, b in zip(small, spread):
-            assert (a.statistic is None) == (b.statistic is None)
-            if a.statistic is not None:
-                assert a.statistic == pytest.approx(b.statistic, abs=1e-12)
-                assert a.p_value == pytest.approx(b.p_value, abs=1e-12)
+    tau = {r.area_id: r for r in K.kendall_tau_b(df, "x", "y").collect()}
+    rho = {r.area_id: r for r in R.spearman(df, "x", "y").collect()}
+    assert set(tau) == set(rho) == {1, 2, 3, 4, None}
+    for area in tau:
+        pairs = [(x, y) for a, x, y in rows if a == area and x is not None and y is not None]
+        assert tau[area].n == rho[area].n == len(pairs)
+        if area not in (1, None):
+            assert tau[area].statistic is None and rho[area].statistic is None
+            continue
+        xs, ys = zip(*pairs)
+        both = [len(pairs) * (len(pairs) - 1) / 2 - sum(v.count(k) * (v.count(k) - 1) / 2 for k in set(v)) for v in (xs, ys)]
+        assert tau[area].statistic == pytest.approx(brute_kendall_s(xs, ys) / (both[0] * both[1]) ** 0.5, abs=1e-12)
+        assert rho[area].statistic == pytest.approx(brute_pearson(brute_avg_ranks(xs), brute_avg_ranks(ys)), abs=1e-12)
 
 
 def test_lag_pearson_matches_brute_force(spark):
