@@ -12,8 +12,7 @@ import sys
 from pyspark import cloudpickle
 
 # The few steps that run Python on executors (page and file parsing, YAML
-# output, the rank sums of small groups, the per-area feed walk and the
-# band percentiles) are shipped with their code, so executors need not have
+# output, the feed walk inside a block and the band percentiles) are shipped with their code, so executors need not have
 # this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

@@ -119,3 +119,24 @@ def read_yaml(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     """Load the YAML part files back into rows of ``schema`` (one file per task)."""
     files = spark.read.text(path, wholetext=True)
     return files.mapInPandas(_yaml_rows([f.name for f in schema.fields]), schema)
+
+
+WRITERS = {".csv": write_csv, ".json": write_json, ".yaml": write_yaml}
+READERS = {".csv": read_csv, ".json": read_json, ".yaml": read_yaml}
+
+
+def _by_extension(known: dict, path: str):
+    for extension, action in known.items():
+        if path.rstrip("/").endswith(extension):
+            return action
+    raise ValueError(f"unknown format: {path} ends in none of {', '.join(known)}")
+
+
+def save_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` in the format that the extension of ``path`` names (.csv, .json or .yaml), overwriting."""
+    _by_extension(WRITERS, path)(df, path)
+
+
+def load_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table that :func:`save_table` wrote, by the extension of ``path``."""
+    return _by_extension(READERS, path)(spark, path, schema)

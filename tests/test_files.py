@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from covary.schemas import STATION_DAILY
+from covary.schemas import SERIES_B_COLUMNS, STATION_DAILY
 from covary.sources import files as FL
 from covary.sources import sinks as SK
 
@@ -51,8 +52,6 @@ def test_detection_and_kinds(spark):
     assert status[2].format is None and status[2].error == FL.UNKNOWN_FORMAT
     assert status[3].error == FL.UNKNOWN_FORMAT
     assert status[4].error == FL.PARSE_ERROR
-    from pyspark.sql import functions as F
-
     kinds = {r.file_id: r.kind for r in FL.file_status(parsed).select("file_id", FL.dataset_kind(F.col("fields")).alias("kind")).collect()}
     assert kinds[1] == "series_a" and kinds[5] == "panel" and kinds[2] is None
 
@@ -100,3 +99,26 @@ def test_long_csv_field_and_nested_json_numbers():
     assert records == [[("a", "x" * 200_000), ("b", "1")]]
     records, _ = FL.parse_content("json", '[{"c": [1.50, 2, "é"], "d": 3.10}]')
     assert records == [[("c", '[1.50,2,"é"]'), ("d", "3.10")]]
+
+
+def test_conformed_files_keep_all_columns(spark):
+    """Made-up weather rows: every measure is typed, unknown fields stay text, names that clash are numbered."""
+    fields = ["date", *SERIES_B_COLUMNS, "note", "Date"]
+    content = ",".join(fields) + "\n2020-01-02," + ",".join(f" {k}.5" for k in range(16)) + ",x,y\n"
+    files = spark.createDataFrame([(1, "w.csv", content), (2, "other.csv", "a\n1\n")], "file_id long, path string, content string")
+    parsed = FL.parse_files(files)
+    kinds = FL.file_status(parsed).select("file_id", FL.dataset_kind(F.col("fields")).alias("kind"))
+    row = FL.conform_kind(FL.field_values(parsed), kinds, "series_b").collect()
+    assert len(row) == 1 and len(row[0]) == 2 + len(fields)
+    assert row[0]["date"] == dt.date(2020, 1, 2)
+    assert [row[0][c] for c in SERIES_B_COLUMNS] == [k + 0.5 for k in range(16)]
+    assert (row[0]["note"], row[0]["Date_2"]) == ("x", "y")
+
+
+@pytest.mark.parametrize("extension", ["csv", "json", "yaml"])
+def test_save_and_load_by_extension(spark, tmp_path, extension):
+    df = spark.createDataFrame([(1, "a, b"), (2, None)], "id long, name string")
+    SK.save_table(df, f"{tmp_path}/table.{extension}")
+    assert sorted(SK.load_table(spark, f"{tmp_path}/table.{extension}", df.schema).collect()) == sorted(df.collect())
+    with pytest.raises(ValueError):
+        SK.save_table(df, f"{tmp_path}/table.txt")
