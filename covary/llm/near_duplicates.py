@@ -4,8 +4,9 @@
    sketch (512 parity bits, each sample flipping one) and, in part, 24 band keys of 4 samples each.
 2. Texts with equal sets are one text from here on.
 3. Texts that share a band key are candidates.  Each is first compared only with the least and the
-   greatest document of all its buckets and with its partner in buckets of two; the population count of the XOR of two odd sketches estimates
-   their similarity and drops the clearly different ones, then the full sets decide.
+   greatest document of all its buckets and with its partner in buckets of two; the population count
+   of the XOR of two odd sketches estimates their similarity and drops the clearly different ones,
+   then the full sets decide.
 4. Buckets that still hold several groups compare the members of different groups with each other,
    in blocks, so that no link between different texts is lost while a large group of copies, joined
    in step 3, never turns into all of its pairs.
