@@ -86,8 +86,8 @@ def run_page_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_sample_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = load(spark, base_dir, "incident_reports")
-    return PV.sample_rows(df, SAMPLE_SIZE, SAMPLE_SEED).select("row_id", "data_as_of")
+    df = load(spark, base_dir, "incident_reports").select("row_id", "data_as_of")
+    return PV.sample_rows(df, SAMPLE_SIZE, SAMPLE_SEED)
 
 
 def run_average_rank(spark: SparkSession, base_dir: str) -> DataFrame:
