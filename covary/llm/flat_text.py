@@ -79,7 +79,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(factor: np.uint64, n: int, known: dict = {}) -> np.ndarray:
+class Powers(dict):
+    """Powers of each factor, as far as they were needed; goes to executors empty."""
+
+    def __reduce__(self):
+        return Powers, ()
+
+
+def _powers(factor: np.uint64, n: int, known: dict = Powers()) -> np.ndarray:
     if len(known.get(factor, ())) < n:
         steps = np.full(max(n, PIECE_BYTES + 1), factor)
         steps[0] = 1

@@ -8,7 +8,6 @@ whether the allowed licences satisfy it.
 from __future__ import annotations
 
 import re
-from functools import cache
 
 import ahocorasick
 import pyarrow as pa
@@ -49,7 +48,6 @@ _COLUMNS = (
 )
 
 
-@cache
 def automaton() -> ahocorasick.Automaton:
     """All phrases between spaces, with their labels; the tag has none."""
     found = ahocorasick.Automaton()
@@ -117,13 +115,13 @@ def evaluate(postfix: list[str], allowed: frozenset[str]) -> tuple[bool, set[str
     return bool(stack[0]), labels
 
 
-def scan(text: bytes, allowed: frozenset[str] = ALLOWED) -> tuple:
-    """Words, notices and expressions of one text, in the order of the result's columns."""
+def scan(text: bytes, phrases: ahocorasick.Automaton, allowed: frozenset[str] = ALLOWED) -> tuple:
+    """Words, notices (found by ``phrases``) and expressions of one text, in the order of the result's columns."""
     words = text.translate(_WORDS).split()
     joined = b" " + b" ".join(words) + b" "
     base, labels, places, tagged = [], set(), 0, False
     seen = word = 0
-    for end, (length, label, is_base) in automaton().iter(joined.decode("latin-1")):
+    for end, (length, label, is_base) in phrases.iter(joined.decode("latin-1")):
         if not label:
             tagged = True
             continue
@@ -154,11 +152,12 @@ def scan(text: bytes, allowed: frozenset[str] = ALLOWED) -> tuple:
 
 
 def _scan(batches):
+    phrases = automaton()
     for batch in batches:
         rows = []
         for _, _, data, offsets in T.pieces(batch.column("text")):
             whole = data.tobytes()
-            rows += [scan(whole[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+            rows += [scan(whole[a:b], phrases) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
         kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.string(), pa.bool_()]
         columns = list(zip(*rows, strict=True)) or [[]] * len(kinds)
         names = [c.split()[0] for c in _COLUMNS.split(", ")]
