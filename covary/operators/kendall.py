@@ -24,32 +24,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covary.functions.distributions import normal_two_sided_p
-from covary.operators.ranks import distinct_pairs, rows_below
-from covary.operators.tests import _drop_all, _every_group, _groups
-
-
-def _tie_terms(pairs: DataFrame, col: str, tag: str) -> DataFrame:
-    k = F.col("_k").cast("double")
-    return (
-        pairs.groupBy("_g", col)
-        .agg(F.sum("_c").alias("_k"))
-        .groupBy("_g")
-        .agg(
-            F.sum(k * (k - 1) / 2).alias(f"a{tag}"),
-            F.sum(k * (k - 1) * (k - 2)).alias(f"b{tag}"),
-            F.sum(k * (k - 1) * (2 * k + 5)).alias(f"c{tag}"),
-        )
+from covary.operators.ranks import distinct_pairs, rows_below, values_below
+from covary.operators.tests import _drop_all, _groups, every_group
+
+
+def _tie_terms(counts: DataFrame, tag: str) -> DataFrame:
+    """Sums over the ties of one column; ``counts`` has a row with ``cnt`` for each distinct value."""
+    k = F.col("cnt").cast("double")
+    return counts.groupBy("_g").agg(
+        F.sum(k * (k - 1) / 2).alias(f"a{tag}"),
+        F.sum(k * (k - 1) * (k - 2)).alias(f"b{tag}"),
+        F.sum(k * (k - 1) * (2 * k + 5)).alias(f"c{tag}"),
     )
 
 
-def _terms(pairs: DataFrame) -> DataFrame:
+def _terms(pairs: DataFrame, y_below: DataFrame) -> DataFrame:
     """n, S and the tie terms of each group ``_g``."""
-    # zero-based dense rank of y: distinct y values below
-    yrank = rows_below(pairs.select("_g", "_y").distinct().withColumn("_one", F.lit(1)), ["_g"], "_y", ["_one"])
-    nbits = yrank.groupBy("_g").agg(
-        F.greatest(F.lit(1), F.ceil(F.log2(F.max("_one_below") + 1))).cast("int").alias("_bits")
+    # the zero-based dense rank of a y is the number of distinct values below it
+    nbits = y_below.groupBy("_g").agg(
+        F.greatest(F.lit(1), F.ceil(F.log2(F.max("one_below") + 1))).cast("int").alias("_bits")
     )
-    ranked = pairs.join(yrank.select("_g", "_y", F.col("_one_below").alias("_r")), ["_g", "_y"]).join(nbits, "_g")
+    ranked = pairs.join(y_below.select("_g", "_y", F.col("one_below").alias("_r")), ["_g", "_y"]).join(nbits, "_g")
     bit = F.expr("shiftright(_r, _b) & 1")
     cells = (
         ranked.withColumn("_b", F.explode(F.sequence(F.lit(0), F.col("_bits") - 1)))
@@ -60,18 +55,16 @@ def _terms(pairs: DataFrame) -> DataFrame:
         F.sum(F.col("_c1") * F.col("_c0_below") - F.col("_c0") * F.col("_c1_below")).cast("long").alias("s")
     )
     n = pairs.groupBy("_g").agg(F.sum("_c").alias("n"))
-    return n.join(s, "_g", "left").join(_tie_terms(pairs, "_x", "x"), "_g").join(_tie_terms(pairs, "_y", "y"), "_g")
+    x_counts = pairs.groupBy("_g", "_x").agg(F.sum("_c").alias("cnt"))
+    return n.join(s, "_g", "left").join(_tie_terms(x_counts, "x"), "_g").join(_tie_terms(y_below, "y"), "_g")
 
 
-def kendall_tau_b(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",)) -> DataFrame:
-    """Kendall's tau-b of x and y per group with a normal-approximation p-value.
+def tau_of_pairs(pairs: DataFrame, y_below: DataFrame) -> DataFrame:
+    """Kendall's tau-b per group of distinct pairs: the keys, n, statistic, dof (NULL), p_value.
 
-    Rows where either value is NULL are dropped.  x and y may be of any orderable
-    type (text orders by code point).  Result: by..., n, statistic, dof (NULL),
-    p_value; statistic and p_value are NULL when n < 3 or a column is constant.
+    ``y_below`` holds the values below each ``_y``, as :func:`covary.operators.ranks.values_below` counts them.
     """
-    df, keys = _groups(df, by)
-    stats = _terms(distinct_pairs(df, keys, x, y))
+    stats = _terms(pairs, y_below)
     nd = F.col("n").cast("double")
     n0 = nd * (nd - 1) / 2
     m = nd * (nd - 1)
@@ -83,11 +76,19 @@ def kendall_tau_b(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",
         + 2 * F.col("ax") * F.col("ay") / m
         + F.col("bx") * F.col("by") / (9 * m * (nd - 2))
     )
-    out = stats.select(
-        "_g.*",
-        "n",
-        tau.alias("statistic"),
-        F.lit(None).cast("double").alias("dof"),
-        F.when(ok & (var > 0), sval / F.sqrt(var)).alias("_z"),
+    z = F.when(ok & (var > 0), sval / F.sqrt(var))
+    return stats.select(
+        "_g.*", "n", tau.alias("statistic"), F.lit(None).cast("double").alias("dof"), normal_two_sided_p(z).alias("p_value")
     )
-    return _drop_all(_every_group(df, keys, out.withColumn("p_value", normal_two_sided_p(F.col("_z"))).drop("_z")))
+
+
+def kendall_tau_b(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",)) -> DataFrame:
+    """Kendall's tau-b of x and y per group with a normal-approximation p-value.
+
+    Rows where either value is NULL are dropped.  x and y may be of any orderable
+    type (text orders by code point).  Result: by..., n, statistic, dof (NULL),
+    p_value; statistic and p_value are NULL when n < 3 or a column is constant.
+    """
+    df, keys = _groups(df, by)
+    pairs = distinct_pairs(df, keys, x, y)
+    return _drop_all(every_group(df, keys, tau_of_pairs(pairs, values_below(pairs, "_y"))))

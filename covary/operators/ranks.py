@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covary import session as S
-from covary.operators.tests import _drop_all, _every_group, _groups, correlation_from_moments
+from covary.operators.tests import _drop_all, _groups, correlation_from_moments, every_group
 
 
 def rows_below(counts: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
@@ -42,15 +42,18 @@ def rows_below(counts: DataFrame, keys: Sequence[str], value: str, weights: Sequ
     return out.drop("_part", *[f"_off_{w}" for w in weights])
 
 
-def distinct_value_ranks(df: DataFrame, value: str, weight: str) -> DataFrame:
-    """Average rank of every distinct value per group ``_g``: (_g, value, rank).
+def values_below(df: DataFrame, value: str, weight: str = "_c") -> DataFrame:
+    """Every distinct value per group ``_g`` with its rows, and the rows and distinct values below it.
 
-    ``rank = rows below + (ties + 1) / 2``, 1-based, ties sharing the mean of
-    their positions.  ``weight`` is the count column of pre-aggregated rows.
+    Result: _g, value, cnt, cnt_below, one, one_below.  ``weight`` is the count column of pre-aggregated rows.
     """
-    counts = df.groupBy("_g", value).agg(F.sum(weight).cast("long").alias("cnt"))
-    below = rows_below(counts, ["_g"], value, ["cnt"])
-    return below.select("_g", value, (F.col("cnt_below") + (F.col("cnt") + 1) / 2.0).alias("rank"))
+    counts = df.groupBy("_g", value).agg(F.sum(weight).cast("long").alias("cnt")).withColumn("one", F.lit(1))
+    return rows_below(counts, ["_g"], value, ["cnt", "one"])
+
+
+def average_of_ties() -> Column:
+    """Average rank of a value of :func:`values_below`: 1-based, ties share the mean of their positions."""
+    return F.col("cnt_below") + (F.col("cnt") + 1) / 2.0
 
 
 def distinct_pairs(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
@@ -70,21 +73,18 @@ def average_rank(df: DataFrame, value: str, by: Sequence[str] = ("area_id",), ou
     df, keys = _groups(df, by)
     df = S.cut_lineage(df.withColumn("_g", F.struct(*keys)))
     counts = df.where(F.col(value).isNotNull()).groupBy("_g", value).agg(F.count(F.lit(1)).alias("_c"))
-    ranks = distinct_value_ranks(counts, value, "_c").withColumnRenamed("rank", out)
+    ranks = values_below(counts, value).select("_g", value, average_of_ties().alias(out))
     return _drop_all(df.join(ranks, ["_g", value], "left").drop("_g"))
 
 
-def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",)) -> DataFrame:
-    """Spearman's rho of x and y per group, over rows where both are non-null.
+def rho_of_pairs(pairs: DataFrame, y_below: DataFrame) -> DataFrame:
+    """Spearman's rho per group of :func:`distinct_pairs`: the keys, n, statistic, dof, p_value.
 
-    Identical (x, y) pairs are counted once with a weight, both columns are
-    ranked with :func:`distinct_value_ranks`, and Pearson's r of the ranks is
-    taken from weighted sums centred at the known mean rank (n + 1) / 2.
+    ``y_below`` holds the :func:`values_below` of ``_y``.  Pearson's r of the ranks is taken from weighted sums
+    centred at the known mean rank (n + 1) / 2.
     """
-    df, keys = _groups(df, by)
-    pairs = distinct_pairs(df, keys, x, y)
-    rx = distinct_value_ranks(pairs, "_x", "_c").withColumnRenamed("rank", "_rx")
-    ry = distinct_value_ranks(pairs, "_y", "_c").withColumnRenamed("rank", "_ry")
+    rx = values_below(pairs, "_x").select("_g", "_x", average_of_ties().alias("_rx"))
+    ry = y_below.select("_g", "_y", average_of_ties().alias("_ry"))
     n = pairs.groupBy("_g").agg(F.sum("_c").alias("n"))
     ranked = pairs.join(rx, ["_g", "_x"]).join(ry, ["_g", "_y"]).join(n, "_g")
     mid = (F.col("n") + 1) / 2.0
@@ -96,7 +96,14 @@ def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",)) ->
         F.sum(c * dy * dy).alias("syy"),
     )
     r, dof, p = correlation_from_moments(F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy"))
-    return _drop_all(_every_group(df, keys, m.select("_g.*", "n", r.alias("statistic"), dof.alias("dof"), p.alias("p_value"))))
+    return m.select("_g.*", "n", r.alias("statistic"), dof.alias("dof"), p.alias("p_value"))
+
+
+def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",)) -> DataFrame:
+    """Spearman's rho of x and y per group, over rows where both are non-null."""
+    df, keys = _groups(df, by)
+    pairs = distinct_pairs(df, keys, x, y)
+    return _drop_all(every_group(df, keys, rho_of_pairs(pairs, values_below(pairs, "_y"))))
 
 
 def approx_spearman(df: DataFrame, x: str, y: str, resolution: int = 2000) -> DataFrame:

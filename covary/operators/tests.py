@@ -30,7 +30,7 @@ def _drop_all(df: DataFrame) -> DataFrame:
     return df.drop(GROUP_ALL) if GROUP_ALL in df.columns else df
 
 
-def _every_group(df: DataFrame, keys: list[str], tested: DataFrame) -> DataFrame:
+def every_group(df: DataFrame, keys: list[str], tested: DataFrame) -> DataFrame:
     """``tested`` with a row of n = 0 for every group of ``df`` without a complete pair; a pooled test always has its row."""
     if GROUP_ALL in keys:
         groups = df.agg(F.coalesce(F.max(GROUP_ALL), F.lit(0)).cast(df.schema[GROUP_ALL].dataType).alias(GROUP_ALL))
@@ -41,47 +41,61 @@ def _every_group(df: DataFrame, keys: list[str], tested: DataFrame) -> DataFrame
     return groups.join(renamed, same, "left").drop(*[f"_of_{k}" for k in keys]).withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
 
 
-def _sample_moments(value: Column, tag: str) -> list[Column]:
-    return [
-        F.count(value).alias(f"n{tag}"),
-        F.avg(value).alias(f"m{tag}"),
-        F.coalesce(F.var_samp(value), F.lit(0.0)).alias(f"v{tag}"),
-    ]
+def two_samples(sample1: Column, sample2: Column) -> Column:
+    """Aggregate of counts, means and sample variances of two samples, as one struct.
 
+    The samples are expressions that are NULL for rows outside the sample.
+    """
+    parts = []
+    for tag, value in (("1", sample1.cast("double")), ("2", sample2.cast("double"))):
+        parts += [
+            F.count(value).alias(f"n{tag}"),
+            F.avg(value).alias(f"m{tag}"),
+            F.coalesce(F.var_samp(value), F.lit(0.0)).alias(f"v{tag}"),
+        ]
+    return F.struct(*parts)
 
-def pooled_ttest(df: DataFrame, sample1: Column, sample2: Column, by: Sequence[str] = ("area_id",)) -> DataFrame:
-    """Student's pooled-variance t-test of sample 1 against sample 2, per group.
 
-    ``sample1`` / ``sample2`` are expressions that are NULL for rows outside
-    the sample.  Result: by..., n1, n2, statistic, dof, p_value; statistic and
-    p_value are NULL when dof < 1 or the pooled variance is 0.
+def pooled_t(m: Column) -> tuple[Column, Column, Column]:
+    """Statistic, dof and p-value of Student's pooled-variance t-test from the moments of two samples.
+
+    statistic and p-value are NULL when dof < 1 or the pooled variance is 0.
     """
-    df, keys = _groups(df, by)
-    m = df.groupBy(*keys).agg(*_sample_moments(sample1.cast("double"), "1"), *_sample_moments(sample2.cast("double"), "2"))
-    n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
+    n1, n2 = m["n1"].cast("double"), m["n2"].cast("double")
     dof = n1 + n2 - 2
-    vp = ((n1 - 1) * F.col("v1") + (n2 - 1) * F.col("v2")) / dof
-    ok = (dof >= 1) & (vp > 0)
-    t = F.when(ok, (F.col("m1") - F.col("m2")) / F.sqrt(vp * (1 / n1 + 1 / n2)))
-    out = m.select(*keys, "n1", "n2", t.alias("statistic"), dof.alias("dof"))
-    return _drop_all(out.withColumn("p_value", t_two_sided_p(F.col("statistic"), F.col("dof"))))
+    vp = ((n1 - 1) * m["v1"] + (n2 - 1) * m["v2"]) / dof
+    t = F.when((dof >= 1) & (vp > 0), (m["m1"] - m["m2"]) / F.sqrt(vp * (1 / n1 + 1 / n2)))
+    return t, dof, t_two_sided_p(t, dof)
 
 
-def welch_ttest(df: DataFrame, sample1: Column, sample2: Column, by: Sequence[str] = ("area_id",)) -> DataFrame:
-    """Welch's unequal-variance t-test with Welch-Satterthwaite degrees of freedom, per group.
+def welch_t(m: Column) -> tuple[Column, Column, Column]:
+    """Statistic, dof and p-value of Welch's unequal-variance t-test from the moments of two samples.
 
-    statistic, dof and p_value are NULL when either sample has fewer than 2
-    rows or both variances are 0.
+    All are NULL when either sample has fewer than 2 rows or both variances are 0.
     """
-    df, keys = _groups(df, by)
-    m = df.groupBy(*keys).agg(*_sample_moments(sample1.cast("double"), "1"), *_sample_moments(sample2.cast("double"), "2"))
-    n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
-    a, b = F.col("v1") / n1, F.col("v2") / n2
-    ok = (F.col("n1") >= 2) & (F.col("n2") >= 2) & ((a + b) > 0)
-    t = F.when(ok, (F.col("m1") - F.col("m2")) / F.sqrt(a + b))
+    n1, n2 = m["n1"].cast("double"), m["n2"].cast("double")
+    a, b = m["v1"] / n1, m["v2"] / n2
+    ok = (m["n1"] >= 2) & (m["n2"] >= 2) & ((a + b) > 0)
+    t = F.when(ok, (m["m1"] - m["m2"]) / F.sqrt(a + b))
     dof = F.when(ok, (a + b) * (a + b) / (a * a / (n1 - 1) + b * b / (n2 - 1)))
-    out = m.select(*keys, "n1", "n2", t.alias("statistic"), dof.alias("dof"))
-    return _drop_all(out.withColumn("p_value", t_two_sided_p(F.col("statistic"), F.col("dof"))))
+    return t, dof, t_two_sided_p(t, dof)
+
+
+def _ttest(df: DataFrame, sample1: Column, sample2: Column, by: Sequence[str], result) -> DataFrame:
+    df, keys = _groups(df, by)
+    moments = df.groupBy(*keys).agg(two_samples(sample1, sample2).alias("_m"))
+    t, dof, p = result(F.col("_m"))
+    return _drop_all(moments.select(*keys, "_m.n1", "_m.n2", t.alias("statistic"), dof.alias("dof"), p.alias("p_value")))
+
+
+def pooled_ttest(df: DataFrame, sample1: Column, sample2: Column, by: Sequence[str] = ("area_id",)) -> DataFrame:
+    """Student's t-test of sample 1 against sample 2, per group: by..., n1, n2, statistic, dof, p_value."""
+    return _ttest(df, sample1, sample2, by, pooled_t)
+
+
+def welch_ttest(df: DataFrame, sample1: Column, sample2: Column, by: Sequence[str] = ("area_id",)) -> DataFrame:
+    """Welch's t-test of sample 1 against sample 2, per group: by..., n1, n2, statistic, dof, p_value."""
+    return _ttest(df, sample1, sample2, by, welch_t)
 
 
 def correlation_from_moments(n: Column, sxy: Column, sxx: Column, syy: Column) -> tuple[Column, Column, Column]:
@@ -98,20 +112,20 @@ def correlation_from_moments(n: Column, sxy: Column, sxx: Column, syy: Column) -
     return r, dof, F.when(r.isNotNull(), p)
 
 
-def pearson(df: DataFrame, x: str | Column, y: str | Column, by: Sequence[str] = ("area_id",)) -> DataFrame:
-    """Pearson r of x and y over rows where both are non-null, with its p-value, per group.
+def comoments(x: Column, y: Column) -> Column:
+    """Aggregate of the count and the centred co-moments of rows where both values are non-null, as one struct.
 
-    Uses the centred co-moments of ``regr_sxy`` / ``regr_sxx`` / ``regr_syy``
-    (not ``corr``, which raises on a constant column under ANSI mode).
+    Not ``corr``, which raises on a constant column under ANSI mode.
     """
-    df, keys = _groups(df, by)
-    xc = (F.col(x) if isinstance(x, str) else x).cast("double")
-    yc = (F.col(y) if isinstance(y, str) else y).cast("double")
-    m = df.groupBy(*keys).agg(
-        F.regr_count(yc, xc).alias("n"),
-        F.regr_sxy(yc, xc).alias("sxy"),
-        F.regr_sxx(yc, xc).alias("sxx"),
-        F.regr_syy(yc, xc).alias("syy"),
+    x, y = x.cast("double"), y.cast("double")
+    return F.struct(
+        F.regr_count(y, x).alias("n"), F.regr_sxy(y, x).alias("sxy"), F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy")
     )
+
+
+def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",)) -> DataFrame:
+    """Pearson r of x and y over rows where both are non-null, with its p-value, per group."""
+    df, keys = _groups(df, by)
+    moments = df.groupBy(*keys).agg(comoments(F.col(x), F.col(y)).alias("_m")).select(*keys, "_m.*")
     r, dof, p = correlation_from_moments(F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy"))
-    return _drop_all(m.select(*keys, "n", r.alias("statistic"), dof.alias("dof"), p.alias("p_value")))
+    return _drop_all(moments.select(*keys, "n", r.alias("statistic"), dof.alias("dof"), p.alias("p_value")))

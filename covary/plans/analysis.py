@@ -7,9 +7,7 @@ and every test reads that copy.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covary import session as S
@@ -33,7 +31,6 @@ FAMILIES = [
     ("kendalls_correlation", ["kendall", "kendall_flag"]),
     ("spearmans_correlation", ["spearman", "spearman_flag"]),
 ]
-T_TESTS = {"ttest_threshold", "ttest_columns", "ttest_welch"}
 
 # Label line and statistic name of each test in the report files.
 REPORT_LABELS = {
@@ -75,10 +72,18 @@ def materialised_panel(spark: SparkSession, base_dir: str, by: tuple[str, ...] =
 # ---------------------------------------------------------------- tests on a panel
 
 
+def heat_samples(threshold: float = HOT_THRESHOLD) -> tuple[Column, Column]:
+    """Daily counts with a reading above the threshold, and the others."""
+    return tuple(F.when(hot, F.col("event_count")) for hot in (F.col("reading") > threshold, F.col("reading") <= threshold))
+
+
+def rain_samples() -> tuple[Column, Column]:
+    """Daily counts of days with rain, and of those without."""
+    return tuple(F.when(F.col("flag") == flag, F.col("event_count")) for flag in ("YES", "NO"))
+
+
 def ttest_threshold(panel: DataFrame, threshold: float = HOT_THRESHOLD) -> DataFrame:
-    hot = F.when(F.col("reading") > threshold, F.col("event_count"))
-    rest = F.when(F.col("reading") <= threshold, F.col("event_count"))
-    return TT.pooled_ttest(panel, hot, rest)
+    return TT.pooled_ttest(panel, *heat_samples(threshold))
 
 
 def ttest_columns(panel: DataFrame) -> DataFrame:
@@ -86,9 +91,7 @@ def ttest_columns(panel: DataFrame) -> DataFrame:
 
 
 def ttest_welch(panel: DataFrame) -> DataFrame:
-    yes = F.when(F.col("flag") == "YES", F.col("event_count"))
-    no = F.when(F.col("flag") == "NO", F.col("event_count"))
-    return TT.welch_ttest(panel, yes, no)
+    return TT.welch_ttest(panel, *rain_samples())
 
 
 def pearson(panel: DataFrame) -> DataFrame:
@@ -128,37 +131,55 @@ TESTS = {
 }
 
 
+def moment_tests(panel: DataFrame) -> DataFrame:
+    """All t-tests and Pearson tests from one aggregation: area_id, test, n, statistic, dof, p_value."""
+    count, reading = F.col("event_count"), F.col("reading")
+    samples = {
+        "ttest_threshold": (heat_samples(), TT.pooled_t),
+        "ttest_columns": ((reading, count), TT.pooled_t),
+        "ttest_welch": (rain_samples(), TT.welch_t),
+    }
+    correlated = {"pearson": reading, "point_biserial": encode_flag("flag")}
+    moments = panel.groupBy("area_id").agg(
+        *[TT.two_samples(*pair).alias(test) for test, (pair, _) in samples.items()],
+        *[TT.comoments(x, count).alias(test) for test, x in correlated.items()],
+    )
+    results = {test: (F.col(test)["n1"] + F.col(test)["n2"], *result(F.col(test))) for test, (_, result) in samples.items()}
+    for test in correlated:
+        m = F.col(test)
+        results[test] = (m["n"], *TT.correlation_from_moments(m["n"], m["sxy"], m["sxx"], m["syy"]))
+    rows = [
+        F.struct(F.lit(test).alias("test"), n.alias("n"), statistic.alias("statistic"), dof.alias("dof"), p.alias("p_value"))
+        for test, (n, statistic, dof, p) in results.items()
+    ]
+    return moments.select("area_id", F.inline(F.array(*rows)))
+
+
 def rank_tests(panel: DataFrame) -> DataFrame:
-    """Both Kendall and both Spearman tests, each kind in one pass: area_id, test, n, statistic, dof, p_value.
+    """Both Kendall and both Spearman tests from one set of pairs: area_id, test, n, statistic, dof, p_value.
 
     Reading and flag share one column of (number, text) pairs, which order like their only value.
     """
     number = F.when(F.col("reading").isNotNull(), F.struct(F.col("reading").alias("number"), F.lit(None).cast("string").alias("text")))
     text = F.when(F.col("flag").isNotNull(), F.struct(F.lit(None).cast("double").alias("number"), F.col("flag").alias("text")))
-
-    def against(reading_test: str, flag_test: str) -> DataFrame:
-        both = F.array(F.struct(F.lit(reading_test).alias("test"), number.alias("other")), F.struct(F.lit(flag_test).alias("test"), text.alias("other")))
-        return panel.select("area_id", "event_count", F.inline(both))
-
-    by = ("area_id", "test")
-    return K.kendall_tau_b(against("kendall", "kendall_flag"), "event_count", "other", by).unionByName(
-        R.spearman(against("spearman", "spearman_flag"), "event_count", "other", by)
-    )
+    both = F.array(F.struct(F.lit("").alias("ending"), number.alias("other")), F.struct(F.lit("_flag").alias("ending"), text.alias("other")))
+    rows = panel.select("area_id", "event_count", F.inline(both))
+    pairs = R.distinct_pairs(rows, ["area_id", "ending"], "event_count", "other")
+    below = R.values_below(pairs, "_y")
+    tested = [
+        result.withColumn("test", F.concat(F.lit(test), "ending")).drop("ending")
+        for test, result in (("kendall", K.tau_of_pairs(pairs, below)), ("spearman", R.rho_of_pairs(pairs, below)))
+    ]
+    names = F.array(*[F.lit(test) for test in ("kendall", "kendall_flag", "spearman", "spearman_flag")])
+    every = panel.select("area_id").distinct().select("area_id", F.explode(names).alias("test"))
+    return TT.every_group(every, ["area_id", "test"], tested[0].unionByName(tested[1]))
 
 
 def analysis_report(panel: DataFrame) -> DataFrame:
     """All nine tests on one panel: one row per area and test."""
-    ranked = rank_tests(panel)
-    rank_names = {"kendall", "kendall_flag", "spearman", "spearman_flag"}
-    parts = [ranked.select("area_id", "test", "n", "statistic", F.col("dof").cast("double").alias("dof"), "p_value")]
-    for test in TESTS.keys() - rank_names:
-        n = (F.col("n1") + F.col("n2")) if test in T_TESTS else F.col("n")
-        parts.append(TESTS[test](panel).select(
-            "area_id", F.lit(test).alias("test"), n.cast("long").alias("n"), F.col("statistic").cast("double").alias("statistic"),
-            F.col("dof").cast("double").alias("dof"), F.col("p_value").cast("double").alias("p_value"),
-        ))
     family = F.create_map(*[F.lit(x) for name, tests in FAMILIES for test in tests for x in (test, name)])
-    return reduce(DataFrame.unionByName, parts).withColumn("family", family[F.col("test")]).select(*BATTERY_COLUMNS)
+    tested = moment_tests(panel).unionByName(rank_tests(panel))
+    return tested.withColumn("family", family[F.col("test")]).select(*BATTERY_COLUMNS)
 
 
 def report_lines(report: DataFrame) -> DataFrame:
@@ -370,9 +391,7 @@ def run_category_rain_welch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Does rain shift some kinds of incident and not others? Welch t-test of the daily count on
     YES days against NO days per area and incident category (trimmed, lower-cased)."""
     panel = category_panel(spark, base_dir)
-    yes = F.when(F.col("flag") == "YES", F.col("event_count"))
-    no = F.when(F.col("flag") == "NO", F.col("event_count"))
-    return TT.welch_ttest(panel, yes, no, by=("area_id", "category"))
+    return TT.welch_ttest(panel, *rain_samples(), by=("area_id", "category"))
 
 
 def kendall_by_year(panel: DataFrame) -> DataFrame:
@@ -391,9 +410,7 @@ def run_district_rain_welch(spark: SparkSession, base_dir: str) -> DataFrame:
     S.tune(spark)
     incidents = load(spark, base_dir, "incident_reports").where(F.col("police_district").isNotNull())
     panel = P.daily_panel(incidents, load(spark, base_dir, "station_daily"), series_b_rows(spark, base_dir), by=("police_district",))
-    yes = F.when(F.col("flag") == "YES", F.col("event_count"))
-    no = F.when(F.col("flag") == "NO", F.col("event_count"))
-    return TT.welch_ttest(panel, yes, no, by=("area_id", "police_district"))
+    return TT.welch_ttest(panel, *rain_samples(), by=("area_id", "police_district"))
 
 
 def lag_pearson(panel: DataFrame, lag_days: int = 1) -> DataFrame:
