@@ -11,6 +11,7 @@ from covary import session as S
 from covary.functions.dates import month_spine
 from covary.operators import panel as P
 from covary.operators.preview import preview_columns
+from covary.operators.versions import CURRENT_COLUMNS
 from covary.plans import analysis as A
 from covary.plans import feed as FJ
 from covary.sources import feed as FD
@@ -31,7 +32,9 @@ def run_fetch_and_analyze(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The landed feed is merged into the incident log (newer versions win, new
     reports are added); the panel is built from the merged log, the station
-    series and the scraped series, and the test battery runs on it.
+    series and the scraped series, and the test battery runs on it.  A report
+    counts once, in its current version, on its incident_date; without a date
+    it doesn't count, as in every panel.
     """
     S.tune(spark)
     root = S.job_output(spark, "fetch_and_analyze_run", base_dir)
@@ -45,9 +48,8 @@ def run_fetch_and_analyze(spark: SparkSession, base_dir: str) -> DataFrame:
 
     incidents = load(spark, base_dir, "incident_reports")
     landed_back = spark.read.parquet(root + "/landed_feed")
-    merged_current = FJ.merge_landed(incidents, landed_back.select(*FD.LANDED_COLUMNS))
-    dated = merged_current.withColumn("incident_date", F.to_date("incident_datetime"))
-    panel = P.daily_panel(dated, station, spark.read.parquet(root + "/series_b"))
+    current = FJ.merge_landed(incidents, landed_back.select(*FD.LANDED_COLUMNS), [*CURRENT_COLUMNS, "incident_date"])
+    panel = P.daily_panel(current, station, spark.read.parquet(root + "/series_b"))
     panel.write.mode("overwrite").partitionBy("area_id").parquet(root + "/panel")
     report = S.cut_lineage(A.analysis_report(A.read_panel(spark, root + "/panel")))
     A.write_report_files(A.report_lines(report), root + "/reports")

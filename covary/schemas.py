@@ -1,7 +1,7 @@
 """Declared schemas of the inputs and of the dataset kinds.
 
-Inputs are read with these schemas instead of inference, so a drifting file
-fails loudly rather than changing types downstream.
+Inputs are read with these schemas instead of inference, so types never change
+downstream: a column of another type fails, a missing one reads as NULL.
 """
 
 from __future__ import annotations

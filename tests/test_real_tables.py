@@ -67,7 +67,7 @@ def test_feed_scan_matches_walk(spark, data_dir):
     feed = pd.read_parquet(os.path.join(base, "feed_pages.parquet"))
     expected = walk(feed)
     pages, parsed, path = FJ.scan(spark, base)
-    state = {r.area_id: r for r in FD.scan_state(pages, parsed, path).collect()}
+    state = {r.area_id: r for r in FD.scan_state(pages, FD.consumed_pages(parsed, path)).collect()}
     for area, (nxt, complete, n_pages, records) in expected.items():
         s = state[area]
         assert (s.next_offset, s.complete, s.pages_done, s.records) == (nxt, complete, n_pages, len(records))
