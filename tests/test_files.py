@@ -108,7 +108,7 @@ def test_conformed_files_keep_all_columns(spark):
     files = spark.createDataFrame([(1, "w.csv", content), (2, "other.csv", "a\n1\n")], "file_id long, path string, content string")
     parsed = FL.parse_files(files)
     kinds = FL.file_status(parsed).select("file_id", FL.dataset_kind(F.col("fields")).alias("kind"))
-    row = FL.conform_kind(FL.field_values(parsed), kinds, "series_b").collect()
+    row = FL.conform_kind(parsed, kinds, "series_b").collect()
     assert len(row) == 1 and len(row[0]) == 2 + len(fields)
     assert row[0]["date"] == dt.date(2020, 1, 2)
     assert [row[0][c] for c in SERIES_B_COLUMNS] == [k + 0.5 for k in range(16)]
@@ -122,3 +122,11 @@ def test_save_and_load_by_extension(spark, tmp_path, extension):
     assert sorted(SK.load_table(spark, f"{tmp_path}/table.{extension}", df.schema).collect()) == sorted(df.collect())
     with pytest.raises(ValueError):
         SK.save_table(df, f"{tmp_path}/table.txt")
+
+
+def test_repeated_files_keep_all_their_records(spark):
+    """Made-up exports: a file delivered twice gives its records twice, without a shuffle."""
+    files = spark.createDataFrame([(1, "a.csv", "x,y,x\n1,,3\n4,5\n")] * 2 + [(None, "b.csv", None)], "file_id long, path string, content string")
+    wide = FL.wide_records(FL.parse_files(files), ["x", "y", "z"])
+    assert sorted(tuple(r) for r in wide.collect()) == [(1, "3", None, None)] * 2 + [(1, "4", "5", None)] * 2
+    assert "Exchange" not in wide._jdf.queryExecution().toString()

@@ -1,14 +1,22 @@
 """Summaries, splits, samples and reports of the jobs against pandas on the same panel."""
 
+import csv
+import io
+import json
 import os
+import re
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from covary.plans import analysis as A
+from covary.plans import feed as FEED
 from covary.plans import files as FJ
+from covary.plans import modes as MJ
 from covary.plans import tables as TJ
+from covary.session import job_output
 from covary.sources.tables import load
 
 
@@ -85,3 +93,107 @@ def test_written_report_holds_the_battery(spark, base):
                 for name in ("statistic", "p_value"):
                     assert (line[name] is None) == (result[name] is None)
                     assert line[name] is None or line[name] == pytest.approx(result[name], rel=1e-9, abs=1e-12)
+
+
+def shape_of(path, content):
+    """Format, records and field names of an export file, read without the library."""
+    kind = re.search(r"\.(csv|json|yaml)$", path)
+    if kind is None:
+        return None, None, None
+    if kind[1] == "csv":
+        header, *rows = csv.reader(io.StringIO(content))
+        return "csv", len(rows), set(header)
+    if kind[1] == "json":
+        value = json.loads(content)
+        if isinstance(value, dict):
+            return "json", len(next(iter(value.values()))), set(value)
+        return "json", len(value), {k for record in value for k in record}
+    return "yaml", len(re.findall(r"^- ", content, re.M)), set(re.findall(r"^(?:- |  )([A-Za-z_]+):", content, re.M))
+
+
+def test_shapes_of_export_files(spark, base):
+    files = pd.read_parquet(os.path.join(base, "export_files.parquet"))
+    auto = {r.file_id: r for r in FJ.run_read_auto(spark, base).collect()}
+    preview = {r.file_id: r for r in FJ.run_static_preview(spark, base).collect()}
+    kinds = {r.file_id: r.kind for r in FJ.run_read_dataset(spark, base).collect()}
+    assert len(files) == len(auto) == len(preview) == len(kinds)
+    names = {"station.csv": "series_a", "weather.json": "series_b", "weather.yaml": "series_b", "incidents.yaml": "events"}
+    for f in files.itertuples():
+        form, records, fields = shape_of(f.path, f.content)
+        assert tuple(auto[f.file_id])[1:] == (form, records, None if form else "unknown format")
+        found = preview[f.file_id]
+        assert (found.path, found.format, found.row_count, found.column_count) == (f.path, form, records, fields and len(fields))
+        assert found.kind == kinds[f.file_id] == names.get(os.path.basename(f.path))
+
+
+def grouped_panel(panel, base, column, clean=lambda x: x):
+    """Daily counts per area and value of an incident column beside the days' readings and flags."""
+    log = pd.read_parquet(os.path.join(base, "incident_reports.parquet"), columns=["area_id", "incident_date", column])
+    log = log.assign(of=clean(log[column]), day=pd.to_datetime(log["incident_date"])).dropna(subset=["of", "day", "area_id"])
+    counts = log.groupby(["area_id", "of", "day"]).size().rename("events").reset_index()
+    days = panel.assign(day=pd.to_datetime(panel["day"]))[["area_id", "day", "flag", "reading"]]
+    return counts.merge(days, on=["area_id", "day"]).groupby(["area_id", "of"])
+
+
+def test_category_pearson(spark, base, panel):
+    found = {(r.area_id, r.category): r for r in A.run_category_pearson(spark, base).collect()}
+    groups = dict(list(grouped_panel(panel, base, "incident_category", lambda c: c.str.strip().str.lower())))
+    assert set(found) == set(groups)
+    for key, g in groups.items():
+        g = g.dropna(subset=["reading"])
+        assert found[key].n == len(g)
+        if len(g) < 3 or g["events"].nunique() == 1 or g["reading"].nunique() == 1:
+            assert found[key].statistic is None
+        else:
+            assert found[key].statistic == pytest.approx(np.corrcoef(g["reading"].astype(float), g["events"])[0, 1], abs=1e-9)
+
+
+def test_district_rain_welch(spark, base, panel):
+    found = {(r.area_id, r.police_district): r for r in A.run_district_rain_welch(spark, base).collect()}
+    groups = dict(list(grouped_panel(panel, base, "police_district")))
+    assert set(found) == set(groups)
+    for key, g in groups.items():
+        yes, no = (g["events"][g["flag"] == flag] for flag in ("YES", "NO"))
+        assert (found[key].n1, found[key].n2) == (len(yes), len(no))
+        spread = yes.var() / max(len(yes), 1) + no.var() / max(len(no), 1)
+        if min(len(yes), len(no)) < 2 or spread == 0:
+            assert found[key].statistic is None
+        else:
+            assert found[key].statistic == pytest.approx((yes.mean() - no.mean()) / spread**0.5, abs=1e-9)
+
+
+def test_analysis_run_writes_its_panel_and_tables(spark, base, panel):
+    for _ in range(2):  # a rerun replaces all outputs
+        rows = {(r.area_id, r.test): r for r in A.run_analyze(spark, base).collect()}
+    assert len(rows) == 9 * panel["area_id"].nunique()
+    root = job_output(spark, "analyze_run", base)
+    assert A.read_panel(spark, root + "/panel").count() == len(panel)
+    assert A.read_report_files(spark, root + "/reports").count() == 2 * len(rows)
+    totals = Counter(tuple(r) for r in spark.read.parquet(root + "/rain_totals").collect())
+    assert totals == Counter(tuple(r) for r in A.run_totals_by_flag(spark, base).collect())
+    years = pd.to_datetime(panel["day"]).dt.year
+    assert spark.read.parquet(root + "/yearly_trends").count() == len(panel[panel["reading"].notna()].groupby(["area_id", years]))
+
+
+def test_fetch_and_analyze_counts_each_report_once(spark, base):
+    rows = MJ.run_fetch_and_analyze(spark, base).collect()
+    written = A.read_panel(spark, job_output(spark, "fetch_and_analyze_run", base) + "/panel").toPandas()
+    columns = ["row_id", "area_id", "incident_date", "data_as_of"]
+    landed = FEED.land_feed(*FEED.scan(spark, base)).select(*columns).toPandas()
+    log = load(spark, base, "incident_reports").select(*columns).toPandas()
+    both = pd.concat([log, landed]).sort_values("data_as_of", kind="stable").groupby("row_id").tail(1).dropna(subset=["incident_date"])
+    want = both.groupby(["area_id", "incident_date"]).size().to_dict()
+    assert written.groupby(["area_id", "day"])["event_count"].max().to_dict() == want
+    assert len(rows) == 9 * written["area_id"].nunique()
+
+
+def test_scrape_preview_shapes(spark, base):
+    shapes = {(r.dataset, r.area_id): (r["rows"], r["columns"]) for r in MJ.run_scrape_preview(spark, base).collect()}
+    records = Counter(r.area_id for r in FEED.run_read_paged_api(spark, base).collect())
+    assert {area for name, area in shapes if name == "incidents"} >= set(records)
+    for (name, _), (rows, columns) in shapes.items():
+        assert 0 < rows <= (MJ.PREVIEW_RECORDS if name == "incidents" else 31 * MJ.PREVIEW_MONTHS) and columns > 10
+    root = job_output(spark, "scrape_preview", base)
+    for name in ("weather_preview", "incident_preview"):
+        shown = spark.read.parquet(f"{root}/{name}")
+        assert shown.count() == MJ.PREVIEW_ROWS and all(c == c.title() for c in shown.columns)
