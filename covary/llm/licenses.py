@@ -36,8 +36,17 @@ MORE_NOTICES = {
 TAG = "spdx license identifier"
 ALLOWED = frozenset({"mit", "apache-2", "bsd", "bsd-2-clause", "bsd-3-clause", "isc", "cc-by", "cc0", "public-domain", "unlicense"})
 
-_EXPRESSION = re.compile(rb"(?i)spdx[^a-z0-9]license[^a-z0-9]identifier:[ \t]*([^\r\n]*)")
+#: Identifiers without a digit, which running text could otherwise be taken for.
+PLAIN_IDENTIFIERS = ALLOWED | frozenset(
+    "beerware curl fair ftl gpl lgpl agpl icu ijg imagemagick info-zip json libpng libtiff ncsa net-snmp netcdf ntp openssl php postgresql psf qhull ruby "
+    "sendmail sissl sleepycat tcl upl vim wtfpl xinetd xnet zed zlib".split()
+)
+
+_TAGGED = r"spdx[^a-z0-9]license[^a-z0-9]identifier:"
+_EXPRESSION = re.compile(rf"(?i){_TAGGED}[ \t]*((?:(?!{_TAGGED})[^\r\n])*)".encode())
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+#: A token with what may stand before it inside an expression.
+_NEXT = re.compile(r"""[\s"'`]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?)""")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 #: A-Z to a-z, all other ASCII characters but letters and digits to spaces.
 _WORDS = bytes(b if keep else 32 for b, keep in zip(T.LOWER.tolist(), T.ALNUM.tolist(), strict=True))
@@ -96,6 +105,40 @@ def parse_expression(text: str) -> list[str] | None:
     return out + waiting[::-1]
 
 
+def _is_identifier(word: str) -> bool:
+    return any(c.isdigit() for c in word) or word in PLAIN_IDENTIFIERS or word.startswith("licenseref-") or word.endswith("-exception")
+
+
+def leading_expression(text: str) -> str:
+    """The longest licence expression that ``text`` begins with; empty if there is none.
+
+    Words count as licences if they look like identifiers or follow an operator in capitals.
+    """
+    end = at = depth = 0
+    operand_next, before = True, ""
+    while found := _NEXT.match(text, at):
+        token, at = found[1], found.end()
+        word = token.lower()
+        if operand_next != (word not in _BINDING and token != ")"):
+            break
+        if token == "(":
+            depth += 1
+        elif token == ")":
+            depth -= 1
+            if depth < 0:
+                break
+        elif word in _BINDING:
+            operand_next = True
+        elif _is_identifier(word) or before in ("AND", "OR", "WITH"):
+            operand_next = False
+        else:
+            break
+        if not operand_next and not depth:
+            end = at
+        before = token
+    return text[:end]
+
+
 def evaluate(postfix: list[str], allowed: frozenset[str]) -> tuple[bool, set[str]]:
     """Whether ``allowed`` licences satisfy the expression, and the labels of all that it names."""
     stack: list[bool | str] = []
@@ -136,6 +179,7 @@ def scan(text: bytes, phrases: ahocorasick.Automaton, allowed: frozenset[str] =
     if tagged:
         for found in _EXPRESSION.findall(text):
             expression = found.decode("utf-8", "replace").strip(" \t*/#-<>!")
+            expression = leading_expression(expression) or expression  # a name that isn't known stands alone on its line
             if postfix := parse_expression(expression):
                 ok, named = evaluate(postfix, allowed)
                 permitted = ok if permitted is None else permitted and ok
@@ -174,7 +218,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     expressions; permitted: whether the allowed licences satisfy them, or cover all notices.
 
     Words are runs of ASCII letters, digits and all non-ASCII characters.  Null and empty texts have no words and
-    no labels (empty strings).  An expression that can't be parsed adds nothing.
+    no labels (empty strings).  An expression ends where other text or the next tag begins; a tag without one
+    adds nothing.
     """
     T.limit_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
