@@ -4,7 +4,7 @@ Every rule is a canonical address: a host, which also stands for its subdomains,
 path.  A page's address has one candidate for each shape of rule (number of host labels, length of
 path).  A blocked Bloom filter of the listed addresses, one 64-bit block for each, lets through only
 candidates that may be listed; an exact hash join with the list removes the false ones, and the
-longest rule left decides.
+longest rule left decides.  Lists of blocked sites are fallback rules: they decide where no other fits.
 """
 
 from __future__ import annotations
@@ -22,6 +22,14 @@ SITE_RULES = [
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 ]
+#: Well-known sites for adults, of betting and of advert delivery, which hold no text to learn from.
+BLOCKED_SITES = (
+    "bongacams.com chaturbate.com livejasmin.com onlyfans.com pornhub.com redtube.com spankbang.com stripchat.com xhamster.com xnxx.com xvideos.com "
+    "youporn.com "
+    "1xbet.com 888casino.com bet365.com betfair.com betway.com bwin.com draftkings.com fanduel.com pokerstars.com stake.com unibet.com williamhill.com "
+    "adnxs.com criteo.com doubleclick.net exoclick.com googleadservices.com googlesyndication.com openx.net outbrain.com popads.net propellerads.com "
+    "pubmatic.com quantserve.com rubiconproject.com scorecardresearch.com taboola.com"
+).split()
 #: Verdict for an address that no rule fits.
 UNLISTED = "allow"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -40,14 +48,15 @@ def path_of(url: Column) -> Column:
 def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) -> DataFrame:
     """One row per row of ``pages`` (page_id, url): page_id, host, path, rule, verdict.
 
-    ``rules`` has host, path and verdict.  The longest rule that fits wins; of equally long ones that
-    with the longer host, then one that allows.  A null address or one without ``://`` has an empty
+    ``rules`` has host, path and verdict, and may have ``fallback``: such rules count only where no other fits.
+    The longest rule that fits wins; of equally long ones that with the longer host, then one that allows.  A null address or one without ``://`` has an empty
     host and path and fits no rule.  Repeated pages give repeated rows; an empty list leaves every
     page ``unlisted``.
     """
+    fallback = F.coalesce("fallback", F.lit(False)) if "fallback" in rules.columns else F.lit(False)
     listed = rules.where("host is not null and path is not null").select(
         F.concat("host", "path").alias("key"), F.length("host").alias("host_length"), "host", "path",
-        F.col("verdict").alias("rule_verdict"),
+        F.col("verdict").alias("rule_verdict"), fallback.alias("fallback"),
     )
     words = bloom.build(listed.select(F.xxhash64("key")).distinct())
     shapes = listed.select(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length")).distinct().collect()
@@ -77,7 +86,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) ->
         )
     else:
         hits = listed.select(F.col("host").alias("of_host"), F.col("path").alias("of_path"), "*").limit(0)
-    order = F.struct(F.length("key"), "host_length", F.when(F.col("rule_verdict") == "allow", 1).otherwise(0))
+    order = F.struct(~F.col("fallback"), F.length("key"), "host_length", F.when(F.col("rule_verdict") == "allow", 1).otherwise(0))
     best = hits.groupBy("of_host", "of_path").agg(
         F.max_by(F.struct("key", "rule_verdict"), order).alias("best")
     )
@@ -87,7 +96,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) ->
     )
 
 
+def site_rules(spark: SparkSession) -> DataFrame:
+    """``SITE_RULES``, and ``BLOCKED_SITES`` as fallback."""
+    rows = [(*rule, False) for rule in SITE_RULES] + [(host, "", "block", True) for host in BLOCKED_SITES]
+    return spark.createDataFrame(rows, "host string, path string, verdict string, fallback boolean")
+
+
 def run_judge_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict of the site rules on every address of the ``pages`` table."""
-    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
-    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), rules)
+    """Verdict of the site rules and the blocked sites on every address of the ``pages`` table."""
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), site_rules(spark))
