@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covary.llm import flat_text as T
@@ -21,6 +21,8 @@ from covary.llm.training_rows import bounded_sample, held_out, may_learn
 
 #: Documents of each label to learn from.
 TRAINING_DOCUMENTS = 2500
+#: Bytes of text of each label to learn from; the document that reaches them is still taken whole.
+TRAINING_BYTES = 16 << 20
 #: Beginnings of a word, in bytes, that are features beside the whole word.
 PREFIXES = (4, 5, 6, 7, 8)
 BUCKET_BITS = 18
@@ -189,11 +191,13 @@ def fit_field(features: np.ndarray, labels: np.ndarray, first: np.ndarray) -> tu
 
 
 def _fit(batches, share: dict[int, float]):
-    """One row with the model of a sample (text, toxic) that a single task can hold; none if a label is missing."""
+    """One row with the model of a sample (text, toxic, and the number of texts its label had before it was bounded) that a single task can hold; none if a label is missing."""
     sample = list(batches)
     toxic = np.array([x for batch in sample for x in batch.column("toxic").to_pylist()], bool)
     if toxic.all() or not toxic.any():
         return
+    drawn = np.concatenate([batch.column("drawn").to_numpy() for batch in sample])
+    share = {label: part * (toxic == label).sum() / drawn[toxic == label][0] for label, part in share.items()}
     features, first = [], [np.zeros(1, np.int64)]
     for batch in sample:
         for _, _, data, offsets in T.pieces(batch.column("text")):
@@ -221,15 +225,30 @@ def _fit(batches, share: dict[int, float]):
     )
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel | None:
-    """Model of ``labels.toxic``, from whole texts of about ``most`` documents with each label; None if one label is missing.
+def training_texts(documents: DataFrame, labels: DataFrame, most: int, most_bytes: int) -> tuple[DataFrame, dict]:
+    """Whole texts (text, toxic, drawn) of about ``most`` documents with each label, and each label's sampled share.
 
-    A document that is labelled more than once counts as toxic if any label says so.
+    Where texts are long there are fewer: a label takes no further one once it has ``most_bytes`` of text.  ``drawn`` is the
+    number of texts that its label had before.
     """
     rows = labels.where(may_learn(F.col("doc_id")) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen, share = bounded_sample(rows, "toxic", most)
     texts = documents.where(may_learn(F.col("doc_id")) & F.col("text").isNotNull()).select("doc_id", F.col("text").cast("string").alias("text"))
     sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct()
+    of_label = Window.partitionBy("toxic")
+    before = F.sum(F.octet_length("text")).over(of_label.orderBy(F.xxhash64("text"), "text").rowsBetween(Window.unboundedPreceding, -1))
+    sized = sample.withColumns({"before": F.coalesce(before, F.lit(0)), "drawn": F.count("*").over(of_label)})
+    return sized.where(F.col("before") < most_bytes).drop("before"), share
+
+
+def learn_toxicity(
+    documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, most_bytes: int = TRAINING_BYTES
+) -> ToxicityModel | None:
+    """Model of ``labels.toxic``, from the ``training_texts``; None if one label is missing.
+
+    A document that is labelled more than once counts as toxic if any label says so.
+    """
+    sample, share = training_texts(documents, labels, most, most_bytes)
     fitted = sample.repartition(1).sortWithinPartitions("text").mapInArrow(
         lambda batches: _fit(batches, share), "weights binary, moves array<double>, document array<double>"
     ).collect()
