@@ -30,6 +30,8 @@ from covary.llm.storage import new_folder, stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Slots of a vector that travel together, and vectors that one task adds up.
 BLOCK, FAN = 1 << 16, 16
+#: Tokens that are aligned at once; the texts that reach them are still taken whole.
+PIECE_TOKENS = 1 << 18
 PAIR = np.int64(1 << 32)
 
 _ENCODED = "doc_id long, a array<int>, b array<int>"
@@ -195,6 +197,17 @@ class Links:
         return ["".join(signs[x:y])[:-1] for x, y in zip(first[:-1], first[1:], strict=True)]
 
 
+def _pieces(batches):
+    """Encoded texts (doc_id, a, b) in turn, a few at a time."""
+    for batch in batches:
+        ends = sum(batch.column(name).offsets.to_numpy().astype(np.int64) for name in "ab")
+        first = 0
+        while first < len(batch):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + PIECE_TOKENS, "right")) - 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def _lengths(tokens: list[bytes]) -> np.ndarray:
     return np.array([len(t) for t in tokens], np.int64)
 
@@ -223,7 +236,7 @@ def count_links(encoded: DataFrame, lengths: tuple[np.ndarray, np.ndarray], slot
 
     def run(batches):
         counts = np.zeros(len(slots.keys), np.int64)
-        for batch in batches:
+        for batch in _pieces(batches):
             found = slots.find(Links.of(batch, *lengths).pairs())
             if (found < 0).any():
                 raise ValueError("linked tokens without a slot")
@@ -271,7 +284,7 @@ def align_tokens(documents: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     def run(batches):
         sizes = len(lengths[0]), len(lengths[1])
         names = [f"{k}{sign}" for size, signs in zip(sizes, (",|", ",;"), strict=True) for sign in signs for k in range(size)]
-        for batch in batches:
+        for batch in _pieces(batches):
             links = Links.of(batch, *lengths)
             pairs = links.pairs()
             count = counts[slots.find(pairs)]
