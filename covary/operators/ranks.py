@@ -42,6 +42,19 @@ def rows_below(counts: DataFrame, keys: Sequence[str], value: str, weights: Sequ
     return out.drop("_part", *[f"_off_{w}" for w in weights])
 
 
+def least_above(rows: DataFrame, keys: Sequence[str], value: str, measure: str, out: str, itself: bool = True) -> DataFrame:
+    """``rows`` (distinct on keys + value) with the least ``measure`` of all rows of their group with a greater ``value``.
+
+    The row's own measure counts too if ``itself``.  Like :func:`rows_below` it works on shares of a group.  Keys must not be NULL.
+    """
+    keys = list(keys)
+    parts = S.cut_lineage(rows.repartitionByRange(*keys, value).withColumn("_part", F.spark_partition_id()))
+    inside = Window.partitionBy(*keys, "_part").orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, 0 if itself else -1)
+    later = Window.partitionBy(*keys).orderBy(F.desc("_part")).rowsBetween(Window.unboundedPreceding, -1)
+    least = parts.groupBy(*keys, "_part").agg(F.min(measure).alias("_least")).select(*keys, "_part", F.min("_least").over(later).alias("_later"))
+    return parts.join(least, keys + ["_part"]).withColumn(out, F.least(F.min(measure).over(inside), "_later")).drop("_part", "_later")
+
+
 def values_below(df: DataFrame, value: str, weight: str = "_c") -> DataFrame:
     """Every distinct value per group ``_g`` with its rows, and the rows and distinct values below it.
 
@@ -77,6 +90,11 @@ def average_rank(df: DataFrame, value: str, by: Sequence[str] = ("area_id",), ou
     return _drop_all(df.join(ranks, ["_g", value], "left").drop("_g"))
 
 
+def dof_of_pairs() -> Column:
+    """Degrees of freedom of a correlation of ``n`` pairs, also where there are none."""
+    return (F.col("n") - 2).cast("double")
+
+
 def rho_of_pairs(pairs: DataFrame, y_below: DataFrame) -> DataFrame:
     """Spearman's rho per group of :func:`distinct_pairs`: the keys, n, statistic, dof, p_value.
 
@@ -103,7 +121,7 @@ def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",)) ->
     """Spearman's rho of x and y per group, over rows where both are non-null."""
     df, keys = _groups(df, by)
     pairs = distinct_pairs(df, keys, x, y)
-    return _drop_all(every_group(df, keys, rho_of_pairs(pairs, values_below(pairs, "_y"))))
+    return _drop_all(every_group(df, keys, rho_of_pairs(pairs, values_below(pairs, "_y")))).withColumn("dof", dof_of_pairs())
 
 
 def approx_spearman(df: DataFrame, x: str, y: str, resolution: int = 2000) -> DataFrame:

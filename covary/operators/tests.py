@@ -59,12 +59,13 @@ def two_samples(sample1: Column, sample2: Column) -> Column:
 def pooled_t(m: Column) -> tuple[Column, Column, Column]:
     """Statistic, dof and p-value of Student's pooled-variance t-test from the moments of two samples.
 
-    statistic and p-value are NULL when dof < 1 or the pooled variance is 0.
+    statistic and p-value are NULL when a sample is empty, dof < 1 or the pooled variance is 0.
     """
     n1, n2 = m["n1"].cast("double"), m["n2"].cast("double")
     dof = n1 + n2 - 2
-    vp = ((n1 - 1) * m["v1"] + (n2 - 1) * m["v2"]) / dof
-    t = F.when((dof >= 1) & (vp > 0), (m["m1"] - m["m2"]) / F.sqrt(vp * (1 / n1 + 1 / n2)))
+    zero = F.lit(0.0)
+    vp = ((n1 - 1) * m["v1"] + (n2 - 1) * m["v2"]) / F.nullif(dof, zero)
+    t = F.when((dof >= 1) & (vp > 0), (m["m1"] - m["m2"]) / F.sqrt(vp * (1 / F.nullif(n1, zero) + 1 / F.nullif(n2, zero))))
     return t, dof, t_two_sided_p(t, dof)
 
 
@@ -74,7 +75,7 @@ def welch_t(m: Column) -> tuple[Column, Column, Column]:
     All are NULL when either sample has fewer than 2 rows or both variances are 0.
     """
     n1, n2 = m["n1"].cast("double"), m["n2"].cast("double")
-    a, b = m["v1"] / n1, m["v2"] / n2
+    a, b = (m[v] / F.nullif(n, F.lit(0.0)) for v, n in (("v1", n1), ("v2", n2)))
     ok = (m["n1"] >= 2) & (m["n2"] >= 2) & ((a + b) > 0)
     t = F.when(ok, (m["m1"] - m["m2"]) / F.sqrt(a + b))
     dof = F.when(ok, (a + b) * (a + b) / (a * a / (n1 - 1) + b * b / (n2 - 1)))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 GRID_POINTS = 100
+#: Rows of the panel that one task repeats for every replicate.
+ROWS_PER_TASK = 20_000
 REPLICATES = 1000
 POISSON_TERMS = 12
 
@@ -76,11 +78,13 @@ def trend_band(
     lines = trend_lines(rows, x, y, keys).where(F.col("slope").isNotNull())
     ranges = rows.groupBy(*keys).agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
 
-    row_hash = F.xxhash64(*[F.col(c) for c in rows.columns])
-    # every row is repeated once per replicate: spread the rows over all task
-    # slots first so the repetition and the partial sums run in parallel
-    slots = panel.sparkSession.sparkContext.defaultParallelism
-    reps = rows.join(lines.select(*keys), keys, "left_semi").repartition(slots).select(
+    # equal rows are numbered, so that each is drawn by itself
+    numbered = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).withColumn("_copy", F.explode(F.expr("sequence(1, _copies)")))
+    row_hash = F.xxhash64(*rows.columns, "_copy")
+    # every row is repeated once per replicate: spread the rows over all task slots, or more tasks if there are many rows, so that
+    # the repetition and the partial sums run in parallel
+    tasks = max(panel.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+    reps = numbered.join(lines.select(*keys), keys, "left_semi").repartition(tasks).select(
         *keys,
         F.col(x).cast("double").alias("_x"),
         F.col(y).cast("double").alias("_y"),

@@ -32,18 +32,20 @@ FAMILIES = [
     ("spearmans_correlation", ["spearman", "spearman_flag"]),
 ]
 
-# Label line and statistic name of each test in the report files.
+# Label and statistic name of each test in the report files.
 REPORT_LABELS = {
     "ttest_threshold": ("T-test of the daily count: reading above 65 against the rest", "T-statistic"),
     "ttest_columns": ("T-test of the reading against the daily count (unpaired)", "T-statistic"),
-    "pearson": ("Pearson correlation of the reading and the daily count", "Pearson's correlation"),
+    "pearson": ("Pearson correlation of the reading and the daily count", "Pearson's Correlation"),
     "ttest_welch": ("Welch t-test of the daily count: rainy days against dry days", "T-statistic"),
-    "point_biserial": ("Pearson correlation of the rain flag (1/0) and the daily count", "Pearson's correlation"),
-    "kendall": ("Kendall correlation of the daily count and the reading", "Kendall's tau"),
-    "kendall_flag": ("Kendall correlation of the rain flag and the daily count", "Kendall's tau"),
-    "spearman": ("Spearman correlation of the daily count and the reading", "Spearman's rho"),
-    "spearman_flag": ("Spearman correlation of the rain flag and the daily count", "Spearman's rho"),
+    "point_biserial": ("Pearson correlation of the rain flag (1/0) and the daily count", "Pearson's Correlation"),
+    "kendall": ("Kendall correlation of the daily count and the reading", "Correlation"),
+    "kendall_flag": ("Kendall correlation of the rain flag and the daily count", "Correlation"),
+    "spearman": ("Spearman correlation of the daily count and the reading", "correlation"),
+    "spearman_flag": ("Spearman correlation of the rain flag and the daily count", "correlation"),
 }
+# The family whose reports hold label and numbers in one line.
+ONE_LINE_FAMILY = "spearmans_correlation"
 
 BATTERY_COLUMNS = ["area_id", "family", "test", "n", "statistic", "dof", "p_value"]
 
@@ -172,7 +174,8 @@ def rank_tests(panel: DataFrame) -> DataFrame:
     ]
     names = F.array(*[F.lit(test) for test in ("kendall", "kendall_flag", "spearman", "spearman_flag")])
     every = panel.select("area_id").distinct().select("area_id", F.explode(names).alias("test"))
-    return TT.every_group(every, ["area_id", "test"], tested[0].unionByName(tested[1]))
+    found = TT.every_group(every, ["area_id", "test"], tested[0].unionByName(tested[1]))
+    return found.withColumn("dof", F.when(F.col("test").startswith("spearman"), R.dof_of_pairs()))
 
 
 def analysis_report(panel: DataFrame) -> DataFrame:
@@ -183,28 +186,26 @@ def analysis_report(panel: DataFrame) -> DataFrame:
 
 
 def report_lines(report: DataFrame) -> DataFrame:
-    """Lines of the per-area, per-family report files: a label line, then the numbers.
+    """Lines of the per-area, per-family report files: a label line and the numbers, or both in one line.
 
     Numbers are written at full double precision; NULL is written as ``nan``.
     """
-    order = {t: i for _, tests in FAMILIES for i, t in enumerate(tests)}
-    idx = F.create_map(*[x for t, i in order.items() for x in (F.lit(t), F.lit(i))])
-    labels = F.create_map(*[x for t, (lab, _) in REPORT_LABELS.items() for x in (F.lit(t), F.lit(lab))])
-    names = F.create_map(*[x for t, (_, nm) in REPORT_LABELS.items() for x in (F.lit(t), F.lit(nm))])
-
-    def num(c):
-        return F.coalesce(F.col(c).cast("string"), F.lit("nan"))
-
-    value_line = F.concat(names[F.col("test")], F.lit("="), num("statistic"), F.lit(", p-value="), num("p_value"))
-    base = report.select("area_id", "family", "test", "statistic", "p_value", idx[F.col("test")].alias("_i"))
-    label_rows = base.select(
-        "area_id", "family", (F.col("_i") * 2 + 1).cast("int").alias("line_no"),
-        labels[F.col("test")].alias("text"), F.lit(None).cast("double").alias("statistic"), F.lit(None).cast("double").alias("p_value"),
-    )
-    value_rows = base.select(
-        "area_id", "family", (F.col("_i") * 2 + 2).cast("int").alias("line_no"), value_line.alias("text"), "statistic", "p_value"
+    def of_test(values: dict) -> Column:
+        return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("test")]
+
+    place = of_test({test: i for _, tests in FAMILIES for i, test in enumerate(tests)})
+    label, name = (of_test({test: texts[k] for test, texts in REPORT_LABELS.items()}) for k in (0, 1))
+    statistic, p_value = (F.coalesce(F.col(c).cast("string"), F.lit("nan")) for c in ("statistic", "p_value"))
+    numbers = F.concat(name, F.lit("="), statistic, F.lit(", p-value="), p_value)
+
+    def line(number: Column, text: Column, *values: Column) -> Column:
+        return F.struct(number.cast("int").alias("line_no"), text.alias("text"), *[v.cast("double").alias(c) for v, c in zip(values, ("statistic", "p_value"), strict=True)])
+
+    own, none = (F.col("statistic"), F.col("p_value")), (F.lit(None), F.lit(None))
+    lines = F.when(F.col("family") == ONE_LINE_FAMILY, F.array(line(place + 1, F.concat(label, F.lit(": "), numbers), *own))).otherwise(
+        F.array(line(2 * place + 1, label, *none), line(2 * place + 2, numbers, *own))
     )
-    return label_rows.unionByName(value_rows)
+    return report.select("area_id", "family", F.inline(lines))
 
 
 def write_report_files(lines: DataFrame, path: str) -> None:
@@ -227,7 +228,7 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("family").cast("string").alias("family"),
         F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_pos", "_line"),
     )
-    pattern = r"^[^=]+=([^,]+), p-value=(.+)$"
+    pattern = r"^[^=]+=([^,=]+), p-value=([^=]+)$"
     stat = F.when(F.col("_line").rlike(pattern), F.expr(f"try_cast(regexp_extract(_line, '{pattern}', 1) as double)"))
     pval = F.when(F.col("_line").rlike(pattern), F.expr(f"try_cast(regexp_extract(_line, '{pattern}', 2) as double)"))
     return lines.select(

@@ -15,6 +15,7 @@ plain DataFrame work.
 
 from __future__ import annotations
 
+import math
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -135,6 +136,10 @@ def parse_marked_tables(html: str | None) -> tuple[str, list[list[list[str]]]]:
     return STATUS_OK, parser.tables
 
 
+#: Pages that one task parses.
+PAGES_PER_TASK = 5_000
+
+
 def _parse_partition(batches):
     cols = ["page_id", "area_id", "month", "fetched_at", "status", "tables", "ragged",
             "table_idx", "row_idx", "col_idx", "value"]
@@ -183,11 +188,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     have a NULL ``table_idx``; cell rows repeat the page's metadata.
     """
     # Parsing is CPU-bound Python; spread the pages over all task slots first
-    # (a page table is a few files, and one split would parse it in one task).
-    slots = pages.sparkSession.sparkContext.defaultParallelism
+    # (a page table is a few files, and one split would parse it in one task),
+    # or over more tasks if there are many pages.
+    tasks = max(pages.sparkSession.sparkContext.defaultParallelism, math.ceil(pages.count() / PAGES_PER_TASK))
     return (
         pages.select("page_id", "area_id", "month", "fetched_at", "html")
-        .repartition(slots, "page_id")
+        .repartition(tasks, "page_id")
         .mapInPandas(_parse_partition, PARSED_SCHEMA)
     )
 

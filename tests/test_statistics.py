@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -340,3 +341,62 @@ def test_rank_tests_keep_groups_without_a_pair(spark):
         for rows in (df, df.limit(0)):
             pooled = test(rows, "x", "y", by=()).collect()
             assert [(r.n, r.statistic) for r in pooled] == [(0, None)]
+
+
+def test_battery_survives_empty_samples(spark):
+    """Areas without hot days, with only hot days, without readings, without flags and with one day."""
+    days = [dt.date(2020, 5, d) for d in range(1, 9)]
+    rows = [(1, d, k + 1, "NO", 40.0 + k) for k, d in enumerate(days)] + [(2, d, k * k, "YES", 70.0 + k) for k, d in enumerate(days)]
+    rows += [(3, d, k, "NO" if k % 2 else "YES", None) for k, d in enumerate(days)] + [(4, d, k, None, 60.0 + k) for k, d in enumerate(days)]
+    rows += [(5, days[0], 7, "YES", 80.0)]
+    panel = spark.createDataFrame(rows, "area_id long, day date, event_count long, flag string, reading double")
+    report = {(r.area_id, r.test): r for r in A.analysis_report(panel).collect()}
+    assert len(report) == 5 * 9
+    for area in (1, 2, 3, 5):
+        assert report[area, "ttest_threshold"].statistic is None
+    assert report[3, "ttest_columns"].statistic is None and report[3, "ttest_columns"].n == 8
+    assert report[4, "ttest_threshold"].statistic is not None
+    for (_, test), r in report.items():
+        if test.startswith(("spearman", "pearson", "point")):
+            assert r.dof == r.n - 2
+    for single in ("ttest_threshold", "ttest_columns", "ttest_welch", "spearman", "spearman_flag"):
+        for r in A.TESTS[single](panel).collect():
+            assert (r.statistic, r.dof) == (report[r.area_id, single].statistic, report[r.area_id, single].dof)
+
+
+def test_report_files_line_by_line(panel, tmp_path):
+    A.write_report_files(A.report_lines(A.analysis_report(panel)), str(tmp_path))
+    found = {}
+    for family, _ in A.FAMILIES:
+        (file,) = (tmp_path / "area_id=1" / f"family={family}").glob("part-*")
+        found[family] = [re.sub(r"-?[0-9][0-9.E-]+", lambda m: f"{float(m[0]):.4f}", line) for line in file.read_text().splitlines()]
+    values = {r.test: f"{r.statistic:.4f}, p-value={r.p_value:.4f}" for r in A.analysis_report(panel).collect()}
+    label = {test: text.replace("65", "65.0000") for test, (text, _) in A.REPORT_LABELS.items()}
+    assert found == {
+        "t_test_pearsons_correlation": [
+            label["ttest_threshold"], f"T-statistic={values['ttest_threshold']}",
+            label["ttest_columns"], f"T-statistic={values['ttest_columns']}",
+            label["pearson"], f"Pearson's Correlation={values['pearson']}",
+        ],
+        "t_test_rain_pearsons_correlation": [
+            label["ttest_welch"], f"T-statistic={values['ttest_welch']}",
+            label["point_biserial"], f"Pearson's Correlation={values['point_biserial']}",
+        ],
+        "kendalls_correlation": [
+            label["kendall"], f"Correlation={values['kendall']}", label["kendall_flag"], f"Correlation={values['kendall_flag']}",
+        ],
+        "spearmans_correlation": [
+            f"{label['spearman']}: correlation={values['spearman']}", f"{label['spearman_flag']}: correlation={values['spearman_flag']}",
+        ],
+    }
+
+
+def test_band_draws_equal_rows_separately(spark):
+    """Eight equal rows at each end: drawn together, the band would be nearly three times as wide."""
+    day = dt.date(2020, 1, 1)
+    rows = [(1, day, y, x) for x, ys in ((0.0, (1, 3)), (10.0, (11, 13))) for y in ys for _ in range(8)]
+    panel = spark.createDataFrame(rows, "area_id long, day date, event_count long, reading double")
+    ends = [r for r in TR.trend_band(panel, seed=3).collect() if r.grid_idx in (0, 99)]
+    s = (32 / 30) ** 0.5
+    for r in ends:
+        assert (r.upper - r.lower) / 2 == pytest.approx(1.96 * s * (1 / 32 + 25 / 800) ** 0.5, rel=0.2)

@@ -84,12 +84,15 @@ def test_union_batches(spark, base):
 def test_written_report_holds_the_battery(spark, base):
     battery = {(r.area_id, r.test): r for r in A.run_analysis_report(spark, base).collect()}
     lines = {(r.area_id, r.family, r.line_no): r for r in A.run_write_report(spark, base).collect()}
-    assert len(lines) == 2 * len(battery)
+    assert len(lines) == 16 * len(battery) // 9
     for area in {a for a, _ in battery}:
         for family, tests in A.FAMILIES:
             for k, test in enumerate(tests):
-                assert lines[area, family, 2 * k + 1].statistic is None
-                line, result = lines[area, family, 2 * k + 2], battery[area, test]
+                place = k + 1
+                if family != "spearmans_correlation":
+                    place = 2 * k + 2
+                    assert lines[area, family, place - 1].statistic is None
+                line, result = lines[area, family, place], battery[area, test]
                 for name in ("statistic", "p_value"):
                     assert (line[name] is None) == (result[name] is None)
                     assert line[name] is None or line[name] == pytest.approx(result[name], rel=1e-9, abs=1e-12)
@@ -168,7 +171,7 @@ def test_analysis_run_writes_its_panel_and_tables(spark, base, panel):
     assert len(rows) == 9 * panel["area_id"].nunique()
     root = job_output(spark, "analyze_run", base)
     assert A.read_panel(spark, root + "/panel").count() == len(panel)
-    assert A.read_report_files(spark, root + "/reports").count() == 2 * len(rows)
+    assert A.read_report_files(spark, root + "/reports").count() == 16 * len(rows) // 9
     totals = Counter(tuple(r) for r in spark.read.parquet(root + "/rain_totals").collect())
     assert totals == Counter(tuple(r) for r in A.run_totals_by_flag(spark, base).collect())
     years = pd.to_datetime(panel["day"]).dt.year
