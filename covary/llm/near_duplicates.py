@@ -7,9 +7,10 @@
    greatest document of all its buckets and with its partner in buckets of two; the population count
    of the XOR of two odd sketches estimates their similarity and drops the clearly different ones,
    then the full sets decide.
-4. Buckets that still hold several groups compare the members of different groups with each other,
-   in blocks, so that no link between different texts is lost while a large group of copies, joined
-   in step 3, never turns into all of its pairs.
+4. Buckets that still hold several groups compare the members of different groups with each other, in
+   blocks that hold as many shingles as a task can: first their sketches, then the full sets of those that may be
+   alike.  Groups that turn out to be linked are one from then on, so a block gives at most one link for each
+   member, and a large group of copies never turns into all of its pairs.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ SAMPLES = 192
 BITS = 512
 #: Sketches that estimate less than this are not compared further: over four standard errors below the limit.
 LEAST_ESTIMATE = PERCENT / 100 - 0.19
-#: Members of a bucket that are compared with each other in one block.
-BLOCK = 512
+#: Shingles of a bucket's members that make a block; the text that reaches them is still taken whole.
+BLOCK_SHINGLES = 1 << 19
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -134,38 +135,85 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(_linked("set_a", "set_b")).select("a", "b")
 
 
-def _across_groups(bands: DataFrame, texts: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links between different groups in buckets of three or more texts, compared block by block.
+def link_groups(
+    group: np.ndarray, left: np.ndarray, sketches: np.ndarray, bands: np.ndarray, sets: list[np.ndarray], band: int = 0
+) -> list[tuple[int, int]]:
+    """Links (places of two members) that join the groups of a block as far as they belong together.
 
-    The join condition compares sketches and then full sets, so that only links leave the join.
+    Members of the ``left`` block are compared with all others, or with each other if there are no others.  A pair that already
+    shares one of the first ``band`` bands is compared there and not here.
     """
-    placed = bands.join(groups, bands.doc_id == groups.node, "left").select(
-        "band", "doc_id", F.coalesce("group", "doc_id").alias("group")
+    group, size = group.copy(), np.array([len(s) for s in sets])
+    starts = np.concatenate([[0], np.cumsum(size)])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    marked = np.zeros(int(codes.max()) + 1 if len(codes) else 0, bool)
+    names, counts = np.unique(group, return_counts=True)
+    outside = group != names[counts.argmax()]  # a pair of two groups has a member outside the largest
+    most, found, both = most_differing_bits(LEAST_ESTIMATE), [], left.all()
+    for k in np.flatnonzero(outside):
+        other = group != group[k]
+        if both:
+            other[:k] &= ~outside[:k]
+        else:
+            other &= left != left[k]
+            if not left[k]:
+                other &= ~outside
+        near = np.flatnonzero(other)
+        near = near[100 * np.minimum(size[near], size[k]) >= PERCENT * np.maximum(size[near], size[k])]
+        near = near[np.bitwise_count(sketches[near] ^ sketches[k]).sum(axis=1) <= most]
+        near = near[~(bands[near, :band] == bands[k, :band]).any(axis=1)]
+        if not len(near):
+            continue
+        marked[codes[starts[k] : starts[k + 1]]] = True
+        ends = np.cumsum(size[near])
+        at = np.arange(ends[-1]) + np.repeat(starts[near] - ends + size[near], size[near])
+        common = np.add.reduceat(marked[codes[at]], ends - size[near], dtype=np.int64)
+        marked[codes[starts[k] : starts[k + 1]]] = False
+        for j in near[(100 + PERCENT) * common >= PERCENT * (size[near] + size[k])]:
+            if group[j] != group[k]:
+                found.append((int(k), int(j)))
+                group[group == group[j]] = group[k]
+    return found
+
+
+def _link_blocks(batches):
+    for batch in batches:
+        rows = []
+        for k, band in enumerate(batch.column("band_no").to_pylist()):
+            members = batch.column("members").slice(k, 1).flatten()
+            group, left, ids = (members.field(c).to_numpy(zero_copy_only=False) for c in ("group", "left", "doc_id"))
+            n = len(ids)
+            sketches, bands = (members.field(c).flatten().to_numpy().reshape(n, -1) for c in ("sketch", "bands"))
+            shingles = members.field("shingles")
+            flat, offsets = shingles.flatten().to_numpy(), shingles.offsets.to_numpy()
+            sets = np.split(flat, (offsets[1:-1] - offsets[0]))
+            rows += [sorted((int(ids[a]), int(ids[b]))) for a, b in link_groups(group, left, sketches.view(np.uint64), bands, sets, band)]
+        if rows:
+            a, b = zip(*rows, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _across_groups(texts: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links between different groups in buckets of three or more texts, compared block by block."""
+    placed = texts.join(groups, texts.doc_id == groups.node, "left").select(
+        "doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("group"), F.posexplode("bands").alias("band_no", "band")
     )
-    mixed = placed.groupBy("band").agg(
-        F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high")
+    mixed = placed.groupBy("band_no", "band").agg(
+        F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"), F.sum("n_shingles").alias("shingles")
     ).where("size > 2 and low < high")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    members = (
-        placed.join(mixed.select("band", blocks.alias("blocks")), "band")
-        .join(texts.select("doc_id", "n_shingles", "sketch"), "doc_id")
-        .join(sets, "doc_id")
-        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    blocks = F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    pairs = (
+        placed.join(mixed.select("band_no", "band", blocks.alias("blocks")), ["band_no", "band"])
+        .select("doc_id", "group", "band_no", "band", own.alias("own"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
     )
-    left = members.withColumn("other", F.explode(F.expr("sequence(own, blocks - 1)")))
-    right = members.withColumnRenamed("own", "other").withColumn("own", F.explode(F.expr("sequence(0, other)")))
-    same_block = (F.col("x.own") < F.col("x.other")) | (F.col("x.doc_id") < F.col("y.doc_id"))
-    return (
-        left.alias("x")
-        .join(
-            right.alias("y"),
-            (F.col("x.band") == F.col("y.band")) & (F.col("x.own") == F.col("y.own"))
-            & (F.col("x.other") == F.col("y.other")) & same_block
-            & (F.col("x.group") != F.col("y.group")) & _alike("x", "y") & _linked("x.shingles", "y.shingles"),
-        )
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
+    member = F.struct("group", (F.col("own") <= F.col("other")).alias("left"), "doc_id", "sketch", "bands", "shingles")
+    met = (
+        pairs.join(texts.select("doc_id", "sketch", "bands"), "doc_id").join(sets, "doc_id")
+        .groupBy("band_no", "band", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+        .agg(F.collect_list(member).alias("members"))
     )
+    return met.select("band_no", "members").mapInArrow(_link_blocks, "a long, b long").distinct()
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -183,14 +231,13 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     narrow = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketched = stored(narrow.mapInArrow(_sketch, _SKETCHED), "sketches")
     first = sketched.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("text_id"))
+    # copies of a text may be many: only their numbers go through this join, and sketches stay with the first copy
     placed = stored(
-        sketched.join(first, "set_key", "left").select(
-            "doc_id", "n_shingles", F.coalesce("text_id", "doc_id").alias("text_id"),
-            *(F.when(F.col("doc_id") == F.col("text_id"), F.col(c)).alias(c) for c in ("sketch", "bands")),
-        ),
+        sketched.select("doc_id", "n_shingles", "set_key").join(first, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("text_id", "doc_id").alias("text_id")),
         "texts",
     )
-    texts = placed.where("bands is not null").dropDuplicates(["doc_id", "sketch"])
+    kept = sketched.join(first.select(F.col("text_id").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi")
+    texts = stored(kept.select("doc_id", "n_shingles", "sketch", "bands").dropDuplicates(["doc_id", "sketch"]), "sketches")
     bands = texts.select("doc_id", F.explode("bands").alias("band"))
     ends = bands.groupBy("band").agg(
         F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("size")
@@ -214,8 +261,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
     links = stored(_confirmed(likely, sets), "links")
     groups = groups_of(links)
-    open_bands = texts.join(involved, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
-    more = stored(_across_groups(open_bands, texts, sets, groups), "links")
+    more = stored(_across_groups(texts.join(involved, "doc_id", "left_semi"), sets, groups), "links")
     if not more.isEmpty():
         groups = groups_of(links.unionByName(more))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "text_id"))
