@@ -48,7 +48,8 @@ class ItemIndex:
             least = np.array([
                 np.multiply.outer(_factors, (self.sets[i] >> np.uint64(32)).astype(np.uint32)).min(axis=1) for i in items
             ])
-            bits = max(12, (64 * len(items)).bit_length())
+            # the fewer bits a table has for each item, the more blocks are looked up in vain; the tables stay small all the same
+            bits = min(max(12, (64 * len(items)).bit_length()), max(17, (8 * len(items)).bit_length()))
             samples = []
             for k in range(SAMPLES):
                 order = np.argsort(least[:, k], kind="stable")
@@ -109,7 +110,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Null or empty texts match nothing; a repeated document or item gives the same rows again once; an
     empty table gives no rows.  The items are read in parts of bounded size, so a large benchmark takes
-    more passes over the documents, not more memory.
+    more passes over the documents and no more memory than one part.  Texts of any length are searched whole.
     """
     spark = documents.sparkSession
     T.limit_batches(spark)
@@ -118,11 +119,11 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.where("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     parts = -(-size // PART_BYTES)
-    found = spark.createDataFrame([], _FOUND)
+    found = spark.createDataFrame([], _FOUND)  # each part's result is written before the next part is read
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         index = ItemIndex([r.item_id for r in rows], [r.text for r in rows])
-        found = found.unionByName(texts.mapInArrow(index.search, _FOUND))
+        found = found.unionByName(stored(texts.mapInArrow(index.search, _FOUND), "matches"))
     return found.distinct().withColumn("containment", F.col("n_found") / F.col("n_item_shingles"))
 
 

@@ -51,7 +51,7 @@ def fold_case(data: np.ndarray) -> np.ndarray:
 
 def letter_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each letter byte of the words the buckets of the three and the five bytes around it, and each word's first letter."""
-    inside = np.zeros(len(data) + 1, np.int8)
+    inside = np.zeros(len(data) + 1, np.int16)
     inside[starts] += 1
     np.add.at(inside, ends, -1)
     kept = np.where(np.cumsum(inside[:-1]) > 0, fold_case(data) if len(data) > 1 else T.LOWER[data], 0).astype(np.uint32)
@@ -94,10 +94,10 @@ class LanguageModel:
         order = np.argsort(-counts, kind="stable")
         start = first[:-1][order]
         active = np.searchsorted(-counts[order], -np.arange(1, counts.max(initial=0) + 1), "right")
-        came_from = np.empty(scores.shape, np.int8)
-        labels = np.empty(len(scores), np.int8)
+        came_from = np.empty(scores.shape, np.int16)
+        labels = np.empty(len(scores), np.int16)
         best = np.zeros((len(order), len(self.languages)), np.float32)
-        own = np.arange(len(self.languages), dtype=np.int8)
+        own = np.arange(len(self.languages), dtype=np.int16)
         for t, n in enumerate(active):
             at = start[:n] + t
             top = best[:n].argmax(axis=1)
@@ -105,7 +105,7 @@ class LanguageModel:
             stay = best[:n] >= switched[:, None]
             came_from[at] = np.where(stay, own, top[:, None])
             best[:n] = np.where(stay, best[:n], switched[:, None]) + scores[at]
-        now = best.argmax(axis=1).astype(np.int8)
+        now = best.argmax(axis=1).astype(np.int16)
         for t in range(len(active) - 1, -1, -1):
             n = active[t]
             at = start[:n] + t

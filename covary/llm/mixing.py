@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covary.llm.storage import stored
+from covary.llm.storage import free_names, stored
 
 #: No source is read more often than this.
 MOST_READINGS = 2.0
@@ -116,19 +116,20 @@ def mix_sources(documents: DataFrame, most_readings: float | None = MOST_READING
     Every document occurs at least once.  Budgets are met to a millionth of the source or one document.  Repeated rows
     of one document are taken or left together.  Null or empty texts have no tokens; an empty table stays empty.
     """
+    source_, readings_, end_ = free_names(documents, "_source", "_readings", "_end")
     plan = stored(mix_plan(documents, most_readings, entropy), "plan").select(
-        F.col("source").alias("_source"), F.col("readings").alias("_readings"), F.col("end").alias("_end")
+        F.col("source").alias(source_), F.col("readings").alias(readings_), F.col("end").alias(end_)
     )
-    own = [F.col(c) for c in documents.columns if c not in ("reading", "position")]
-    whole = F.floor("_readings").cast("int")
-    taken = F.shiftrightunsigned(last_order(), 64 - 2 * BLOCK_BITS) <= F.col("_end")
+    own = [F.col(c) for c in documents.columns if c.lower() not in ("reading", "position")]
+    whole = F.floor(readings_).cast("int")
+    taken = F.shiftrightunsigned(last_order(), 64 - 2 * BLOCK_BITS) <= F.col(end_)
     reading = F.explode(F.sequence(F.lit(0), whole - F.when(taken, 0).otherwise(1)))
-    place = F.when(F.col("reading") == F.floor("_readings"), last_order()).otherwise(F.xxhash64("reading", "doc_id", "text"))
+    place = F.when(F.col("reading") == F.floor(readings_), last_order()).otherwise(F.xxhash64("reading", "doc_id", "text"))
     return (
-        documents.select(*own).join(plan, F.col("source").eqNullSafe(F.col("_source")))
-        .select(*own, "_readings", reading.alias("reading"))
-        .withColumn("position", (F.col("reading") + F.shiftrightunsigned(place, 11) / F.lit(float(1 << 53))) / F.col("_readings"))
-        .withColumn("position", F.least("position", F.lit(1.0))).drop("_readings")
+        documents.select(*own).join(plan, F.col("source").eqNullSafe(F.col(source_)))
+        .select(*own, readings_, reading.alias("reading"))
+        .withColumn("position", (F.col("reading") + F.shiftrightunsigned(place, 11) / F.lit(float(1 << 53))) / F.col(readings_))
+        .withColumn("position", F.least("position", F.lit(1.0))).drop(readings_)
     )
 
 

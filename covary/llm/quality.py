@@ -24,12 +24,14 @@ RULES = [
     ("duplicate_line_share", None, 0.5),
 ]
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Polish, Swedish, Turkish, Czech and Indonesian.
 STOP_WORDS = (
     "the of and to in is that for it was on are as with he be at by this from a an or not have "
     "der die das und ist nicht ein eine zu den mit von dem des sich auf für im auch es "
     "le la les des et est un une du que qui dans pour en au par sur il ne pas "
-    "el los las de y que es por con para una del se lo como más no su al"
+    "el los las de y que es por con para una del se lo como más no su al "
+    "il di che è per non sono con della os as do da em um é não het een van dat op te zijn "
+    "i w z na nie się jest to że och att det som på är av ve bir bu için ile je si ale yang dan ini untuk"
 ).split()
 STOP_WORDS += [word.capitalize() for word in STOP_WORDS]
 
@@ -98,11 +100,17 @@ def measures(text: Column) -> Column:
     return _bind(words, lambda w: _bind(lines, lambda x: counted(w, x)))
 
 
+def mostly_latin(text: Column) -> Column:
+    """Whether at least half of a text's letters are Latin, as those of the stop words."""
+    return 2 * F.regexp_count(text, F.lit(r"\p{IsLatin}")) >= F.regexp_count(text, F.lit(r"\p{L}"))
+
+
 def judge_quality(documents: DataFrame, rules: list[tuple[str, float | None, float | None]] = RULES) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): its counts, the ratios of ``rules``, base_failed and kept.
 
     Base limits: 50 words or more, and at most half of the words in repeated three-word windows.  A document
-    that meets them is kept if every ratio lies between the limits of its rule.
+    that meets them is kept if every ratio lies between the limits of its rule.  The share of stop words counts
+    only for texts in Latin script.
 
     A null, empty or blank text has no words and fails.  Repeated rows and an empty table need no special care.
     """
@@ -115,10 +123,14 @@ def judge_quality(documents: DataFrame, rules: list[tuple[str, float | None, flo
         "duplicate_line_share": F.try_divide(m["n_dup_lines"], m["n_lines"]),
     }
     failed = (m["n_words"] < FEWEST_WORDS) | (100 * m["n_repeat_words"] > MOST_REPEATED_PERCENT * m["n_words"])
-    limits = [ratios[name] >= low for name, low, _ in rules if low is not None]
-    limits += [ratios[name] <= high for name, _, high in rules if high is not None]
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return documents.select("doc_id", measures(text).alias("m")).select(
+    limits = [ratios[name] >= low for name, low, _ in rules if low is not None and name != "stop_word_share"]
+    # the script is looked at only where stop words are few
+    limits += [F.when(ratios[name] >= low, True).otherwise(~F.col("latin")) for name, low, _ in rules if low is not None and name == "stop_word_share"]
+    limits += [ratios[name] <= high for name, _, high in rules if high is not None]
+    few = min((low for name, low, _ in rules if name == "stop_word_share" and low is not None), default=0.0)
+    latin = F.when(m["n_stop_words"] >= few * m["n_words"], True).otherwise(mostly_latin(text))
+    return documents.select("doc_id", "text", measures(text).alias("m")).select("doc_id", "m", latin.alias("latin")).select(
         "doc_id", *(m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         *(ratios[name].alias(name) for name, _, _ in rules),
         failed.alias("base_failed"),

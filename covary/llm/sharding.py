@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covary.llm.storage import stored
+from covary.llm.storage import free_names, stored
 
 SHARD_BYTES = 64 << 20
 #: Bits of the hash that are tried at once.
@@ -67,6 +67,7 @@ def assign_shards(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     shard_bits are replaced, all others stay.  An empty table has no shards.  Overflow pages are numbered
     within the partitions of the input, which should therefore be a stored table.
     """
+    key_, slot_, shard_, bits_, alone_, part_ = free_names(documents, "_key", "_slot", "_shard", "_bits", "_alone", "_part")
     key = F.xxhash64(F.col("doc_id"), F.col("text").cast("string"))
     units = stored(
         documents.select(key.alias("key"), text_bytes().alias("n_bytes"))
@@ -78,22 +79,22 @@ def assign_shards(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     first = F.call_function("shiftleft", F.col("prefix"), (F.lit(depth) - F.col("bits")).cast("int"))
     name = F.when(F.col("bits") == 0, "all").otherwise(F.lpad(F.bin("prefix"), F.col("bits"), F.lit("0")))
     directory = buckets.select(
-        F.explode(F.sequence(first, first + slots - 1)).alias("_slot"), name.alias("_shard"), F.col("bits").alias("_bits")
+        F.explode(F.sequence(first, first + slots - 1)).alias(slot_), name.alias(shard_), F.col("bits").alias(bits_)
     )
-    own = [F.col(c) for c in documents.columns if c not in ("shard", "shard_bits")]
-    kept = documents.select(*own, key.alias("_key"))
-    alone = units.where(F.col("n_bytes") > limit).select(F.col("key").alias("_alone"))
-    placed = kept.join(directory, _prefix(F.col("_key"), F.lit(depth)) == F.col("_slot"), "left")
+    own = [F.col(c) for c in documents.columns if c.lower() not in ("shard", "shard_bits")]
+    kept = documents.select(*own, key.alias(key_))
+    alone = units.where(F.col("n_bytes") > limit).select(F.col("key").alias(alone_))
+    placed = kept.join(directory, _prefix(F.col(key_), F.lit(depth)) == F.col(slot_), "left")
     if alone.isEmpty():
-        return placed.select(*own, F.col("_shard").alias("shard"), F.col("_bits").alias("shard_bits"))
-    placed = placed.join(alone, F.col("_key") == F.col("_alone"), "left_anti")
-    equal = kept.join(alone, F.col("_key") == F.col("_alone"), "left_semi").withColumn("_part", F.spark_partition_id())
-    order = Window.partitionBy("_key", "_part").orderBy("_key")
+        return placed.select(*own, F.col(shard_).alias("shard"), F.col(bits_).alias("shard_bits"))
+    placed = placed.join(alone, F.col(key_) == F.col(alone_), "left_anti")
+    equal = kept.join(alone, F.col(key_) == F.col(alone_), "left_semi").withColumn(part_, F.spark_partition_id())
+    order = Window.partitionBy(key_, part_).orderBy(key_)
     page = F.floor((F.row_number().over(order) - 1) / F.greatest(F.floor(F.lit(limit) / text_bytes()), F.lit(1)))
     pages = equal.select(
-        *own, F.concat_ws("-", F.lit("equal"), F.hex("_key"), "_part", page).alias("shard"), F.lit(64).alias("shard_bits")
+        *own, F.concat_ws("-", F.lit("equal"), F.hex(key_), part_, page).alias("shard"), F.lit(64).alias("shard_bits")
     )
-    return placed.select(*own, F.col("_shard").alias("shard"), F.col("_bits").alias("shard_bits")).unionByName(pages)
+    return placed.select(*own, F.col(shard_).alias("shard"), F.col(bits_).alias("shard_bits")).unionByName(pages)
 
 
 def write_shards(documents: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:

@@ -46,12 +46,13 @@ def path_of(url: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) -> DataFrame:
-    """One row per row of ``pages`` (page_id, url): page_id, host, path, rule, verdict.
+    """One row per row of ``pages`` (page_id, url): page_id, host, path, rule, verdict, listed.
 
-    ``rules`` has host, path and verdict, and may have ``fallback``: such rules count only where no other fits.
+    ``rules`` has host, path and verdict, and may have ``fallback``: such rules count only where no other fits, and stand in
+    ``listed`` instead of ``rule``.
     The longest rule that fits wins; of equally long ones that with the longer host, then one that allows.  A null address or one without ``://`` has an empty
     host and path and fits no rule.  Repeated pages give repeated rows; an empty list leaves every
-    page ``unlisted``.
+    page ``unlisted``, and without pages there are no rows.
     """
     fallback = F.coalesce("fallback", F.lit(False)) if "fallback" in rules.columns else F.lit(False)
     listed = rules.where("host is not null and path is not null").select(
@@ -61,24 +62,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) ->
     words = bloom.build(listed.select(F.xxhash64("key")).distinct())
     shapes = listed.select(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length")).distinct().collect()
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    keys = [
-        F.when(
-            (F.length("path") >= s.length) & (F.col("host") != ""),
-            F.struct(
-                F.substring_index("host", ".", -s.labels).alias("host"), F.substring("path", 1, s.length).alias("path")
-            ),
-        )
-        for s in shapes
-    ]
+    coded = F.split(F.lit(",".join(str(s.labels << 32 | s.length) for s in shapes)), ",").cast("array<long>")  # one literal, too
+
+    def candidate(shape: Column) -> Column:
+        labels, length = F.shiftright(shape, 32).cast("int"), shape.bitwiseAND(0xFFFFFFFF).cast("int")
+        host = F.call_function("substring_index", F.col("host"), F.lit("."), -labels)
+        fits = (F.length("path") >= length) & (F.col("host") != "")
+        return F.when(fits, F.struct(host.alias("host"), F.substring(F.col("path"), F.lit(1), length).alias("path")))
+
     full = F.split(F.lit(",".join(map(str, words))), ",").cast("array<long>")  # folded to one literal when planned
 
-    def may_be_listed(candidate: Column) -> Column:
-        key_hash = F.xxhash64(F.concat(candidate["host"], candidate["path"]))
+    def may_be_listed(address: Column) -> Column:
+        key_hash = F.xxhash64(F.concat(address["host"], address["path"]))
         bits = bloom.bits_of(key_hash)
-        return candidate.isNotNull() & (F.get(full, bloom.block_of(key_hash, len(words))).bitwiseAND(bits) == bits)
+        return address.isNotNull() & (F.get(full, bloom.block_of(key_hash, len(words))).bitwiseAND(bits) == bits)
 
-    possible = F.filter(F.array_distinct(F.array(*keys)), may_be_listed) if keys else F.array()
-    if keys:
+    possible = F.filter(F.array_distinct(F.transform(coded, candidate)), may_be_listed)
+    if shapes:
         hits = (
             judged.select("host", "path", F.explode(possible).alias("c")).distinct()
             .select(F.col("host").alias("of_host"), F.col("path").alias("of_path"), "c.host", "c.path")
@@ -88,11 +88,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) ->
         hits = listed.select(F.col("host").alias("of_host"), F.col("path").alias("of_path"), "*").limit(0)
     order = F.struct(~F.col("fallback"), F.length("key"), "host_length", F.when(F.col("rule_verdict") == "allow", 1).otherwise(0))
     best = hits.groupBy("of_host", "of_path").agg(
-        F.max_by(F.struct("key", "rule_verdict"), order).alias("best")
+        F.max_by(F.struct("key", "rule_verdict", "fallback"), order).alias("best")
     )
     return judged.join(best, (F.col("host") == F.col("of_host")) & (F.col("path") == F.col("of_path")), "left").select(
-        "page_id", "host", "path", F.col("best.key").alias("rule"),
-        F.coalesce("best.rule_verdict", F.lit(unlisted)).alias("verdict"),
+        "page_id", "host", "path", F.when(~F.col("best.fallback"), F.col("best.key")).alias("rule"),
+        F.coalesce("best.rule_verdict", F.lit(unlisted)).alias("verdict"), F.when(F.col("best.fallback"), F.col("best.key")).alias("listed"),
     )
 
 
