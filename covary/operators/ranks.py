@@ -64,6 +64,22 @@ def values_below(df: DataFrame, value: str, weight: str = "_c") -> DataFrame:
     return rows_below(counts, ["_g"], value, ["cnt", "one"])
 
 
+def pair_values_below(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`values_below` of ``_x`` and of ``_y`` of :func:`distinct_pairs`, from one running sum over both columns."""
+    def only(column: str) -> Column:
+        # a value of one column beside a NULL for the other, so that both kinds share one type
+        return F.struct(F.lit(column).alias("_of"), F.struct(*[
+            (F.col(c) if c == column else F.lit(None).cast(pairs.schema[c].dataType)).alias(c) for c in ("_x", "_y")
+        ]).alias("_v"))
+
+    values = pairs.select("_g", "_c", F.inline(F.array(only("_x"), only("_y"))))
+    counts = values.groupBy("_g", "_of", "_v").agg(F.sum("_c").cast("long").alias("cnt")).withColumn("one", F.lit(1))
+    below = rows_below(counts, ["_g", "_of"], "_v", ["cnt", "one"])
+    return tuple(
+        below.where(F.col("_of") == c).select("_g", F.col(f"_v.{c}").alias(c), "cnt", "cnt_below", "one", "one_below") for c in ("_x", "_y")
+    )
+
+
 def average_of_ties() -> Column:
     """Average rank of a value of :func:`values_below`: 1-based, ties share the mean of their positions."""
     return F.col("cnt_below") + (F.col("cnt") + 1) / 2.0
@@ -95,13 +111,13 @@ def dof_of_pairs() -> Column:
     return (F.col("n") - 2).cast("double")
 
 
-def rho_of_pairs(pairs: DataFrame, y_below: DataFrame) -> DataFrame:
+def rho_of_pairs(pairs: DataFrame, x_below: DataFrame, y_below: DataFrame) -> DataFrame:
     """Spearman's rho per group of :func:`distinct_pairs`: the keys, n, statistic, dof, p_value.
 
-    ``y_below`` holds the :func:`values_below` of ``_y``.  Pearson's r of the ranks is taken from weighted sums
+    ``x_below`` and ``y_below`` are the :func:`pair_values_below`.  Pearson's r of the ranks is taken from weighted sums
     centred at the known mean rank (n + 1) / 2.
     """
-    rx = values_below(pairs, "_x").select("_g", "_x", average_of_ties().alias("_rx"))
+    rx = x_below.select("_g", "_x", average_of_ties().alias("_rx"))
     ry = y_below.select("_g", "_y", average_of_ties().alias("_ry"))
     n = pairs.groupBy("_g").agg(F.sum("_c").alias("n"))
     ranked = pairs.join(rx, ["_g", "_x"]).join(ry, ["_g", "_y"]).join(n, "_g")
@@ -121,7 +137,7 @@ def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ("area_id",)) ->
     """Spearman's rho of x and y per group, over rows where both are non-null."""
     df, keys = _groups(df, by)
     pairs = distinct_pairs(df, keys, x, y)
-    return _drop_all(every_group(df, keys, rho_of_pairs(pairs, values_below(pairs, "_y")))).withColumn("dof", dof_of_pairs())
+    return _drop_all(every_group(df, keys, rho_of_pairs(pairs, *pair_values_below(pairs)))).withColumn("dof", dof_of_pairs())
 
 
 def approx_spearman(df: DataFrame, x: str, y: str, resolution: int = 2000) -> DataFrame:

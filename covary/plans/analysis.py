@@ -167,10 +167,10 @@ def rank_tests(panel: DataFrame) -> DataFrame:
     both = F.array(F.struct(F.lit("").alias("ending"), number.alias("other")), F.struct(F.lit("_flag").alias("ending"), text.alias("other")))
     rows = panel.select("area_id", "event_count", F.inline(both))
     pairs = R.distinct_pairs(rows, ["area_id", "ending"], "event_count", "other")
-    below = R.values_below(pairs, "_y")
+    x_below, y_below = R.pair_values_below(pairs)
     tested = [
         result.withColumn("test", F.concat(F.lit(test), "ending")).drop("ending")
-        for test, result in (("kendall", K.tau_of_pairs(pairs, below)), ("spearman", R.rho_of_pairs(pairs, below)))
+        for test, result in (("kendall", K.tau_of_pairs(pairs, y_below)), ("spearman", R.rho_of_pairs(pairs, x_below, y_below)))
     ]
     names = F.array(*[F.lit(test) for test in ("kendall", "kendall_flag", "spearman", "spearman_flag")])
     every = panel.select("area_id").distinct().select("area_id", F.explode(names).alias("test"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import yaml
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,8 @@ def _plain(v):
         return None
     if isinstance(v, float) and v != v:
         return None
+    if isinstance(v, np.ndarray):
+        return [_plain(x) for x in v]
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, pd.Timestamp):
@@ -106,19 +109,21 @@ def write_yaml(df: DataFrame, path: str) -> None:
 def _yaml_rows(schema_names):
     def load(batches):
         for pdf in batches:
-            rows = []
-            for text in pdf["value"]:
-                data = yaml.safe_load(text) or []
-                rows.extend(data)
+            # only the first mapping of a file still has its dash
+            rows = [yaml.safe_load(text if text.startswith("- ") else f"- {text}")[0] for text in pdf["value"]]
             yield pd.DataFrame(rows, columns=schema_names)
 
     return load
 
 
 def read_yaml(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load the YAML part files back into rows of ``schema`` (one file per task)."""
-    files = spark.read.text(path, wholetext=True)
-    return files.mapInPandas(_yaml_rows([f.name for f in schema.fields]), schema)
+    """Load the YAML part files back into rows of ``schema``.
+
+    Lines inside a mapping are indented, so a dash that starts a line starts a mapping: large files are split between
+    tasks there, and no task holds a whole file as one text.
+    """
+    mappings = spark.read.text(path, lineSep="\n- ")
+    return mappings.mapInPandas(_yaml_rows([f.name for f in schema.fields]), schema)
 
 
 WRITERS = {".csv": write_csv, ".json": write_json, ".yaml": write_yaml}

@@ -130,3 +130,18 @@ def test_repeated_files_keep_all_their_records(spark):
     wide = FL.wide_records(FL.parse_files(files), ["x", "y", "z"])
     assert sorted(tuple(r) for r in wide.collect()) == [(1, "3", None, None)] * 2 + [(1, "4", "5", None)] * 2
     assert "Exchange" not in wide._jdf.queryExecution().toString()
+
+
+def test_yaml_file_is_read_in_parts(spark, tmp_path):
+    """Made-up notes with dashes at line starts, quotes and line breaks, in one file that several tasks read."""
+    notes = ["- a\n- b: 1", "\n- ", "  x\n\n\n- y", "it's \"- z\"\n", "", None, "- ", "é - w", "NO", "long " * 40 + "\n- end"]
+    df = spark.createDataFrame([(k, notes[k % len(notes)], [k, 2]) for k in range(600)], "id long, note string, parts array<long>")
+    SK.write_yaml(df.coalesce(1), str(tmp_path / "yaml"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        back = SK.read_yaml(spark, str(tmp_path / "yaml"), df.schema)
+        assert back.rdd.getNumPartitions() > 3
+        assert sorted(back.collect()) == sorted(df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
