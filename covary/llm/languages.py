@@ -192,7 +192,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
 
     ``lang_pred`` is the language with the most letters, ``score`` its share of them, and ``spans`` lists runs of words
     (counted from 0) in one language.  A null text, one without letters, and every text when there is no model is
-    ``und`` with score 0.  Repeated rows get equal results; an empty table gives none.
+    ``und`` with score 0.  Texts of any length are labelled whole.  Repeated rows get equal results; an empty table gives none.
     """
     T.limit_batches(documents.sparkSession)
     narrow = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

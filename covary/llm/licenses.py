@@ -219,7 +219,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     Words are runs of ASCII letters, digits and all non-ASCII characters.  Null and empty texts have no words and
     no labels (empty strings).  An expression ends where other text or the next tag begins; a tag without one
-    adds nothing.
+    adds nothing.  Texts of any length are searched whole.  Repeated rows get equal results; an empty table gives none.
     """
     T.limit_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(

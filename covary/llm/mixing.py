@@ -114,7 +114,7 @@ def mix_sources(documents: DataFrame, most_readings: float | None = MOST_READING
     mix holds the sources in their weights.  Input columns with these names are replaced, all others stay.
 
     Every document occurs at least once.  Budgets are met to a millionth of the source or one document.  Repeated rows
-    of one document are taken or left together.  Null or empty texts have no tokens; an empty table stays empty.
+    of one document are taken or left together.  Texts of any length stay whole.  Null or empty texts have no tokens; an empty table stays empty.
     """
     source_, readings_, end_ = free_names(documents, "_source", "_readings", "_end")
     plan = stored(mix_plan(documents, most_readings, entropy), "plan").select(

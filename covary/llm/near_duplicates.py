@@ -225,7 +225,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     A text of fewer than five words is one shingle.  A null or blank text has no shingle and no
     links.  A row without doc_id has a null component and is kept.  Repeated rows of one doc_id are
-    judged alike.  An empty table gives an empty result.
+    judged alike.  Texts of any length are compared whole.  An empty table gives an empty result.
     """
     T.limit_batches(documents.sparkSession)
     narrow = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -112,7 +112,7 @@ def judge_quality(documents: DataFrame, rules: list[tuple[str, float | None, flo
     that meets them is kept if every ratio lies between the limits of its rule.  The share of stop words counts
     only for texts in Latin script.
 
-    A null, empty or blank text has no words and fails.  Repeated rows and an empty table need no special care.
+    A null, empty or blank text has no words and fails.  Texts of any length are counted whole.  Repeated rows get equal results; an empty table gives none.
     """
     m = F.col("m")
     ratios = {

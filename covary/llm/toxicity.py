@@ -263,7 +263,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFra
 
     ``score`` is the probability that the document is toxic, ``toxic_words`` the expected number of toxic words and ``spans``
     the runs of words (of letters, from 0) that are likely toxic.  Null and empty texts have no words and a low score;
-    without a model every score is 0.  Repeated rows get equal results; an empty table gives none.
+    without a model every score is 0.  Texts of any length are scored whole.  Repeated rows get equal results; an empty table gives none.
     """
     T.limit_batches(documents.sparkSession)
     narrow = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
