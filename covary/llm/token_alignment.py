@@ -184,8 +184,8 @@ class Links:
         at = np.searchsorted(self.last_a, self.first_a)
         return total[at[1:]] - total[at[:-1]]
 
-    def described(self, names: list[str], size_a: int, size_b: int) -> list[str]:
-        """The groups of each text as ``a1,a2|b1;a3|b2,b3``; ``names`` holds the tokens with each sign that may follow."""
+    def described(self, names: np.ndarray, size_a: int, size_b: int) -> list[str]:
+        """The groups of each text as ``a1,a2|b1;a3|b2,b3``; ``names`` are the :func:`signed_names` of both vocabularies."""
         ends_a, ends_b = np.zeros(len(self.a), bool), np.zeros(len(self.b), bool)
         ends_a[self.last_a] = ends_b[self.last_b] = True
         group_a, group_b = np.cumsum(ends_a) - ends_a, np.cumsum(ends_b) - ends_b
@@ -193,8 +193,18 @@ class Links:
         before_b = np.concatenate([[0], self.last_b + 1])[group_a] if len(self.a) else group_a
         order[np.arange(len(self.a)) + before_b] = self.a + size_a * ends_a
         order[np.arange(len(self.b)) + self.last_a[group_b] + 1] = self.b + 2 * size_a + size_b * ends_b
-        signs, first = list(map(names.__getitem__, order.tolist())), (self.first_a + self.first_b).tolist()
-        return ["".join(signs[x:y])[:-1] for x, y in zip(first[:-1], first[1:], strict=True)]
+        signs = names[order].view(np.uint8)
+        used = signs != 0
+        lengths = np.bitwise_count(used.view(np.uint64))  # a true byte has one bit
+        ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])[self.first_a + self.first_b].tolist()
+        whole = signs[used].tobytes().decode("ascii")
+        return [whole[x : max(x, y - 1)] for x, y in zip(ends[:-1], ends[1:], strict=True)]
+
+
+def signed_names(size_a: int, size_b: int) -> np.ndarray:
+    """The number of each token (of up to seven digits) with each sign that may follow it: ASCII bytes, filled up with zeros to eight."""
+    names = [f"{k}{sign}" for size, signs in ((size_a, ",|"), (size_b, ",;")) for sign in signs for k in range(size)]
+    return np.array(names, "S8").view(np.uint64)
 
 
 def _pieces(batches):
@@ -283,7 +293,7 @@ def align_tokens(documents: DataFrame, tokenizers: Tokenizers) -> DataFrame:
 
     def run(batches):
         sizes = len(lengths[0]), len(lengths[1])
-        names = [f"{k}{sign}" for size, signs in zip(sizes, (",|", ",;"), strict=True) for sign in signs for k in range(size)]
+        names = signed_names(*sizes)
         for batch in _pieces(batches):
             links = Links.of(batch, *lengths)
             pairs = links.pairs()
