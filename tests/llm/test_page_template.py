@@ -44,14 +44,35 @@ def test_text_outside_the_main_slot_stays_if_it_differs(spark):
     assert texts(spark, bodies) == [f"Title {k}\nPart\n{'Long text. ' * 20}{k}" for k in range(6)]
 
 
+@pytest.mark.parametrize("main", ["div", "main"])
+def test_template_tells_notices_from_articles(spark, monkeypatch, main):
+    """An article that every page repeats is a notice, though the page marks it; without a template it would stay."""
+    notice = '<article class="club"><h2>Our club</h2><p>Join us today.</p></article>'
+    bodies = [f"<{main}>{notice}<article>{recipe(k)}</article></{main}>" for k in range(6)]
+    assert texts(spark, bodies) == [expected(k) for k in range(6)]
+    monkeypatch.setattr(P, "NOTICE_SUPPORT", 2)
+    assert texts(spark, bodies) == [f"Our club\nJoin us today.\n{expected(k)}" for k in range(6)]
+
+
+def test_page_whose_articles_only_repeat_the_template_keeps_them(spark):
+    same = "<article><h2>Our club</h2></article>"
+    assert texts(spark, [same + f"<article><p>Text {k}</p></article>" for k in range(9)] + [same]) == [*(f"Text {k}" for k in range(9)), "Our club"]
+
+
+def test_pages_with_and_without_articles_have_templates_of_their_own(spark):
+    marked = [f"<div>Top</div><article>{recipe(k)}</article>" for k in range(30)]
+    others = [f"<div>We keep crumbs.</div><div>{recipe(k)}</div>" for k in range(30, 35)]
+    assert texts(spark, marked + others) == [expected(k) for k in range(35)]
+
+
 def brute_force_notices(pages):
-    """Tokens of template text per host, from whole occurrence vectors."""
+    """Tokens of template text per host and layout, from whole occurrence vectors."""
     hosts = defaultdict(dict)
     for host, html in pages:
         elements, blocks = P.read_page(html)
-        if blocks and not any(b.in_article for b in blocks):
+        if blocks:
             counts = Counter((e, False) for e in elements) + Counter((b.token(), True) for b in blocks)
-            hosts[host]["\n".join(b.text for b in blocks)] = counts
+            hosts[host, any(b.in_article for b in blocks)]["\n".join(b.text for b in blocks)] = counts
     out = {}
     for host, distinct in hosts.items():
         classes = defaultdict(set)
@@ -78,9 +99,10 @@ def test_templates_match_brute_force(spark):
         fixed = rnd.sample(parts, 4)
         for k in range(rnd.randint(1, 12)):
             some = [p for p in fixed if rnd.random() < 0.93] + [f"<p>own {k} {rnd.random()}</p>"] * rnd.randint(1, 2)
-            pages += [(f"h{host}", "".join(rnd.sample(some, len(some))))] * rnd.choice([1, 1, 3])
-    found = {r.host: set(r.notices) for r in P.deduce_templates(spark.createDataFrame(pages, "host string, html string")).collect()}
-    assert found == brute_force_notices(pages) and len(found) > 3
+            html = "".join(rnd.sample(some, len(some)))
+            pages += [(f"h{host}", html)] * rnd.choice([1, 1, 3]) + [(f"h{host}", f"<article>{html}</article>")] * (host % 2)
+    found = {(r.host, r.marked): set(r.notices) for r in P.deduce_templates(spark.createDataFrame(pages, "host string, html string")).collect()}
+    assert found == brute_force_notices(pages) and len(found) > 3 and {marked for _, marked in found} == {False, True}
 
 
 def test_no_pages(spark):
