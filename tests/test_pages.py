@@ -2,6 +2,10 @@
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from covary.sources import html_tables as H
 from covary.sources import weather_pages as W
 from covary.sources.html_tables import STATUS_NO_MARKER, STATUS_NULL, STATUS_OK, parse_marked_tables, parse_pages
 
@@ -69,3 +73,19 @@ def test_ingest_and_audit(spark):
     assert set(zipped) == {1, 2} and zipped[2].humidity_avg is None and zipped[2].time == " 2 "
     rejected = {r.page_id for r in W.rejected_pages(parsed).collect()}
     assert rejected == {3, 4}
+
+
+def test_parsed_rows_leave_a_task_in_bounded_batches():
+    """However many pages come at once, the rows held together don't grow with them."""
+    html = [page(range(1, 31)), None] * 100
+    n = len(html)
+    times = pa.array([dt.datetime(2021, 1, 1)] * n, pa.timestamp("us"))
+    pages = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array([7] * n), pa.array(["2020-03"] * n), times, pa.array(html)], [*H.PAGE_COLUMNS, "html"])
+    cells = 31 + 5 * 31 * 3 + 31
+    found = list(H._parse_partition([pages]))
+    assert max(b.num_rows for b in found) <= H.ROWS_PER_BATCH + cells + 7
+    rows = pa.Table.from_batches(found)
+    marked = rows.filter(pc.equal(rows["status"], STATUS_OK))
+    per_page = marked.group_by("page_id").aggregate([("value", "count")]).sort_by("page_id")
+    assert per_page.to_pydict() == {"page_id": list(range(0, n, 2)), "value_count": [cells] * (n // 2)}
+    assert rows.num_rows == marked.num_rows + n // 2
