@@ -48,8 +48,11 @@ def _iso_timestamp(c: str):
     return F.when(frac == "", base).otherwise(F.concat(base, F.lit("."), frac))
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """JSON Lines with every field present (null written as null), ISO dates and times."""
+def write_json(df: DataFrame, path: str, compression: str = "none") -> None:
+    """JSON Lines with every field present (null written as null), ISO dates and times.
+
+    Every line repeats the names of all fields, so ``compression="gzip"`` makes the files of large tables many times smaller.
+    """
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
@@ -58,7 +61,7 @@ def write_json(df: DataFrame, path: str) -> None:
             cols.append(F.date_format(f.name, "yyyy-MM-dd").alias(f.name))
         else:
             cols.append(F.col(f.name))
-    df.select(*cols).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.select(*cols).write.mode("overwrite").option("ignoreNullFields", "false").json(path, compression=compression)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

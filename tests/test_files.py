@@ -1,12 +1,17 @@
 """Export file parsing and the round-trip writers on rows built here."""
 
 import datetime as dt
+import gzip
+import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from covary.schemas import SERIES_B_COLUMNS, STATION_DAILY
+from covary import session as S
+from covary.plans import files as XJ
+from covary.schemas import INCIDENT_REPORTS, SERIES_B_COLUMNS, STATION_DAILY
 from covary.sources import files as FL
 from covary.sources import sinks as SK
 
@@ -93,6 +98,19 @@ def test_json_round_trip(spark, tmp_path):
     assert back == sorted(rows)
 
 
+def test_written_incident_log_is_compressed(spark, tmp_path):
+    """Made-up reports: the files hold every field of every row in a small part of the size of its text."""
+    ids = spark.range(5000)
+    log = ids.select(*[(F.col("id") if f.name == "row_id" else F.lit(None)).cast(f.dataType).alias(f.name) for f in INCIDENT_REPORTS.fields])
+    log.write.parquet(f"{tmp_path}/incident_reports.parquet")
+    assert sorted(r.row_id for r in XJ.run_write_json(spark, str(tmp_path)).collect()) == list(range(5000))
+    folder = S.job_output(spark, "write_json", str(tmp_path)) + "/incidents_json"
+    files = list(Path(folder).glob("part-*"))
+    lines = [line for f in files for line in gzip.decompress(f.read_bytes()).decode().splitlines()]
+    assert len(lines) == 5000 and all(list(json.loads(line)) == INCIDENT_REPORTS.names for line in lines)
+    assert 5 * sum(f.stat().st_size for f in files) < sum(map(len, lines))
+
+
 def test_long_csv_field_and_nested_json_numbers():
     """Made-up files: a field beyond the reader's usual limit, numbers and accents inside a nested value."""
     records, _ = FL.parse_content("csv", "a,b\n" + "x" * 200_000 + ",1\n")
