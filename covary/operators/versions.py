refresh_run: the log is aggregated once for both sides of the merge

Symptom: refresh_run shuffled 2.4 times its input; the whole incident log went through two shuffles and was written to the checkpoint folder twice.
Evidence: over 0.10 GB it wrote 248 MB of shuffle data, 85 MB to find the latest versions before the merge and 87 MB to merge the 60,797 fetched rows into them.
Fix: the merge takes the log with all its versions and keeps area and date of the row it replaces beside the merged one, so one aggregation gives the log before and after.
Effect: at 1 GB of input CPU 1277 -> 1094 s, shuffle 2.59 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 4383 -> 4077 s, shuffle 15.32 -> 10.30 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.68 GB, longest task 36 -> 42 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1224 -> 1222 s, shuffle 2.35 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 302 -> 273 MB.

@@ -30,15 +30,26 @@ def current_incidents(incidents: DataFrame) -> DataFrame:
 
 
 def upsert_by_version(existing: DataFrame, incoming: DataFrame, key: Sequence[str], version: str,
-                      columns: Sequence[str]) -> DataFrame:
+                      columns: Sequence[str], replaced: Sequence[str] = ()) -> DataFrame:
     """Merge ``incoming`` into ``existing``: newer versions replace, new keys are inserted.
 
-    An incoming row wins only with a strictly greater version, so applying the
+    Each side may hold many versions of a key; its greatest one counts.  An
+    incoming row wins only with a strictly greater version, so applying the
     same rows twice gives the same table.
+
+    With ``replaced``, these columns of the existing row stay beside the merged
+    one in a struct of that name, NULL for a new key: the table before and after
+    the merge from one aggregation.
     """
-    tagged = existing.select(*columns).withColumn("_pri", F.lit(1)).unionByName(
-        incoming.select(*columns).withColumn("_pri", F.lit(0))
+    tagged = existing.select(*columns).withColumn("_new", F.lit(False)).unionByName(
+        incoming.select(*columns).withColumn("_new", F.lit(True))
     )
-    others = [c for c in columns if c not in key]
-    best = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(F.col(version), F.col("_pri")))
-    return tagged.groupBy(*key).agg(best.alias("_v")).select(*key, *[F.col("_v")[c].alias(c) for c in others]).select(*columns)
+    others = F.struct(*[F.col(c) for c in columns if c not in key])
+    sides = tagged.groupBy(*key).agg(*[
+        F.max_by(others, F.when(F.col("_new") == new, F.struct(version))).alias(side) for side, new in (("_e", False), ("_i", True))
+    ])
+    old, new = F.col("_e"), F.col("_i")
+    newer = old.isNull() | (F.struct(new[version]) > F.struct(old[version]))
+    beside = [F.when(old.isNotNull(), F.struct(*[old[c].alias(c) for c in replaced])).alias("replaced")] if replaced else []
+    merged = sides.withColumn("_v", F.when(newer, new).otherwise(old))
+    return merged.select(*[F.col(c) if c in key else F.col("_v")[c].alias(c) for c in columns], *beside)

@@ -82,10 +82,10 @@ def run_refresh(spark: SparkSession, base_dir: str, log: DataFrame | None = None
     the panel and the results are published together under the job's output folder (see :mod:`covary.sources.published`).
     """
     log = load(spark, base_dir, "incident_reports") if log is None else log
-    before = V.latest_version(log, ["row_id"], "data_as_of", LOG_COLUMNS)
     landed = V.latest_version(FJ.land_feed(*FJ.scan(spark, base_dir)), ["row_id"], "data_as_of", LOG_COLUMNS)
-    before = S.cut_lineage(before)
-    after = S.cut_lineage(V.upsert_by_version(before, landed, ["row_id"], "data_as_of", LOG_COLUMNS))
+    # one aggregation of the whole log gives it before and after the merge
+    merged = S.cut_lineage(V.upsert_by_version(log, landed, ["row_id"], "data_as_of", LOG_COLUMNS, replaced=["area_id", "incident_date"]))
+    before, after = merged.where("replaced IS NOT NULL").select("replaced.*"), merged.select(*LOG_COLUMNS)
     panel, results, changes = refresh(before, after, load(spark, base_dir, "station_daily"), S.cut_lineage(A.series_b_rows(spark, base_dir)))
     publish(spark, S.job_output(spark, "refresh_run", base_dir), {"log": after, "panel": panel, "results": results})
     return changes

@@ -60,6 +60,26 @@ def test_refresh_publishes_once_and_ends_equal(spark, base):
     assert spark.read.parquet(root + "/versions").select("version").distinct().count() == 1
 
 
+def test_merge_tells_the_log_before_and_after_from_one_aggregation(spark):
+    def day(k):
+        return k and dt.datetime(2021, 1, k)
+
+    # report versions made up for the test: row_id, day of the version, resolution
+    log = [(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (2, 5, "c"), (3, None, "d"), (4, None, "e"), (None, 3, "f"), (5, 3, None)]
+    fetched = [(1, 3, "A"), (1, 1, "x"), (2, 5, "x"), (3, 1, "D"), (4, None, "x"), (None, 4, "F"), (6, None, "G"), (5, 2, "x")]
+    old, new = (spark.createDataFrame([(r, day(k), v) for r, k, v in rows], "row_id long, data_as_of timestamp_ntz, resolution string") for rows in (log, fetched))
+    merged = FJ.V.upsert_by_version(old, new, ["row_id"], "data_as_of", old.columns, replaced=["resolution"])
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = {r.row_id: (r.data_as_of, r.resolution, r.replaced and tuple(r.replaced)) for r in merged.collect()}
+    assert found == {
+        1: (day(3), "A", ("b",)), 2: (day(5), "c", ("c",)), 3: (day(1), "D", ("d",)), 4: (None, "e", ("e",)),
+        None: (day(4), "F", ("f",)), 5: (day(3), None, (None,)), 6: (None, "G", None),
+    }
+    assert merged.count() == len(found)
+    plain = FJ.V.upsert_by_version(old, new, ["row_id"], "data_as_of", old.columns)
+    assert {r.row_id: (r.data_as_of, r.resolution) for r in plain.collect()} == {k: v[:2] for k, v in found.items()}
+
+
 def test_a_publication_that_stops_halfway_stays_hidden(spark, tmp_path):
     folder, one = str(tmp_path), spark.range(3).withColumn("x", F.lit(0.5))
     assert publish(spark, folder, {"a": one, "b": one}) == 1
