@@ -157,11 +157,17 @@ def apply_edits(edits: str, state: int, turns: list[int]) -> list[tuple[int | No
 
 _WAYS = "conv_id long, chunk long, first string, last string, illegal long, start int, end int, cost long, edits string"
 _CHOSEN = "conv_id long, chunk long, start int, edits string, illegal long, cost long, audit string"
+_PLACES = "conv_id long, chunk long, place int, turn long, new_role string"
 _LEFT = "conv_id long, chunk long, place int, turn_key string, said string, new_role string"
 _DIGESTS = "conv_id long, sha256 string"
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
 
+def _rows(batch: pa.RecordBatch, *names: str):
+    """Rows of the named columns as Python values."""
+    return zip(*(batch.column(name).to_pylist() for name in names), strict=True)
+
+
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     fields = [field.split() for field in schema.split(", ")]
     columns = zip(*rows, strict=True) if rows else [[]] * len(fields)
@@ -169,16 +175,18 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 
 def _solve(batches):
-    """The cheapest edits of each chunk (conv_id, chunk, turns); the first one of a conversation begins with nothing."""
+    """The cheapest edits of each chunk (conv_id, chunk, and a list for each of initial, fault and copies of its turns).
+
+    The first chunk of a conversation begins with nothing.
+    """
     for batch in batches:
         rows = []
-        for row in batch.to_pylist():
-            turns = [(t["initial"], t["fault"], t["copies"]) for t in row["turns"]]
-            spoken = [initial for initial, _, _ in turns]
-            illegal = sum(a + b not in LEGAL for a, b in zip(spoken, spoken[1:])) + sum(copies - 1 for _, _, copies in turns)
-            for start in range(4) if row["chunk"] else [START]:
+        for conversation, chunk, spoken, faults, copies in _rows(batch, "conv_id", "chunk", "initial", "fault", "copies"):
+            turns = list(zip(spoken, faults, copies, strict=True))
+            illegal = sum(a + b not in LEGAL for a, b in zip(spoken, spoken[1:])) + sum(copies) - len(copies)
+            for start in range(4) if chunk else [START]:
                 for end, (cost, edits) in cheapest_edits(turns, start).items():
-                    rows.append((row["conv_id"], row["chunk"], spoken[0], spoken[-1], illegal, start, end, cost, edits))
+                    rows.append((conversation, chunk, spoken[0], spoken[-1], illegal, start, end, cost, edits))
         yield _batch(rows, _WAYS)
 
 
@@ -216,14 +224,17 @@ def _choose(batches):
 
 
 def _apply(batches):
+    """What the edits leave of each chunk.  Keys of turns are only picked by their place in the batch, never read."""
     for batch in batches:
-        rows = []
-        for row in batch.to_pylist():
-            turns = row["turns"]
-            for place, (k, role) in enumerate(apply_edits(row["edits"], row["start"], [(t["initial"], t["copies"]) for t in turns])):
-                key, said = (None, None) if k is None else (turns[k]["turn_key"], turns[k]["said"])
-                rows.append((row["conv_id"], row["chunk"], place, key, said, role))
-        yield _batch(rows, _LEFT)
+        rows, turns_before = [], 0
+        for conversation, chunk, start, edits, spoken, copies in _rows(batch, "conv_id", "chunk", "start", "edits", "initial", "copies"):
+            for place, (k, role) in enumerate(apply_edits(edits, start, list(zip(spoken, copies, strict=True)))):
+                rows.append((conversation, chunk, place, None if k is None else turns_before + k, role))
+            turns_before += len(spoken)
+        left = _batch(rows, _PLACES)
+        for name in ("turn_key", "said"):
+            left = left.append_column(name, batch.column(name).flatten().take(left.column("turn")))
+        yield left.select([field.split()[0] for field in _LEFT.split(", ")])
 
 
 def _keyed(turns: DataFrame) -> DataFrame:
@@ -285,12 +296,13 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     chunks = stored(
         placed.groupBy("conv_id", F.floor(F.col("copies_below") / CHUNK).alias("chunk")).agg(F.sort_array(F.collect_list(turn)).alias("turns")), "chunks"
     )
-    ways = chunks.mapInArrow(_solve, _WAYS)
+    ways = chunks.select("conv_id", "chunk", "turns.initial", "turns.fault", "turns.copies").mapInArrow(_solve, _WAYS)
     together = ways.groupBy("conv_id").agg(F.collect_list(F.struct(*ways.columns[1:])).alias("ways"))
     chosen = stored(together.mapInArrow(_choose, _CHOSEN), "audits")
     report = _faults(marked).join(chosen.where("audit is not null").select("conv_id", "illegal", "cost", "audit"), "conv_id")
 
-    left = chunks.join(chosen.select("conv_id", "chunk", "start", "edits"), ["conv_id", "chunk"]).mapInArrow(_apply, _LEFT)
+    edited = chunks.join(chosen.select("conv_id", "chunk", "start", "edits"), ["conv_id", "chunk"])
+    left = edited.select("conv_id", "chunk", "start", "edits", *[f"turns.{c}" for c in ("initial", "copies", "turn_key", "said")]).mapInArrow(_apply, _LEFT)
     texts = keyed.select("conv_id", "turn_key", "said", "role", "text").dropDuplicates(["conv_id", "turn_key", "said"])
     repaired = left.join(texts, ["conv_id", "turn_key", "said"], "left").select(
         "conv_id", "chunk", "place", F.coalesce("new_role", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text")

@@ -104,3 +104,15 @@ def test_audits_compare_like_their_text():
         for _ in range(3000):
             x, y = rnd.choice(nodes), rnd.choice(nodes)
             assert audits.less(x, y) == (audits.text(x) < audits.text(y))
+
+
+def test_edits_pick_the_keys_of_their_turns_over_a_whole_batch():
+    # chunks made up for the test: (conv_id, chunk, start, edits, initial, copies, turn_key, said)
+    chunks = [
+        (1, 0, C.START, "KDI", ["u", "u"], [1, 1], ["0", "1"], ["a", "b"]), (2, 0, C.START, "D", ["a"], [1], [""], ["c"]),
+        (2, 1, C.START, "RDK", ["a", "a"], [2, 1], ["4", "5"], ["d", "e"]),
+    ]
+    names = ["conv_id", "chunk", "start", "edits", "initial", "copies", "turn_key", "said"]
+    batch = C.pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in [(0, 0, 0, "", ["s"], [0], ["x"], ["x"]), *chunks]])
+    left = [tuple(row.values()) for part in C._apply([batch.slice(1), batch.slice(0, 0)]) for row in part.to_pylist()]
+    assert left == [(1, 0, 0, "0", "a", None), (1, 0, 1, None, None, "assistant"), (2, 1, 0, "4", "d", "user"), (2, 1, 1, "5", "e", None)]
