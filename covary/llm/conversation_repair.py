@@ -248,18 +248,24 @@ def _keyed(turns: DataFrame) -> DataFrame:
     )
 
 
-def _marked(keyed: DataFrame) -> DataFrame:
-    """One narrow row for each distinct turn with its copies, its fault and whether it is blank or repeats an earlier one."""
+def _merged(keyed: DataFrame) -> DataFrame:
+    """One narrow row for each distinct turn with its copies, whether it is blank, and its fault."""
     spoken = F.rtrim("text", F.lit(WHITE))
     blank = spoken == ""
     fault = F.when(blank, REFUSED).when(F.right(spoken, F.lit(1)).isin(".", "!", "?"), SOUND).otherwise(TRUNCATED)
     order = F.struct("turn", "role", F.left("text", F.lit(40)).alias("begins"), "said")
-    distinct = keyed.select("conv_id", "turn_key", "said", order.alias("order"), blank.alias("blank"), fault.alias("fault")).groupBy("conv_id", "turn_key", "said").agg(
-        F.count("*").alias("copies"), F.min("order").alias("order"), F.bool_or("blank").alias("blank"), F.max("fault").alias("fault")
-    )
-    distinct = stored(distinct, "turns")
-    first = distinct.groupBy("conv_id", "said").agg(F.min("order").alias("earliest"))
-    again = F.col("order") > F.col("earliest")
+    narrow = keyed.select("conv_id", "turn_key", "said", order.alias("order"), blank.alias("blank"), fault.alias("fault"))
+    # copies agree in every column, and with a count as its only result the aggregation needs no sort
+    return narrow.groupBy(*narrow.columns).agg(F.count("*").alias("copies"))
+
+
+def _marked(keyed: DataFrame) -> DataFrame:
+    """The :func:`_merged` turns, each with its initial and whether it repeats an earlier one, which is a fault too."""
+    distinct = stored(_merged(keyed), "turns")
+    # turns that say the same differ only in their number
+    number = F.struct("order.turn")
+    first = distinct.groupBy("conv_id", "said").agg(F.min(number).alias("earliest"))
+    again = number > F.col("earliest")
     return distinct.join(first, ["conv_id", "said"]).select(
         "conv_id", "turn_key", "said", "copies", "order", "blank", (again & ~F.col("blank")).alias("again"),
         F.when(again, REFUSED).otherwise(F.col("fault")).alias("fault"), F.substring("order.role", 1, 1).alias("initial"),

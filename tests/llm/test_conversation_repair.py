@@ -116,3 +116,16 @@ def test_edits_pick_the_keys_of_their_turns_over_a_whole_batch():
     batch = C.pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in [(0, 0, 0, "", ["s"], [0], ["x"], ["x"]), *chunks]])
     left = [tuple(row.values()) for part in C._apply([batch.slice(1), batch.slice(0, 0)]) for row in part.to_pylist()]
     assert left == [(1, 0, 0, "0", "a", None), (1, 0, 1, None, None, "assistant"), (2, 1, 0, "4", "d", "user"), (2, 1, 1, "5", "e", None)]
+
+
+def test_equal_turns_are_merged_without_a_sort(spark):
+    # turns made up for the test
+    rows = [(1, None, "user", "Hi."), (1, 2, "user", "Hi."), (1, 2, "user", "Hi."), (1, None, None, None), (1, None, " ", " "), (2, 2, "user", "Hi."), (None, 2, "user", "Hi.")]
+    turns = spark.createDataFrame(rows, TURNS)
+    merged = C._merged(C._keyed(turns))
+    assert "SortAggregate" not in merged._jdf.queryExecution().executedPlan().toString()
+    marked = C._marked(C._keyed(turns)).collect()
+    assert sorted((r.conv_id, r.turn_key, r.initial, r.copies, r.blank, r.again, r.fault) for r in marked) == [
+        (1, "", " ", 2, True, False, C.REFUSED), (1, "", "u", 1, False, False, C.SOUND),
+        (1, "2", "u", 2, False, True, C.REFUSED), (2, "2", "u", 1, False, False, C.SOUND),
+    ]
